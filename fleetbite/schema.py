@@ -233,7 +233,7 @@ def load_tables(spark: SparkSession, path: str, with_feed: bool = True) -> Table
     """Lazily open the seven tables (and the order feed) stored as Parquet under `path`."""
     frames = {name: read_table(spark, path, name) for name in TABLES}
     feed = None
-    if with_feed and _exists(spark, table_path(path, "order_feed")):
+    if with_feed and path_exists(spark, table_path(path, "order_feed")):
         feed = read_table(spark, path, "order_feed")
     return Tables(order_feed=feed, **frames)
 
@@ -243,7 +243,7 @@ def tables_from_catalog(spark: SparkSession, database: str) -> Tables:
     return Tables(**{name: spark.table(f"{database}.`{name}`") for name in TABLES})
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -252,4 +252,4 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def missing_inputs(spark: SparkSession, path: str, names) -> list[str]:
     """Names of the tables that are not present under `path`."""
-    return [n for n in names if not _exists(spark, table_path(path, n))]
+    return [n for n in names if not path_exists(spark, table_path(path, n))]

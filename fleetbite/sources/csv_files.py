@@ -59,7 +59,7 @@ def type_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
         elif col.dtype == "string":
             out.append(F.col(col.name))
         elif col.dtype == "date":
-            out.append(F.try_to_date(F.col(col.name), F.lit("yyyy-MM-dd")).alias(col.name))
+            out.append(F.try_to_date(F.col(col.name), "yyyy-MM-dd").alias(col.name))
         else:
             out.append(F.expr(f"try_cast(trim(`{col.name}`) AS {col.dtype})").alias(col.name))
     return df.select(*out)

@@ -30,7 +30,7 @@ def _typed(raw_name: str) -> tuple[Column, Column]:
         value = F.when(text.rlike(INTEGER_PATTERN), text.try_cast(dtype))
         bad = value.isNull()
     elif raw_name == "order_date":
-        value = F.when(raw.rlike(DATE_PATTERN), F.try_to_date(raw, F.lit("yyyy-MM-dd")))
+        value = F.when(raw.rlike(DATE_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
         bad = value.isNull()
     elif raw_name == "order_time":
         value = F.when(raw.rlike(TIME_PATTERN), raw)

@@ -7,6 +7,11 @@ lands exactly once whatever stops and restarts happen between batches.
 
 Aggregating jobs run in update mode: each epoch holds the groups it changed with their
 running values, and the result is the latest value per group.
+
+Lateness is judged per export batch: a row is late when its business day is more than a
+week before the latest day of all earlier batches. Spark's own watermark filter compares
+against the watermark of the batch before the previous one, so the daily counts track the
+watermark themselves, per batch id.
 """
 
 from __future__ import annotations
@@ -14,20 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetbite.schema import ORDER_FEED
-from fleetbite.sources.feed import TYPED_COLUMNS, conform_feed, reject_feed, type_feed
+from fleetbite.schema import ORDER_FEED, path_exists
+from fleetbite.sources.feed import TYPED_COLUMNS, conform_feed, type_feed
 
 # A fed row is late when its business day is more than this many days before the latest
 # business day of all earlier batches.
 LATE_AFTER_DAYS = 7
 
 
-def watermark_delay(days: int = LATE_AFTER_DAYS) -> str:
-    """Spark drops a row when event time <= watermark; with whole days as event times, a delay
-    of (days + 1) days minus 1 ms drops exactly the rows more than `days` days behind."""
-    return f"{days} days 23 hours 59 minutes 59 seconds 999 milliseconds"
-
-
 def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """The raw feed files under `source` as a stream, oldest file first."""
     return (spark.readStream.schema(ORDER_FEED.struct)
@@ -35,11 +34,6 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
             .parquet(source))
 
 
-def _event_time(col: str = "order_date"):
-    """Midnight UTC of a date as a timestamp, independent of the session time zone."""
-    return F.timestamp_seconds(F.unix_date(F.col(col)).cast("bigint") * F.lit(86400))
-
-
 def _run(writer, checkpoint: str):
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -90,17 +84,48 @@ def _run_update(spark, stream: DataFrame, out: str, checkpoint: str) -> None:
          .foreachBatch(lambda b, e: write(b, e, lambda x: (x,))), checkpoint)
 
 
+def batch_watermarks(batch_dates: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per batch_id: the latest business day of all earlier batches minus `days` (null for
+    the first batch). `batch_dates` holds (batch_id, max_date), one row per batch; the
+    window runs over that small table, not over the rows."""
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return batch_dates.select(
+        "batch_id", F.date_sub(F.max("max_date").over(earlier), days).alias("watermark"))
+
+
+def _batch_dates(accepted: DataFrame) -> DataFrame:
+    return accepted.groupBy("batch_id").agg(F.max("order_date").alias("max_date"))
+
+
 def stream_daily_orders(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Running count of accepted fed rows per business day, dropping rows more than a week
-    behind the watermark; returns the counts once the available feed is processed."""
-    rows = conform_feed(read_feed_stream(spark, source)).where(F.col("order_date").isNotNull())
-    counts = (rows.withColumn("_event", _event_time())
-              .withWatermark("_event", watermark_delay())
-              .groupBy("_event", "order_date")
-              .agg(F.count(F.lit(1)).alias("order_count"))
-              .drop("_event"))
-    _run_update(spark, counts, out, checkpoint)
-    return latest_per_key(spark, out, ["order_date"])
+    behind the watermark; returns the counts once the available feed is processed.
+
+    The watermark of a batch is the latest business day of all earlier batches minus a week.
+    Each micro-batch records its batches' latest days under `marks` and its per-day counts
+    under `counts`, both in its own epoch folder, and reads only the marks of earlier
+    epochs, so a re-run epoch sees exactly what it saw the first time.
+    """
+    marks_dir, counts_dir = f"{out}/marks", f"{out}/counts"
+
+    def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        accepted = conform_feed(batch).select("batch_id", "order_date").persist()
+        current = _batch_dates(accepted)
+        if path_exists(spark, marks_dir):
+            earlier = spark.read.parquet(marks_dir).where(F.col("epoch") < epoch_id).drop("epoch")
+            current = current.unionByName(earlier)
+        marks = batch_watermarks(current)
+        kept = (accepted.where(F.col("order_date").isNotNull())
+                .join(marks, "batch_id")
+                .where(F.col("watermark").isNull() | (F.col("order_date") >= F.col("watermark"))))
+        kept.groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")) \
+            .write.mode("overwrite").parquet(f"{counts_dir}/epoch={epoch_id}")
+        _batch_dates(accepted).write.mode("overwrite").parquet(f"{marks_dir}/epoch={epoch_id}")
+        accepted.unpersist()
+
+    _run(read_feed_stream(spark, source).writeStream.foreachBatch(per_batch), checkpoint)
+    return (spark.read.parquet(counts_dir).groupBy("order_date")
+            .agg(F.sum("order_count").cast("bigint").alias("order_count")))
 
 
 def stream_order_dedup(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
@@ -128,14 +153,9 @@ def stream_points_by_truck(spark: SparkSession, source: str, patron: DataFrame,
 
 def late_feed_rows(feed: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Accepted feed rows more than `days` days behind the latest business day of all
-    earlier batches (the watermark a stream would hold when the row's batch arrives).
-
-    The running maximum is a window over one row per batch, not over the rows.
-    """
+    earlier batches (the watermark the stream holds when the row's batch arrives)."""
     accepted = conform_feed(feed)
-    per_batch = accepted.groupBy("batch_id").agg(F.max("order_date").alias("_max"))
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch_id", F.date_sub(F.max("_max").over(earlier), days).alias("watermark"))
+    marks = batch_watermarks(_batch_dates(accepted), days)
     return (accepted.join(marks, "batch_id")
             .where(F.col("order_date") < F.col("watermark"))
             .select("batch_id", "order_id", "order_date", "watermark"))
