@@ -225,11 +225,15 @@ GROUP BY ALL
 """
 
 
-def item_pairs(t: Tables, min_orders: int = 5) -> DataFrame:
+def item_pairs(t: Tables, min_orders: int = 5, block: int = 64) -> DataFrame:
     """Pairs of items (item_a < item_b) found together in at least `min_orders` orders.
 
-    A pair can only reach `min_orders` if both items do, so items in fewer orders are
-    pruned first (exactly). Baskets are then paired with themselves on order_id.
+    A pair can only reach `min_orders` if both items do, so items in fewer orders are pruned
+    first (exactly). Baskets are then paired with themselves on order_id. A basket with more
+    than `block` items is split into ceil(size / block) blocks of items, and the self-join
+    runs on (order, block of a, block of b), so no join key pairs more than block x block
+    items and a very large basket spreads over many tasks instead of one. Every pair of
+    items meets under exactly one key.
     """
     baskets = (
         t.order_has_menu_item.where(F.col("menu_item_id").isNotNull())
@@ -240,10 +244,17 @@ def item_pairs(t: Tables, min_orders: int = 5) -> DataFrame:
         .where(F.col("n") >= min_orders).select("menu_item_id")
     )
     kept = baskets.join(frequent, "menu_item_id", "left_semi")
-    a = kept.select("order_id", F.col("menu_item_id").alias("item_a"))
-    b = kept.select("order_id", F.col("menu_item_id").alias("item_b"))
+    sizes = kept.groupBy("order_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("_blocks"))
+    blocked = kept.join(sizes.where(F.col("_blocks") >= 1), "order_id").withColumn(
+        "_blk", F.pmod(F.xxhash64("menu_item_id"), F.col("_blocks")).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    a = blocked.select("order_id", F.col("menu_item_id").alias("item_a"),
+                       F.col("_blk").alias("blk_a"), others.alias("blk_b"))
+    b = blocked.select("order_id", F.col("menu_item_id").alias("item_b"),
+                       others.alias("blk_a"), F.col("_blk").alias("blk_b"))
     return (
-        a.join(b, "order_id")
+        a.join(b, ["order_id", "blk_a", "blk_b"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("order_count"))

@@ -1,4 +1,4 @@
-"""The order feed as a stream of export files, one micro-batch per file.
+"""The order feed as a stream of export files.
 
 Every job writes each micro-batch into its own `epoch=<id>` folder with overwrite, from
 `foreachBatch`. A batch re-run after a stop gets the same epoch id and replaces its own
@@ -27,8 +27,10 @@ from fleetbite.sources.feed import TYPED_COLUMNS, conform_feed, type_feed
 LATE_AFTER_DAYS = 7
 
 
-def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw feed files under `source` as a stream, oldest file first."""
+def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1000) -> DataFrame:
+    """The raw feed files under `source` as a stream, oldest file first, at most
+    `files_per_batch` files per micro-batch. Results do not depend on how files are grouped
+    into micro-batches, only on export batches arriving in batch_id order."""
     return (spark.readStream.schema(ORDER_FEED.struct)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
@@ -113,7 +115,9 @@ def stream_daily_orders(spark: SparkSession, source: str, out: str, checkpoint:
         current = _batch_dates(accepted)
         if path_exists(spark, marks_dir):
             earlier = spark.read.parquet(marks_dir).where(F.col("epoch") < epoch_id).drop("epoch")
-            current = current.unionByName(earlier)
+            # an export batch may be split over several micro-batches
+            current = current.unionByName(earlier).groupBy("batch_id").agg(
+                F.max("max_date").alias("max_date"))
         marks = batch_watermarks(current)
         kept = (accepted.where(F.col("order_date").isNotNull())
                 .join(marks, "batch_id")

@@ -193,3 +193,24 @@ def test_patron_duplicates_fold_case_and_spaces(spark):
     t = bundle(spark, patron=[(1, " Ana ", "Lee", None, 1), (2, "ana", "  LEE", None, 1),
                               (3, "Ana", "Lee", None, 2), (4, None, "Lee", None, 1)])
     assert rows(customers.patron_duplicates(t)) == [("ana lee", 1, [1, 2])]
+
+
+def test_item_pairs_split_large_baskets_without_changing_counts(spark):
+    import itertools
+    lines = [(1, i, 1) for i in range(1, 151)]
+    lines += [(o, i, 1) for o in range(2, 12) for i in (3, 5, 7 + o % 3)]
+    lines += [(20, 3, 1), (20, 3, 2), (20, None, 1), (None, 3, 1), (None, 5, 1)]
+    t = bundle(spark, order_has_menu_item=lines)
+    baskets = {}
+    for o, i, _ in lines:
+        if i is not None and o is not None:
+            baskets.setdefault(o, set()).add(i)
+    want = {}
+    for items in baskets.values():
+        for a, b in itertools.combinations(sorted(items), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    want = {k: v for k, v in want.items() if v >= 5}
+    for block in (16, 64, 1000):
+        got = {(r["item_a"], r["item_b"]): r["order_count"]
+               for r in sales.item_pairs(t, 5, block=block).collect()}
+        assert got == want
