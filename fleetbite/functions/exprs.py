@@ -98,3 +98,16 @@ def draw(seed: int, tag: str, *parts) -> Column:
 def draw_between(seed: int, tag: str, low: int, high: int, *parts) -> Column:
     """A keyed draw of an integer in [low, high]."""
     return F.lit(low) + F.pmod(draw(seed, tag, *parts), F.lit(high - low + 1))
+
+
+def left_join_keyed(left, right, key: str):
+    """Left outer join on a nullable key, with null-key rows routed around the join.
+
+    Null keys never match, but a sort-merge join would still hash all of them into one
+    partition; if a large share of rows lacks the key that partition becomes the bottleneck.
+    Those rows are instead padded with null right-hand columns and added back by union.
+    """
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    unmatched = left.where(F.col(key).isNull()).select(*left.columns, *extra)
+    return matched.unionByName(unmatched.select(*matched.columns))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetbite.functions.exprs import line_value, month_start, order_type_label, valid_time
+from fleetbite.functions.exprs import (left_join_keyed, line_value, month_start, order_type_label,
+                                       valid_time)
 from fleetbite.schema import Tables
 
 
@@ -99,8 +100,8 @@ def daily_orders_by_truck(t: Tables) -> DataFrame:
     """Orders and distinct customers per day for each customer home truck; orders of an
     unknown customer, or of a patron without a truck, fall under a null truck."""
     return (
-        t.food_order.select("order_id", "order_date", "customer_id")
-        .join(distinct_patrons(t, "truck_id"), "customer_id", "left")
+        left_join_keyed(t.food_order.select("order_id", "order_date", "customer_id"),
+                        distinct_patrons(t, "truck_id"), "customer_id")
         .groupBy("truck_id", "order_date")
         .agg(F.countDistinct("order_id").alias("order_count"),
              F.countDistinct("customer_id").alias("patron_count"))
