@@ -43,11 +43,15 @@ VIEWS = {
         SELECT t.truck_id, t.restaurant_name, COUNT(*) AS expiring_item_count
         FROM {db}.truck t
         JOIN {db}.inventory i ON t.truck_id = i.truck_id
-        WHERE i.expiration_date BETWEEN current_date() AND date_add(current_date(), 30)
+        WHERE i.expiration_date BETWEEN {today} AND date_add({today}, 30)
         GROUP BY t.truck_id, t.restaurant_name""",
 }
 
 
+# Today's date in UTC, whatever the session time zone.
+UTC_TODAY = "to_date(to_utc_timestamp(current_timestamp(), current_timezone()))"
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
@@ -83,7 +87,7 @@ def mart_views(spark: SparkSession, database: str) -> DataFrame:
     """Create or replace the four live views over the warehouse tables and list them with
     their columns. The views are SQL over catalog tables, so a reload shows through."""
     for name, sql in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {sql.format(db=f'`{database}`')}")
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {sql.format(db=f'`{database}`', today=UTC_TODAY)}")
     rows = [(name, ",".join(spark.table(f"`{database}`.`{name}`").columns)) for name in VIEWS]
     return spark.createDataFrame(rows, "view_name string, columns string")
 
