@@ -187,3 +187,63 @@ def gen_inventory(menu_item: DataFrame, n: int, seed: int = 42, first_year: int
                 .alias("expiration_date"),
                 "truck_id", "menu_item_id")
     )
+
+
+# Words for generated truck names, cuisines and dishes.
+TRUCK_WORDS = ["Rolling", "Golden", "Rusty", "Happy", "Smoky", "Little", "Urban", "Sunny"]
+TRUCK_NOUNS = ["Wheel", "Kitchen", "Grill", "Wagon", "Ladle", "Skillet", "Plate", "Oven"]
+CUISINES = ["Tacos", "Donuts", "BBQ", "Burgers", "Noodles", "Curry", "Crepes", "Falafel"]
+DISHES = ["Taco", "Burrito", "Donut", "Cruller", "Brisket", "Slider", "Ramen", "Curry Bowl",
+          "Crepe", "Wrap", "Fries", "Salad", "Soup", "Lemonade", "Coffee", "Pie"]
+
+
+def gen_trucks(spark, n: int, seed: int = 42) -> DataFrame:
+    """`n` trucks with ids from 1, a two-word name and a cuisine; owners are set later."""
+    i = F.col("i")
+    return _rows(spark, n).select(
+        (i + 1).alias("truck_id"),
+        F.concat_ws(" ", _pick(TRUCK_WORDS, seed, "truck-a", i), _pick(TRUCK_NOUNS, seed, "truck-b", i))
+        .alias("restaurant_name"),
+        _pick(CUISINES, seed, "truck-food", i).alias("food_type"),
+        F.lit(None).cast("bigint").alias("owner_id"),
+    )
+
+
+def gen_menus(truck: DataFrame, min_items: int = 3, max_items: int = 16, seed: int = 42) -> DataFrame:
+    """Per truck a list of (menu_item_name, price, calories): price 2.00-12.00 in quarters,
+    220-820 calories. The input of `flatten_menu`."""
+    tid = F.col("truck_id")
+    size = draw_between(seed, "menu-size", min_items, max_items, tid).cast("int")
+
+    def entry(j):
+        return F.struct(
+            F.concat_ws(" ", _pick(DISHES, seed, "menu-dish", tid, j), j.cast("string")).alias("menu_item_name"),
+            (F.lit(2) + draw_between(seed, "menu-price", 0, 40, tid, j) * F.lit(0.25))
+            .cast("decimal(6,2)").alias("price"),
+            draw_between(seed, "menu-cal", 220, 820, tid, j).cast("int").alias("calories"))
+
+    return truck.select("truck_id", F.transform(F.sequence(F.lit(1), size), entry).alias("items"))
+
+
+def generate_tables(spark, trucks: int = 4, staff_per_truck: int = 25, customers: int = 60,
+                    orders: int = 100, stock: int = 95, seed: int = 42):
+    """A whole synthetic data set of the seven tables, every step a Spark job: trucks, menus
+    flattened to consecutive item ids, staff by tier, owners derived from the staff, patrons,
+    orders with lines and points, and stock lots."""
+    from fleetbite.operators.derive import flatten_menu
+    from fleetbite.operators.staff import assign_owners
+    from fleetbite.schema import Tables
+
+    truck = gen_trucks(spark, trucks, seed)
+    menu_item = flatten_menu(gen_menus(truck, seed=seed))
+    employee = gen_employees(truck, staff_per_truck, seed=seed)
+    bundle = Tables(truck=truck, employee=employee, patron=None, menu_item=menu_item,
+                    food_order=None, order_has_menu_item=None, inventory=None)
+    owners = assign_owners(bundle)
+    truck = truck.drop("owner_id").join(owners, "truck_id", "left").select(
+        "truck_id", "restaurant_name", "food_type", "owner_id")
+    patron = gen_customers(truck, customers, seed)
+    food_order, lines = gen_orders(patron, menu_item, orders, seed)
+    inventory = gen_inventory(menu_item, stock, seed)
+    return Tables(truck=truck, employee=employee, patron=patron, menu_item=menu_item,
+                  food_order=food_order, order_has_menu_item=lines, inventory=inventory)

@@ -116,3 +116,14 @@ def test_generated_orders_use_distinct_items_of_the_home_truck(spark):
     stock = synth.gen_inventory(items, 100, seed=3).collect()
     assert all(3 <= (r["expiration_date"] - r["date_purchased"]).days <= 60 for r in stock)
     assert all(item_truck[r["menu_item_id"]] == r["truck_id"] for r in stock)
+
+
+def test_generated_data_set_passes_the_quality_gate(spark):
+    t = synth.generate_tables(spark, trucks=4, staff_per_truck=25, customers=60, orders=100,
+                              stock=95, seed=11)
+    report = quality.quality_gate(t.by_name())
+    assert {r["status"] for r in report.collect()} == {"OK"}
+    assert t.truck.where(F.col("owner_id").isNull()).count() == 0
+    ids = sorted(r["menu_item_id"] for r in t.menu_item.collect())
+    assert ids == list(range(1, len(ids) + 1))
+    assert sorted(r["owner_id"] for r in t.truck.collect()) == [1, 26, 51, 76]

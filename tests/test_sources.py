@@ -89,3 +89,33 @@ def test_feed_rows_split_into_accepted_and_rejected(spark):
         ("5", ("points",)),
         ("99999999999999999999", ("order_id", "order_date", "points")),
     ]
+
+
+def test_conform_table_checks_types_lengths_and_default(spark):
+    from fleetbite.schema import EMPLOYEE, MENU_ITEM, ORDER_LINE
+    from fleetbite.sources.conform import conform_table
+
+    # Made-up raw rows with deliberately bad values.
+    raw = spark.createDataFrame(
+        [("1", "A" * 41, "L", "1990-01-01", "", "100", "Cook", "1", ""),
+         ("2", "Ann", "Lee", "2025", "", "x", "Cook", "1", "1"),
+         ("3", "Bo", "Ng", "1991-02-28", "2020-01-01", " 90 ", "", "1", "1")],
+        ", ".join(f"{c} string" for c in EMPLOYEE.column_names))
+    ok, bad = conform_table(raw, EMPLOYEE)
+    assert [(r["employee_id"], r["emp_salary"], r["role"]) for r in ok.collect()] == [(3, 90, None)]
+    assert sorted((r["employee_id"], tuple(r["failed_columns"])) for r in bad.collect()) == [
+        ("1", ("emp_fn",)), ("2", ("emp_dob", "emp_salary"))]
+
+    prices = spark.createDataFrame([("1", "Taco", "12345.67", "1", "1"), ("2", "Bun", "2.25", "", "1"),
+                                    ("3", "Pie", "2.255", "", "1")],
+                                   ", ".join(f"{c} string" for c in MENU_ITEM.column_names))
+    ok, bad = conform_table(prices, MENU_ITEM)
+    assert [(r["menu_item_id"], str(r["price"])) for r in ok.collect()] == [(2, "2.25")]
+    assert sorted(r["menu_item_id"] for r in bad.collect()) == ["1", "3"]
+
+    lines = spark.createDataFrame([("1", "2"), ("1", "3")], "order_id string, menu_item_id string")
+    ok, _ = conform_table(lines, ORDER_LINE)
+    assert {r["quantity"] for r in ok.collect()} == {1}
+    present = spark.createDataFrame([("1", "2", "")], "order_id string, menu_item_id string, quantity string")
+    ok, _ = conform_table(present, ORDER_LINE)
+    assert ok.collect()[0]["quantity"] is None
