@@ -119,6 +119,10 @@ def item_pairs(spark, path, min_orders=5):
     return sales.item_pairs(_t(spark, path), min_orders)
 
 
+def item_pair_affinity(spark, path, min_orders=5):
+    return sales.item_pair_affinity(_t(spark, path), min_orders)
+
+
 def monthly_item_rank(spark, path, top=3):
     return sales.monthly_item_rank(_t(spark, path), top)
 

@@ -263,6 +263,31 @@ def item_pairs(t: Tables, min_orders: int = 5, block: int = 64) -> DataFrame:
     )
 
 
+def item_pair_affinity(t: Tables, min_orders: int = 5) -> DataFrame:
+    """Item pairs bought together in at least `min_orders` orders, with market-basket
+    measures over all baskets (orders with at least one item): support (share of baskets
+    holding both), confidence each way (share of baskets with one item that also hold the
+    other) and lift (how much more often the pair occurs than if the items were independent).
+    """
+    baskets = (
+        t.order_has_menu_item.where(F.col("menu_item_id").isNotNull())
+        .select("order_id", "menu_item_id").distinct()
+    )
+    per_item = baskets.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.agg(F.countDistinct("order_id")).scalar()
+    pairs = item_pairs(t, min_orders)
+    n_a = per_item.select(F.col("menu_item_id").alias("item_a"), F.col("n").alias("n_a"))
+    n_b = per_item.select(F.col("menu_item_id").alias("item_b"), F.col("n").alias("n_b"))
+    both = F.col("order_count").cast("double")
+    return pairs.join(n_a, "item_a").join(n_b, "item_b").select(
+        "item_a", "item_b", "order_count",
+        (both / total).alias("support"),
+        (both / F.col("n_a")).alias("confidence_a_to_b"),
+        (both / F.col("n_b")).alias("confidence_b_to_a"),
+        (both * total / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+    )
+
+
 ITEM_PAIRS_SQL = """
 WITH b AS (SELECT DISTINCT order_id, menu_item_id FROM order_has_menu_item
            WHERE menu_item_id IS NOT NULL)
@@ -272,6 +297,21 @@ GROUP BY ALL HAVING COUNT(*) >= {min_orders}
 """
 
 
+ITEM_PAIR_AFFINITY_SQL = """
+WITH b AS (SELECT DISTINCT order_id, menu_item_id FROM order_has_menu_item
+           WHERE menu_item_id IS NOT NULL AND order_id IS NOT NULL),
+n AS (SELECT menu_item_id, COUNT(*) AS n FROM b GROUP BY 1),
+tot AS (SELECT COUNT(DISTINCT order_id) AS t FROM b),
+p AS (SELECT x.menu_item_id AS item_a, y.menu_item_id AS item_b, COUNT(*) AS order_count
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.menu_item_id < y.menu_item_id
+      GROUP BY ALL HAVING COUNT(*) >= {min_orders})
+SELECT p.item_a, p.item_b, p.order_count, p.order_count / tot.t AS support,
+       p.order_count / na.n AS confidence_a_to_b, p.order_count / nb.n AS confidence_b_to_a,
+       p.order_count * tot.t / (na.n * nb.n) AS lift
+FROM p, tot, n na, n nb WHERE na.menu_item_id = p.item_a AND nb.menu_item_id = p.item_b
+"""
+
+
 def monthly_item_rank(t: Tables, top: int = 3) -> DataFrame:
     """Top items of each truck in each month by units sold, ties kept (rank <= top).
 
