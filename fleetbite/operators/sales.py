@@ -194,20 +194,29 @@ GROUP BY ALL
 
 def cross_truck_purchases(t: Tables) -> DataFrame:
     """Lines, units and orders per (home truck of the patron, truck selling the item) pair
-    where the two differ."""
-    lines = (
+    where the two differ.
+
+    Lines are first summed per (order, selling truck), so the joins to orders and patrons
+    carry about one row per order; a patron who places a large share of all orders then
+    brings partial sums, not every line, into the customer-keyed join.
+    """
+    per_order = (
         distinct_lines(t)
-        .join(distinct_orders(t, "customer_id"), "order_id")
-        .join(distinct_patrons(t, "truck_id").where(F.col("truck_id").isNotNull())
-              .withColumnRenamed("truck_id", "home_truck_id"), "customer_id")
         .join(t.menu_item.select("menu_item_id", F.col("truck_id").alias("item_truck_id")),
               "menu_item_id")
-        .where(F.col("home_truck_id") != F.col("item_truck_id"))
+        .groupBy("order_id", "item_truck_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty"))
     )
-    return lines.groupBy("home_truck_id", "item_truck_id").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-        F.countDistinct("order_id").alias("order_count"),
+    homes = (distinct_patrons(t, "truck_id").where(F.col("truck_id").isNotNull())
+             .withColumnRenamed("truck_id", "home_truck_id"))
+    return (
+        per_order.join(distinct_orders(t, "customer_id"), "order_id")
+        .join(homes, "customer_id")
+        .where(F.col("home_truck_id") != F.col("item_truck_id"))
+        .groupBy("home_truck_id", "item_truck_id")
+        .agg(F.sum("lines").cast("bigint").alias("line_count"),
+             F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("units"),
+             F.count(F.lit(1)).alias("order_count"))
     )
 
 
