@@ -99,32 +99,66 @@ def _batch_dates(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy("batch_id").agg(F.max("order_date").alias("max_date"))
 
 
+def _epochs_before(spark: SparkSession, path: str, epoch_id: int) -> list[int]:
+    """Epoch numbers below `epoch_id` that have a folder under `path`."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return [int(n[6:]) for n in names if n.startswith("epoch=") and int(n[6:]) < epoch_id]
+
+
+def _previous_mark(spark: SparkSession, marks_dir: str, epoch_id: int) -> DataFrame | None:
+    """The watermark summary written by the latest epoch before `epoch_id`, if any. Epoch
+    ids run consecutively, so the folder of epoch_id - 1 is tried before any listing."""
+    before = f"{marks_dir}/epoch={epoch_id - 1}"
+    if epoch_id > 0 and path_exists(spark, before):
+        return spark.read.parquet(before)
+    earlier = _epochs_before(spark, marks_dir, epoch_id)
+    return spark.read.parquet(f"{marks_dir}/epoch={max(earlier)}") if earlier else None
+
+
 def stream_daily_orders(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
     """Running count of accepted fed rows per business day, dropping rows more than a week
     behind the watermark; returns the counts once the available feed is processed.
 
     The watermark of a batch is the latest business day of all earlier batches minus a week.
-    Each micro-batch records its batches' latest days under `marks` and its per-day counts
-    under `counts`, both in its own epoch folder, and reads only the marks of earlier
-    epochs, so a re-run epoch sees exactly what it saw the first time.
+    Export batches arrive in batch_id order, so everything earlier micro-batches saw fits in
+    one row: the last batch id, its latest day, and the latest day of all batches before it
+    (the last batch may continue into the next micro-batch). Each micro-batch reads that row
+    from the previous epoch, writes its own under `marks` and its per-day counts under
+    `counts`, both in its epoch folder, so a re-run epoch sees exactly what it saw the
+    first time.
     """
     marks_dir, counts_dir = f"{out}/marks", f"{out}/counts"
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         accepted = conform_feed(batch).select("batch_id", "order_date").persist()
-        current = _batch_dates(accepted)
-        if path_exists(spark, marks_dir):
-            earlier = spark.read.parquet(marks_dir).where(F.col("epoch") < epoch_id).drop("epoch")
-            # an export batch may be split over several micro-batches
-            current = current.unionByName(earlier).groupBy("batch_id").agg(
+        dates = _batch_dates(accepted)
+        prev = _previous_mark(spark, marks_dir, epoch_id)
+        if prev is not None:
+            carried = prev.select(F.col("last_batch").alias("batch_id"),
+                                  F.col("last_max").alias("max_date")).unionByName(
+                prev.select((F.col("last_batch") - 1).alias("batch_id"),
+                            F.col("prior_max").alias("max_date")))
+            dates = dates.unionByName(carried).groupBy("batch_id").agg(
                 F.max("max_date").alias("max_date"))
-        marks = batch_watermarks(current)
+        dates = dates.persist()
+        marks = batch_watermarks(dates)
         kept = (accepted.where(F.col("order_date").isNotNull())
                 .join(marks, "batch_id")
                 .where(F.col("watermark").isNull() | (F.col("order_date") >= F.col("watermark"))))
         kept.groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")) \
             .write.mode("overwrite").parquet(f"{counts_dir}/epoch={epoch_id}")
-        _batch_dates(accepted).write.mode("overwrite").parquet(f"{marks_dir}/epoch={epoch_id}")
+        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        (dates.withColumn("prior_max", F.max("max_date").over(earlier))
+         .orderBy(F.col("batch_id").desc()).limit(1)
+         .select(F.col("batch_id").alias("last_batch"), F.col("max_date").alias("last_max"),
+                 "prior_max")
+         .write.mode("overwrite").parquet(f"{marks_dir}/epoch={epoch_id}"))
+        dates.unpersist()
         accepted.unpersist()
 
     _run(read_feed_stream(spark, source).writeStream.foreachBatch(per_batch), checkpoint)

@@ -107,3 +107,26 @@ def test_dedup_and_points_streams_match_batch_results(spark, scratch):
             n, p = want.get(truck, (0, 0))
             want[truck] = (n + 1, p + (r["points"] or 0))
     assert rows == want
+
+
+def test_daily_orders_do_not_depend_on_micro_batch_grouping(spark, scratch):
+    df = frame(spark, "order_feed", feed_rows()).select(*ORDER_FEED.column_names)
+    late = feed_stream.late_feed_rows(df)
+    want = (conform_feed(df).where(F.col("order_date").isNotNull())
+            .select("batch_id", "order_id", "order_date")
+            .exceptAll(late.select("batch_id", "order_id", "order_date"))
+            .groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")))
+    source = f"{scratch}/incoming"
+    # batch 3 is split over two files delivered at different times
+    deliver(spark, df.where("batch_id < 3 OR (batch_id = 3 AND order_id < '303')"), source, [1, 2, 3])
+    out = f"{scratch}/out"
+    feed_stream.stream_daily_orders(spark, source, f"{out}/counts", f"{out}/_cp")
+    rest = df.where("batch_id > 3 OR (batch_id = 3 AND NOT order_id < '303')")
+    for b in (3, 4, 5, 6):
+        target = f"{source}/part={100 + b:06d}"
+        rest.where(F.col("batch_id") == b).coalesce(1).write.mode("overwrite").parquet(target)
+        for f in glob.glob(f"{target}/*.parquet"):
+            os.utime(f, (1_700_000_100 + b, 1_700_000_100 + b))
+        feed_stream.stream_daily_orders(spark, source, f"{out}/counts", f"{out}/_cp")
+    got = feed_stream.stream_daily_orders(spark, source, f"{out}/counts", f"{out}/_cp")
+    assert counted(got, ["order_date", "order_count"]) == counted(want, ["order_date", "order_count"])
