@@ -218,13 +218,19 @@ def dq_duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         not_null = F.lit(True)
         for c in key_cols:
             not_null = not_null & c.isNotNull()
+        keyed = df.where(not_null)
+        # Count rows per key first (combined map-side); only keys held twice or more are
+        # then compared row by row, so the full rows of the table are not shuffled, and the
+        # key is formatted as text for those keys only.
+        repeated = (keyed.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("occurrences"))
+                    .where(F.col("occurrences") >= 2))
+        distinct_rows = (keyed.join(repeated.select(*spec.key), list(spec.key), "left_semi")
+                         .groupBy(*spec.key)
+                         .agg(F.countDistinct(F.struct(*df.columns)).alias("distinct_rows")))
         frames.append(
-            df.where(not_null)
-            .groupBy(key_value.alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.countDistinct(F.struct(*df.columns)).alias("distinct_rows"))
-            .where(F.col("occurrences") >= 2)
-            .select(F.lit(name).alias("table_name"), "key_value", "occurrences", "distinct_rows"))
+            repeated.join(distinct_rows, list(spec.key))
+            .select(F.lit(name).alias("table_name"), key_value.alias("key_value"),
+                    "occurrences", "distinct_rows"))
     return _union(frames)
 
 

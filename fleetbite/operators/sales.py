@@ -235,37 +235,43 @@ GROUP BY ALL
 """
 
 
+def _pairs_in(items) -> F.Column:
+    """All (a, b) with a before b in a sorted array, as an array of structs."""
+    return F.flatten(F.transform(items, lambda x, i: F.transform(
+        F.slice(items, i + 2, F.greatest(F.size(items) - i - 1, F.lit(0))),
+        lambda y: F.struct(x.alias("item_a"), y.alias("item_b")))))
+
+
 def item_pairs(t: Tables, min_orders: int = 5, block: int = 64) -> DataFrame:
     """Pairs of items (item_a < item_b) found together in at least `min_orders` orders.
 
-    A pair can only reach `min_orders` if both items do, so items in fewer orders are pruned
-    first (exactly). Baskets are then paired with themselves on order_id. A basket with more
-    than `block` items is split into ceil(size / block) blocks of items, and the self-join
-    runs on (order, block of a, block of b), so no join key pairs more than block x block
-    items and a very large basket spreads over many tasks instead of one. Every pair of
-    items meets under exactly one key.
+    Each order's distinct items are collected into a sorted set; partial sets are merged per
+    task, and a set can never exceed the menu catalog. Baskets of at most `block` items emit
+    their pairs straight from the set, with no join. Larger baskets are cut into blocks of
+    `block` consecutive items and paired with themselves on (order, block of a, block of b),
+    so no task pairs more than block x block items of one basket; every pair of items meets
+    under exactly one key. Pair counts are then summed with map-side partial aggregation.
     """
     baskets = (
-        t.order_has_menu_item.where(F.col("menu_item_id").isNotNull())
-        .select("order_id", "menu_item_id").distinct()
-    )
-    frequent = (
-        baskets.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_orders).select("menu_item_id")
+        t.order_has_menu_item.where(F.col("menu_item_id").isNotNull() & F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_set("menu_item_id")).alias("items"))
     )
-    kept = baskets.join(frequent, "menu_item_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("_blocks"))
-    blocked = kept.join(sizes.where(F.col("_blocks") >= 1), "order_id").withColumn(
-        "_blk", F.pmod(F.xxhash64("menu_item_id"), F.col("_blocks")).cast("int"))
+    small = (baskets.where(F.size("items") <= block)
+             .select(F.inline(_pairs_in(F.col("items")))))
+    large = (baskets.where(F.size("items") > block)
+             .select("order_id", F.ceil(F.size("items") / F.lit(block)).cast("int").alias("_blocks"),
+                     F.posexplode("items").alias("_pos", "menu_item_id"))
+             .withColumn("_blk", F.floor(F.col("_pos") / F.lit(block)).cast("int")))
     others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    a = blocked.select("order_id", F.col("menu_item_id").alias("item_a"),
-                       F.col("_blk").alias("blk_a"), others.alias("blk_b"))
-    b = blocked.select("order_id", F.col("menu_item_id").alias("item_b"),
-                       others.alias("blk_a"), F.col("_blk").alias("blk_b"))
+    a = large.select("order_id", F.col("menu_item_id").alias("item_a"),
+                     F.col("_blk").alias("blk_a"), others.alias("blk_b"))
+    b = large.select("order_id", F.col("menu_item_id").alias("item_b"),
+                     others.alias("blk_a"), F.col("_blk").alias("blk_b"))
+    blocked = (a.join(b, ["order_id", "blk_a", "blk_b"])
+               .where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b"))
     return (
-        a.join(b, ["order_id", "blk_a", "blk_b"])
-        .where(F.col("item_a") < F.col("item_b"))
+        small.unionByName(blocked)
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("order_count"))
         .where(F.col("order_count") >= min_orders)
