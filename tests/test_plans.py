@@ -95,3 +95,37 @@ def test_feed_merge_replaces_resent_orders_and_is_idempotent(spark):
                    (3, D(2025, 12, 1), "09:00:00", None, 1, 9)]
     again = sorted(map(tuple, feed_merge.merge_order_feed(merged, accepted).collect()))
     assert again == got
+
+
+def test_views_agree_with_their_operators(spark, scratch):
+    import os
+
+    from fleetbite.operators import reports
+    from fleetbite.schema import load_tables, tables_from_catalog
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    if not os.path.exists(os.path.join(folder, "truck.parquet")):
+        pytest.skip("no tables")
+    db = _db(scratch)
+    source = load_tables(spark, folder)
+    warehouse.warehouse_load(spark, source.by_name(), db, scratch)
+    warehouse.mart_views(spark, db)
+    loaded = tables_from_catalog(spark, db)
+    pairs = {
+        "vw_top_menu_items_by_truck": reports.item_popularity(loaded, sort=False),
+        "vw_employees_paid_more_than_boss": reports.paid_more_than_boss(loaded),
+        "vw_revenue_by_truck": reports.revenue_by_truck(loaded, sort=False),
+        "vw_inventory_expiring_30d": reports.expiring_within_days(loaded, None, 30),
+    }
+    for view, df in pairs.items():
+        got = spark.table(f"{db}.{view}")
+        assert got.columns == df.columns
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect())), view
+    # reload with one table changed: the view follows
+    smaller = source.replace(order_has_menu_item=source.order_has_menu_item.where("menu_item_id % 2 = 0"))
+    warehouse.warehouse_load(spark, smaller.by_name(), db, scratch)
+    got = spark.table(f"{db}.vw_top_menu_items_by_truck")
+    want = reports.item_popularity(tables_from_catalog(spark, db), sort=False)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert all(r["menu_item_id"] % 2 == 0 for r in got.collect())
