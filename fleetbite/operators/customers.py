@@ -213,8 +213,8 @@ def patron_duplicates(t: Tables) -> DataFrame:
 
 PATRON_DUPLICATES_SQL = """
 WITH k AS (SELECT DISTINCT
-    lower(regexp_replace(trim(customer_fn, E' \\t\\n\\r\\f\\v'), '\\s+', ' ', 'g')) || ' ' ||
-    lower(regexp_replace(trim(customer_ln, E' \\t\\n\\r\\f\\v'), '\\s+', ' ', 'g')) AS name_key,
+    lower(regexp_replace(regexp_replace(customer_fn, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) || ' ' ||
+    lower(regexp_replace(regexp_replace(customer_ln, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS name_key,
     truck_id, customer_id
   FROM patron WHERE customer_fn IS NOT NULL AND customer_ln IS NOT NULL)
 SELECT name_key, truck_id, list_sort(list(customer_id)) AS customer_ids

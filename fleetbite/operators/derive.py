@@ -97,7 +97,7 @@ def truck_name_groups(truck: DataFrame) -> DataFrame:
 
 
 TRUCK_NAME_GROUPS_SQL = """
-SELECT lower(regexp_replace(trim(restaurant_name, E' \\t\\n\\r\\f\\v'), '\\s+', ' ', 'g')) AS name_key,
+SELECT lower(regexp_replace(regexp_replace(restaurant_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS name_key,
        COUNT(*) AS truck_count, list_sort(list(truck_id)) AS truck_ids,
        list_sort(list(DISTINCT restaurant_name)) AS spellings
 FROM truck GROUP BY 1

@@ -54,7 +54,7 @@ def inventory_shelf_life(t: Tables) -> DataFrame:
 INVENTORY_SHELF_LIFE_SQL = """
 WITH l AS (SELECT DISTINCT ON (item_id) item_id, item_name, date_purchased, expiration_date
            FROM inventory)
-SELECT lower(trim(item_name, E' \\t\\n\\r\\f\\v')) AS ingredient, COUNT(*) AS lots,
+SELECT lower(regexp_replace(item_name, '^\\s+|\\s+$', '', 'g')) AS ingredient, COUNT(*) AS lots,
        avg(expiration_date - date_purchased) AS avg_days,
        CAST(min(expiration_date - date_purchased) AS INTEGER) AS min_days,
        CAST(max(expiration_date - date_purchased) AS INTEGER) AS max_days

@@ -16,9 +16,10 @@ watermark themselves, per batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetbite.functions.ranking import prefix_before
 from fleetbite.schema import ORDER_FEED, path_exists
 from fleetbite.sources.feed import TYPED_COLUMNS, conform_feed, type_feed
 
@@ -89,10 +90,9 @@ def _run_update(spark, stream: DataFrame, out: str, checkpoint: str) -> None:
 def batch_watermarks(batch_dates: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per batch_id: the latest business day of all earlier batches minus `days` (null for
     the first batch). `batch_dates` holds (batch_id, max_date), one row per batch; the
-    window runs over that small table, not over the rows."""
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    return batch_dates.select(
-        "batch_id", F.date_sub(F.max("max_date").over(earlier), days).alias("watermark"))
+    running maximum is a distributed prefix aggregate over those rows."""
+    return prefix_before(batch_dates, "batch_id", "_prior", "max_date", how="max").select(
+        "batch_id", F.date_sub(F.col("_prior"), days).alias("watermark"))
 
 
 def _batch_dates(accepted: DataFrame) -> DataFrame:
@@ -152,11 +152,10 @@ def stream_daily_orders(spark: SparkSession, source: str, out: str, checkpoint:
                 .where(F.col("watermark").isNull() | (F.col("order_date") >= F.col("watermark"))))
         kept.groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")) \
             .write.mode("overwrite").parquet(f"{counts_dir}/epoch={epoch_id}")
-        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        (dates.withColumn("prior_max", F.max("max_date").over(earlier))
-         .orderBy(F.col("batch_id").desc()).limit(1)
-         .select(F.col("batch_id").alias("last_batch"), F.col("max_date").alias("last_max"),
-                 "prior_max")
+        last = dates.agg(F.max("batch_id")).scalar()
+        (dates.agg(last.alias("last_batch"),
+                   F.max(F.when(F.col("batch_id") == last, F.col("max_date"))).alias("last_max"),
+                   F.max(F.when(F.col("batch_id") < last, F.col("max_date"))).alias("prior_max"))
          .write.mode("overwrite").parquet(f"{marks_dir}/epoch={epoch_id}"))
         dates.unpersist()
         accepted.unpersist()

@@ -127,3 +127,15 @@ def test_generated_data_set_passes_the_quality_gate(spark):
     ids = sorted(r["menu_item_id"] for r in t.menu_item.collect())
     assert ids == list(range(1, len(ids) + 1))
     assert sorted(r["owner_id"] for r in t.truck.collect()) == [1, 26, 51, 76]
+
+
+def test_prefix_max_matches_brute_force(spark):
+    from fleetbite.functions.ranking import prefix_before
+    import random
+    rng = random.Random(3)
+    rows = [(k, rng.choice([None, rng.randint(0, 1000)])) for k in range(1, 400)] + [(None, 5), (7, 2000)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = {(r["k"], r["v"]): r["p"] for r in prefix_before(df, "k", "p", "v", how="max").collect()}
+    for k, v in rows:
+        vals = [w for kk, w in rows if kk is not None and k is not None and kk < k and w is not None]
+        assert got[(k, v)] == (max(vals) if vals else None)
