@@ -5,8 +5,10 @@ Every job writes each micro-batch into its own `epoch=<id>` folder with overwrit
 output, and the checkpoint folder records which files and epochs are done, so every feed row
 lands exactly once whatever stops and restarts happen between batches.
 
-Aggregating jobs run in update mode: each epoch holds the groups it changed with their
-running values, and the result is the latest value per group.
+The de-duplicating job runs in update mode: each epoch holds the order ids it changed with
+their running values, and the result is the latest value per id. Jobs with a small result
+(one row per truck or per business day) rewrite the whole result each epoch, and the result
+is the last epoch's.
 
 Lateness is judged per export batch: a row is late when its business day is more than a
 week before the latest day of all earlier batches. Spark's own watermark filter compares
@@ -110,14 +112,22 @@ def _epochs_before(spark: SparkSession, path: str, epoch_id: int) -> list[int]:
     return [int(n[6:]) for n in names if n.startswith("epoch=") and int(n[6:]) < epoch_id]
 
 
-def _previous_mark(spark: SparkSession, marks_dir: str, epoch_id: int) -> DataFrame | None:
-    """The watermark summary written by the latest epoch before `epoch_id`, if any. Epoch
-    ids run consecutively, so the folder of epoch_id - 1 is tried before any listing."""
-    before = f"{marks_dir}/epoch={epoch_id - 1}"
+def _previous_epoch(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
+    """What the latest epoch before `epoch_id` wrote under `path`, if any. Epoch ids run
+    consecutively, so the folder of epoch_id - 1 is tried before any listing."""
+    before = f"{path}/epoch={epoch_id - 1}"
     if epoch_id > 0 and path_exists(spark, before):
         return spark.read.parquet(before)
-    earlier = _epochs_before(spark, marks_dir, epoch_id)
-    return spark.read.parquet(f"{marks_dir}/epoch={max(earlier)}") if earlier else None
+    earlier = _epochs_before(spark, path, epoch_id)
+    return spark.read.parquet(f"{path}/epoch={max(earlier)}") if earlier else None
+
+
+def read_latest_epoch(spark: SparkSession, path: str) -> DataFrame:
+    """The output of the last epoch written under `path`."""
+    epochs = _epochs_before(spark, path, 2**62)
+    if not epochs:
+        raise ValueError(f"{path}: no epoch has been written yet")
+    return spark.read.parquet(f"{path}/epoch={max(epochs)}")
 
 
 def stream_daily_orders(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
@@ -137,7 +147,7 @@ def stream_daily_orders(spark: SparkSession, source: str, out: str, checkpoint:
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         accepted = conform_feed(batch).select("batch_id", "order_date").persist()
         dates = _batch_dates(accepted)
-        prev = _previous_mark(spark, marks_dir, epoch_id)
+        prev = _previous_epoch(spark, marks_dir, epoch_id)
         if prev is not None:
             carried = prev.select(F.col("last_batch").alias("batch_id"),
                                   F.col("last_max").alias("max_date")).unionByName(
@@ -150,8 +160,12 @@ def stream_daily_orders(spark: SparkSession, source: str, out: str, checkpoint:
         kept = (accepted.where(F.col("order_date").isNotNull())
                 .join(marks, "batch_id")
                 .where(F.col("watermark").isNull() | (F.col("order_date") >= F.col("watermark"))))
-        kept.groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count")) \
-            .write.mode("overwrite").parquet(f"{counts_dir}/epoch={epoch_id}")
+        counts = kept.groupBy("order_date").agg(F.count(F.lit(1)).alias("order_count"))
+        total = _previous_epoch(spark, counts_dir, epoch_id)
+        if total is not None:
+            counts = counts.unionByName(total).groupBy("order_date").agg(
+                F.sum("order_count").cast("bigint").alias("order_count"))
+        counts.write.mode("overwrite").parquet(f"{counts_dir}/epoch={epoch_id}")
         last = dates.agg(F.max("batch_id")).scalar()
         (dates.agg(last.alias("last_batch"),
                    F.max(F.when(F.col("batch_id") == last, F.col("max_date"))).alias("last_max"),
@@ -161,8 +175,7 @@ def stream_daily_orders(spark: SparkSession, source: str, out: str, checkpoint:
         accepted.unpersist()
 
     _run(read_feed_stream(spark, source).writeStream.foreachBatch(per_batch), checkpoint)
-    return (spark.read.parquet(counts_dir).groupBy("order_date")
-            .agg(F.sum("order_count").cast("bigint").alias("order_count")))
+    return read_latest_epoch(spark, counts_dir)
 
 
 def stream_order_dedup(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
@@ -184,8 +197,11 @@ def stream_points_by_truck(spark: SparkSession, source: str, patron: DataFrame,
     totals = rows.groupBy("truck_id").agg(
         F.count(F.lit(1)).alias("feed_orders"),
         F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("points_total"))
-    _run_update(spark, totals, out, checkpoint)
-    return latest_per_key(spark, out, ["truck_id"])
+    # One row per truck: complete mode rewrites the whole (small) result every epoch.
+    write = _epoch_writer(out)
+    _run(totals.writeStream.outputMode("complete")
+         .foreachBatch(lambda b, e: write(b, e, lambda x: (x,))), checkpoint)
+    return read_latest_epoch(spark, out)
 
 
 def late_feed_rows(feed: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
