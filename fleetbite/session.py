@@ -14,12 +14,15 @@ def build_session(
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra: dict | None = None,
+    rocksdb_state: bool = True,
 ) -> SparkSession:
     """Build (or reuse) a session with the settings these jobs assume.
 
     The session runs in UTC so that "today" and date arithmetic agree everywhere, and keeps
     adaptive execution on so joins against small dimension tables become broadcasts and
-    skewed partitions are split at run time.
+    skewed partitions are split at run time. Streaming state goes to RocksDB, which keeps
+    large state (every order id a de-duplicating stream has seen) on local disk instead of
+    the executor heap; a query keeps the provider it started with across restarts.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -32,6 +35,9 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if checkpoint_dir:
