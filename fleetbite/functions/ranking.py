@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetbite.session import ensure_checkpoint_dir, shuffle_partitions
+from fleetbite.session import ensure_checkpoint_dir
 
 
 def prefix_before(
@@ -39,8 +39,9 @@ def prefix_before(
     agg = F.sum if how == "sum" else F.max
     keys = df.where(F.col(key).isNotNull()).groupBy(key).agg(per_key.alias("_w"))
     order = F.col(key).desc() if descending else F.col(key).asc()
-    ranged = keys.repartitionByRange(shuffle_partitions(spark), order).withColumn(
-        "_pid", F.spark_partition_id())
+    # No fixed partition count: adaptive execution may merge neighbouring ranges of a small
+    # key set, and merged ranges are still contiguous in key order.
+    ranged = keys.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
     # The range split is sampled; materialize it so every use below sees the same split.
     ensure_checkpoint_dir(spark)
     ranged = ranged.checkpoint(eager=True)
