@@ -1,4 +1,5 @@
-"""Derivations, distributed ranking, approximate aggregates and generated data sets."""
+"""Derivations, distributed ranking, approximate aggregates and generated data sets.
+Hand-written rows are made up for the tests."""
 
 from datetime import date as D
 from decimal import Decimal as M

@@ -1,4 +1,5 @@
-"""Warehouse loads, live views, the full refresh and the order-feed merge."""
+"""Warehouse loads, live views, the full refresh and the order-feed merge. Hand-written rows
+are made up for the tests."""
 
 from datetime import date as D
 from decimal import Decimal as M

@@ -1,4 +1,5 @@
-"""Quality rules on hand-written tables with injected defects: each defect must be counted."""
+"""Quality rules on hand-written tables with injected defects: each defect must be counted.
+All rows are made up for the tests."""
 
 from datetime import date as D
 from decimal import Decimal as M
