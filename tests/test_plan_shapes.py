@@ -67,3 +67,25 @@ def test_projection_reads_only_needed_columns(spark, folder):
     text = plan(jobs.item_popularity(spark, folder))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert any(line.strip() == "ReadSchema: struct<menu_item_id:bigint,quantity:int>" for line in schemas)
+
+
+def _single_partition_windows(df) -> list[str]:
+    """Window operators fed by a single-partition exchange (a window without PARTITION BY)."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Window [" in line and any("Exchange SinglePartition" in x for x in lines[i + 1:i + 4]):
+            found.append(line.strip()[:120])
+    return found
+
+
+@pytest.mark.parametrize("name", REPORTS + ["customer_rfm", "customer_segments", "top_items_per_truck"])
+def test_every_window_is_partitioned(spark, folder, name):
+    assert _single_partition_windows(getattr(jobs, name)(spark, folder)) == []
+
+
+def test_the_window_check_sees_a_global_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert len(_single_partition_windows(df)) == 1
