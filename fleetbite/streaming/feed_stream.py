@@ -11,9 +11,9 @@ their running values, and the result is the latest value per id. Jobs with a sma
 is the last epoch's.
 
 Lateness is judged per export batch: a row is late when its business day is more than a
-week before the latest day of all earlier batches. Spark's own watermark filter compares
-against the watermark of the batch before the previous one, so the daily counts track the
-watermark themselves, per batch id.
+week before the latest day of all earlier batches. Spark's own late-row filter lags one
+micro-batch behind that (it ignores the latest day of the immediately preceding batch), so
+the daily counts track the watermark themselves, per batch id.
 """
 
 from __future__ import annotations
