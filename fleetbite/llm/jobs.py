@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbite.llm import (exact_dedup, languages, licenses, mixing, packing, sharding)
+from fleetbite.llm.near_duplicates import near_duplicate_groups
 from fleetbite.llm.ordering import running_total
 
 TOKENIZER = "word_bpe_49k.json"
@@ -83,3 +84,8 @@ def identify_languages(spark: SparkSession, path: str) -> DataFrame:
                             languages.predict_language(docs, model).alias("found"))
     return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
                             F.col("found.score").alias("score"))
+
+
+def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicate_groups(documents(spark, path))
