@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbite.llm import (exact_dedup, languages, licenses, mixing, packing, sharding)
+from fleetbite.llm import (exact_dedup, languages, licenses, mixing, ngram_model, packing,
+                           sharding)
 from fleetbite.llm.near_duplicates import near_duplicate_groups
 from fleetbite.llm.ordering import running_total
 
@@ -89,3 +90,12 @@ def identify_languages(spark: SparkSession, path: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicate_groups(documents(spark, path))
+
+
+def score_texts(spark: SparkSession, path: str) -> DataFrame:
+    """How well a model of four fifths of the documents predicts each document."""
+    docs = documents(spark, path)
+    model = ngram_model.train(docs.where(~held_out(5, 1)))
+    scores = ngram_model.score(docs, model)
+    return scores.select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -6,7 +6,8 @@ the exclusive or of the shingles' codes. A shingle that only one of two document
 one block at most, so the number of blocks that differ never exceeds the number of shingles
 that differ. Two documents that are alike enough must therefore agree in many blocks. Each
 document offers just as many of its blocks, rarest first, as it takes to meet every partner in
-at least one; pairs that meet are verified on their full sets of shingles.
+at least one. Pairs that meet are first held against a short sketch, whose Hamming distance is no
+more than the number of shingles that differ either, and then verified on their full sets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbite.llm.components import connected_components
@@ -24,6 +25,7 @@ from fleetbite.session import ensure_checkpoint_dir
 
 COUNTERS = 1 << 18
 FILTER_BITS = 1 << 25
+SKETCH_WORDS = 16
 ROWS = 200_000
 
 
@@ -62,6 +64,13 @@ def offered_keys(codes: np.ndarray, band: int, differences: int, seen: np.ndarra
     return np.concatenate([keys, scramble((empty << np.uint64(8)) + np.uint64(band))])
 
 
+def short_sketch(codes: np.ndarray) -> np.ndarray:
+    """SKETCH_WORDS * 64 bits, each the parity of the number of shingles that fall on it."""
+    flips = np.bincount((codes % np.uint64(SKETCH_WORDS * 64)).astype(np.int64),
+                        minlength=SKETCH_WORDS * 64) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def in_batches(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Arrow batches of about ROWS rows from tuples of equally long 64-bit arrays."""
     held, size = [], 0
@@ -80,21 +89,31 @@ def _batch(held: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
+def _described(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of (counter or doc_id, number, sketch); counters have no sketch."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
+         pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["id", "n", "sketch"])
+
+
 def _sizes_and_blocks(percent: int) -> Callable:
-    """Per document its number of shingles; per task how often each counter's blocks occur."""
+    """Per document its number of shingles and short sketch; per task how often the blocks of
+    each counter occur."""
     def run(batches):
-        counts = np.zeros(COUNTERS, np.int64)
-
-        def rows():
-            for doc_id, text in texts(batches):
-                codes = shingles(text)
-                for band, _ in size_bands(len(codes), percent) if len(codes) else ():
-                    np.add.at(counts, parity_blocks(codes, band)[0] % np.uint64(COUNTERS), 1)
-                yield np.array([0]), np.array([doc_id]), np.array([len(codes)])
-            used = np.flatnonzero(counts)
-            for part in np.array_split(used, len(used) // ROWS + 1):
-                yield np.ones(len(part)), part, counts[part]
-        yield from in_batches(rows(), ["kind", "id", "n"])
+        counts, rows = np.zeros(COUNTERS, np.int64), []
+        for doc_id, text in texts(batches):
+            codes = shingles(text)
+            for band, _ in size_bands(len(codes), percent) if len(codes) else ():
+                np.add.at(counts, parity_blocks(codes, band)[0] % np.uint64(COUNTERS), 1)
+            rows.append((doc_id, len(codes), short_sketch(codes)))
+            if len(rows) == 5000:
+                yield _described(rows)
+                rows = []
+        yield _described(rows)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used), pa.array(counts[used]), pa.nulls(len(used), pa.list_(pa.int64()))],
+            ["id", "n", "sketch"])
     return run
 
 
@@ -156,21 +175,33 @@ def linked(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b"))
 
 
+def may_link(percent: int) -> Column:
+    """Whether the sizes n_a, n_b and sketches sketch_a, sketch_b of two documents allow a link."""
+    apart = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i))))
+                 for i in range(SKETCH_WORDS)), F.lit(0))
+    low, high = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    return (100 * low >= percent * high) & (
+        apart * (100 + percent) <= (low + high) * (100 - percent))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """For every row of (doc_id, text): doc_id, n_shingles and component_id, the lowest doc_id
     that links lead to. Two documents are linked when their sets of distinct five-word
     shingles have at least `percent` of their union in common.
 
-    A null text or one without words has no shingles and no links. Ids must not be null; rows
-    that share an id are taken for one document. Other columns are ignored.
+    A null text or one without words has no shingles and no links. A row without an id has no
+    component; rows that share an id are taken for one document. Other columns are ignored.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select("doc_id", "text")
-    first = docs.mapInArrow(_sizes_and_blocks(percent), "kind bigint, id bigint, n bigint").checkpoint()
-    counts = first.where("kind = 1").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    described = docs.mapInArrow(_sizes_and_blocks(percent),
+                                "id bigint, n bigint, sketch array<bigint>").checkpoint()
+    counts = described.where("sketch is null").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(COUNTERS, np.int64)
     seen[counts["id"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    sizes = described.where("sketch is not null")
+    docs = docs.where("doc_id is not null")
     keys = docs.mapInArrow(_keys(percent, spark.sparkContext.broadcast(seen)), "key bigint, doc_id bigint")
     same = Window.partitionBy("key")
     shared = (keys.withColumn("first", F.min("doc_id").over(same))
@@ -178,28 +209,34 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
               .where("members > 1").checkpoint())
     # Each key's documents are compared with its lowest one. Where that leaves more than one
     # component among them, documents of different components are compared as well.
+    a, b = [sizes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"),
+                         F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
     pairs = (shared.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-             .distinct().checkpoint())
+             .distinct().join(a, "a").join(b, "b").where(may_link(percent)).select("a", "b").checkpoint())
     links = linked(docs, pairs, percent).checkpoint()
     groups = connected_components(links).checkpoint()
-    more = remaining_pairs(shared, groups).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    more = remaining_pairs(shared, groups, sizes, percent).checkpoint()
     if not more.isEmpty():
         links = links.unionByName(linked(docs, more, percent)).checkpoint()
         groups = connected_components(links)
-    sizes = first.where("kind = 0").select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"))
-    return sizes.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return (sizes.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"))
+            .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def remaining_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a key but no component. Most documents of a key usually form one
-    component; only those outside it are paired, so a large group of copies stays linear."""
+def remaining_pairs(shared: DataFrame, groups: DataFrame, sizes: DataFrame,
+                    percent: int) -> DataFrame:
+    """Pairs that share a key but no component, and may be linked. Most documents of a key
+    usually form one component; only those outside it are compared with the others, so a
+    large group of copies costs no more than its size."""
     rows = (shared.where("members > 2").select("key", F.col("doc_id").alias("id")).distinct()
             .join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
     open_keys = (rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
         F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("components"))
         .where("components > 1").select("key", "main"))
-    rows = rows.join(open_keys, "key")
-    others = rows.select("key", F.col("id").alias("other"), F.col("component").alias("its"))
-    return (rows.where("component <> main").join(others, "key").where("component <> its")
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    rows = rows.join(open_keys, "key").join(sizes, "id")
+    left, right = [rows.select("key", "main", *[F.col(c).alias(f"{c}_{x}") for c in (
+        "id", "component", "n", "sketch")]) for x in "ab"]
+    return (left.where("component_a <> main").join(right.drop("main"), "key")
+            .where((F.col("component_a") != F.col("component_b")) & may_link(percent))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
