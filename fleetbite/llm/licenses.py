@@ -91,12 +91,16 @@ def fitting_sizes(size: int, similarity: float) -> range:
                  math.floor(size * (2 - similarity) / similarity + 1e-9) + 1)
 
 
-def word_pairs(text: str) -> Column:
-    """Distinct hashed pairs of adjoining words: runs of a-z and 0-9 after lower-casing."""
-    words = F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
-    return F.array_distinct(F.zip_with(
+def words_of(text: Column) -> Column:
+    """Runs of a-z and 0-9 after lower-casing."""
+    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
+
+
+def word_pairs(words: str) -> Column:
+    """Distinct hashed pairs of adjoining words."""
+    return F.array_compact(F.array_distinct(F.zip_with(
         words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))),
-        lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))
+        lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
@@ -114,11 +118,19 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     known = spark.createDataFrame(rows, "license string, words array<string>, size int").select(
         "license", "size", F.transform("words", lambda p: F.xxhash64(
             F.substring_index(p, " ", 1), F.substring_index(p, " ", -1))).alias("template"))
-    parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"),
-                                      F.array("text")))
-    found = (docs.where("text is not null").select("doc_id", F.explode(parts).alias("part"))
-             .select("doc_id", F.array_compact(word_pairs("part")).alias("pairs"))
-             .withColumn("size", F.size("pairs")).where("size > 0")
+    # Lines are split into words once; a whole text has the words of its lines. Parts with more
+    # word pairs than any template allows, repeats included, are left out before pairs are made.
+    largest = max(size for _, _, size in rows)
+    blank = r"\n\s*\n"
+    paragraphs = F.when(F.col("text").rlike(blank), F.transform(F.split("text", blank), words_of))
+    parts = F.concat("lines", F.array(F.flatten("lines")),
+                     F.coalesce(paragraphs, F.array().cast("array<array<string>>")))
+    found = (docs.where("text is not null")
+             .select("doc_id", "text", F.transform(F.split("text", "\n"), words_of).alias("lines"))
+             .select("doc_id", F.explode(F.filter(parts, lambda w: F.size(w).between(2, largest + 1)))
+                     .alias("words"))
+             .select("doc_id", word_pairs("words").alias("pairs"))
+             .withColumn("size", F.size("pairs"))
              .join(F.broadcast(known), "size")
              .withColumn("similarity", 2 * F.size(F.array_intersect("pairs", "template"))
                          / (F.size("pairs") + F.size("template")))
