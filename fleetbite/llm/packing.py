@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,12 @@ from pyspark.sql import DataFrame
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 CHUNK_CHARS = 2_000_000
-MAX_WORDS = 300_000
+MAX_WORDS = 1_000_000
 
 
 class WordEncoder:
-    """Token ids of whole texts, for tokenizers that drop white space and never join words
-    across it: each distinct word is encoded once and remembered."""
+    """Token ids of whole texts, for tokenizers that drop white space and part words from
+    punctuation: each distinct word is encoded once and remembered."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -44,19 +46,22 @@ class WordEncoder:
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Remember new words. Words of letters only are one unit to the tokenizer, so many are
-        encoded as one text and told apart by the ids that end a word."""
-        plain = [w for w in words if w.lower().isalpha() and w.isalpha()]
-        other = [w for w in words if not (w.lower().isalpha() and w.isalpha())]
-        known, parts, lengths = [], [], []
+        """Remember new words. The tokenizer sees a word of letters as one unit, and a closing
+        dot or comma as another. So many such words are encoded as one text, and told apart by
+        the ids that end a unit."""
+        plain, other, known, parts, lengths = [], [], [], [], []
+        for word in words:
+            stem = word[:-1] if word[-1] in ".," else word
+            (plain if stem.isalpha() and stem.lower().isalpha() else other).append(word)
         for i in range(0, len(plain), 1000):
             group = plain[i:i + 1000]
             ids = self._encode([" ".join(group)])[0]
             ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(group):
+            last = np.cumsum([2 if word[-1] in ".," else 1 for word in group]) - 1
+            if len(ends) == last[-1] + 1:
                 known += group
                 parts.append(ids)
-                lengths.append(np.diff(ends, prepend=0))
+                lengths.append(np.diff(ends[last], prepend=0))
             else:
                 other += group
         for word, ids in zip(other, self._encode(other), strict=True):
@@ -73,11 +78,10 @@ class WordEncoder:
                   if w] for t in texts]
         if len(self.at) > MAX_WORDS:
             self._forget()
-        at = self.at
-        if new := [w for w in dict.fromkeys(w for words in split for w in words) if w not in at]:
+        if new := list(set(chain.from_iterable(split)).difference(self.at)):
             self._learn(new)
         n_words = np.array([len(words) for words in split])
-        index = np.fromiter((at[w] for words in split for w in words), np.int64, n_words.sum())
+        index = np.fromiter(map(self.at.__getitem__, chain.from_iterable(split)), np.int64, n_words.sum())
         lengths = self.lengths[index]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.starts[index] - ends + lengths, lengths)
@@ -86,6 +90,12 @@ class WordEncoder:
         return np.split(ids, cuts)
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that words stay known."""
+    return WordEncoder(path)
+
+
 def sequence_lengths(tokens: int, longest: int) -> np.ndarray:
     """Lengths of sequences that hold exactly so many tokens: full ones, then at most one of
     each lower power of two, which need no padding either."""
@@ -149,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
         return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encode, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         group, size, ids, texts = 0, 0, [], []
         end = np.array([end_id], np.uint32)
         for doc_ids, chunk in text_chunks(batches):
