@@ -7,20 +7,21 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end at \z, as $ also matches before a final line break.
 # HH:mm:ss with hour 00-23 and minute and second 00-59.
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # YYYY-MM-DD shape; whether the day exists is checked by parsing.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A whole number with an optional minus sign.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A well-formed loyalty number: LP in capitals, then ASCII digits.
-LOYALTY_PATTERN = r"^LP[0-9]+$"
+LOYALTY_PATTERN = r"^LP[0-9]+\z"
 
 
 def as_date(value) -> Column:
     """A date literal from a `date` or an ISO string, or today's UTC date when None."""
     if value is None:
-        return F.current_date()
+        return F.to_date(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()))
     if isinstance(value, Column):
         return value
     if isinstance(value, dt.date):
@@ -68,12 +69,6 @@ def week_start(col) -> Column:
     return F.date_sub(c, F.weekday(c))
 
 
-def half_even(x: Column, digits: int) -> Column:
-    """Round a double to `digits` decimals with halves to even, as pandas and numpy do."""
-    scale = float(10**digits)
-    return F.rint(x * F.lit(scale)) / F.lit(scale)
-
-
 def line_value() -> Column:
     """price * quantity of an order line joined to its menu item (decimal, null-propagating)."""
     return F.col("price") * F.col("quantity")

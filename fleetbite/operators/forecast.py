@@ -40,7 +40,8 @@ def weekly_demand_trend(t: Tables, min_weeks: int = 8) -> DataFrame:
     a = F.col("a").cast("double")
     sx = n * a + n * (n - 1) / 2
     sxx = n * a * a + a * n * (n - 1) + (n - 1) * n * (2 * n - 1) / 6
-    slope = (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)
+    # A single week has no slope: null.
+    slope = F.try_divide(n * F.col("sxy") - sx * F.col("sy"), n * sxx - sx * sx)
     return (
         per_item.where(n >= min_weeks)
         .select("menu_item_id", n.cast("int").alias("weeks"),
@@ -69,13 +70,18 @@ FROM s GROUP BY menu_item_id
 """
 
 
-def demand_forecast(t: Tables, horizon: int = 4, min_weeks: int = 8) -> DataFrame:
+def demand_forecast(t: Tables, horizon: int = 4) -> DataFrame:
     """Forecast units per item for the `horizon` weeks after the last week with any sales,
-    from each item's linear trend, floored at zero."""
-    trend = weekly_demand_trend(t, min_weeks)
+    from each item's linear trend, floored at zero. An item sold in a single week, which has
+    no slope, is expected to sell as much again."""
+    trend = weekly_demand_trend(t, min_weeks=1)
     last_week = weekly_units(t).agg(F.max("week_index")).scalar()
     ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h")
-    return trend.select("menu_item_id", "slope", "intercept", ahead).select(
+    single = F.col("weeks") == 1
+    slope = F.when(single, F.lit(0.0)).otherwise(F.col("slope")).alias("slope")
+    intercept = F.when(single, F.col("total_units").cast("double")).otherwise(
+        F.col("intercept")).alias("intercept")
+    return trend.select("menu_item_id", slope, intercept, ahead).select(
         "menu_item_id",
         (last_week + F.col("_h")).cast("int").alias("week_index"),
         F.date_add(F.to_date(F.lit(WEEK_ZERO)), ((last_week + F.col("_h")) * 7).cast("int"))

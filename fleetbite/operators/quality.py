@@ -196,10 +196,9 @@ def dq_orphan_rows(tables: Mapping[str, DataFrame],
                    fks: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """The orphan key values behind each foreign-key rule, with the child rows carrying them."""
     frames = [
-        orphan_rows(tables[fk.table].select(fk.column), fk.column, tables[fk.parent], fk.parent_key)
-        .groupBy(F.col(fk.column).alias("orphan_key"))
-        .agg(F.count(F.lit(1)).alias("child_rows"))
-        .select(F.lit(fk.qualified).alias("fk"), "orphan_key", "child_rows")
+        orphan_rows(tables[fk.table].groupBy(fk.column).agg(F.count(F.lit(1)).alias("child_rows")),
+                    fk.column, tables[fk.parent], fk.parent_key)
+        .select(F.lit(fk.qualified).alias("fk"), F.col(fk.column).alias("orphan_key"), "child_rows")
         for fk in fks
     ]
     return _union(frames)

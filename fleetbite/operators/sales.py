@@ -364,13 +364,13 @@ def menu_price_stats(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("item_count"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").cast("double").alias("avg_price"),
+        F.avg(F.col("price").cast("double")).alias("avg_price"),
         F.avg("calories").cast("double").alias("avg_calories"),
     )
 
 
 MENU_PRICE_STATS_SQL = """
 SELECT truck_id, COUNT(*) AS item_count, min(price) AS min_price, max(price) AS max_price,
-       CAST(avg(price) AS DOUBLE) AS avg_price, CAST(avg(calories) AS DOUBLE) AS avg_calories
+       avg(CAST(price AS DOUBLE)) AS avg_price, CAST(avg(calories) AS DOUBLE) AS avg_calories
 FROM menu_item GROUP BY truck_id
 """

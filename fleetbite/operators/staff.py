@@ -3,7 +3,6 @@ truck owners derived from the staff list."""
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +45,7 @@ FROM employee e WHERE e.boss_id IS NOT NULL GROUP BY e.boss_id
 """
 
 
-def reporting_chain(t: Tables, max_rounds: int | None = None) -> DataFrame:
+def reporting_chain(t: Tables) -> DataFrame:
     """Follow each employee's bosses to the top: the top id, the steps taken and whether the
     chain is broken (a boss id naming no employee, or a cycle, which gives null top and depth).
 
@@ -73,8 +72,7 @@ def reporting_chain(t: Tables, max_rounds: int | None = None) -> DataFrame:
     # current state of the employee they reached.
     state = start
     n = state.count()
-    rounds = max_rounds or (int(math.log2(max(n, 1))) + 3)
-    for _ in range(rounds):
+    while True:
         open_rows = state.where(~F.col("done") & (F.col("steps") <= n))
         if open_rows.isEmpty():
             break

@@ -57,8 +57,7 @@ def ingest_feed_stream(spark: SparkSession, source: str, table: str, quarantine:
                        checkpoint: str) -> None:
     """Type every arriving feed row; append accepted rows to `table` and rejects, with the
     failing columns, to `quarantine`. Processes what has arrived, then returns."""
-    def frames(batch: DataFrame):
-        typed = type_feed(batch).persist()
+    def frames(typed: DataFrame):
         ok = typed.where(F.size("failed_columns") == 0).select(
             "batch_id", *[F.col(f"_t_{c}").alias(c) for c in TYPED_COLUMNS[1:]])
         bad = typed.where(F.size("failed_columns") > 0).select(
@@ -66,8 +65,15 @@ def ingest_feed_stream(spark: SparkSession, source: str, table: str, quarantine:
         return ok, bad
 
     write = _epoch_writer(table, quarantine)
-    _run(read_feed_stream(spark, source).writeStream
-         .foreachBatch(lambda b, e: write(b, e, frames)), checkpoint)
+
+    def write_typed(batch: DataFrame, epoch_id: int):
+        typed = type_feed(batch).persist()
+        try:
+            write(typed, epoch_id, frames)
+        finally:
+            typed.unpersist()
+
+    _run(read_feed_stream(spark, source).writeStream.foreachBatch(write_typed), checkpoint)
 
 
 def read_epochs(spark: SparkSession, path: str) -> DataFrame:

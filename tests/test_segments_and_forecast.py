@@ -45,13 +45,14 @@ def test_segments_follow_the_rules_in_order(spark, folder):
 
 
 def test_forecast_projects_each_items_trend(spark, folder):
-    trend = {r["menu_item_id"]: r for r in jobs.weekly_demand_trend(spark, folder).collect()}
+    trend = {r["menu_item_id"]: r for r in jobs.weekly_demand_trend(spark, folder, min_weeks=1).collect()}
     rows = jobs.demand_forecast(spark, folder, horizon=4).collect()
     weeks = sorted({r["week_index"] for r in rows})
     assert len(weeks) == 4 and weeks == list(range(weeks[0], weeks[0] + 4))
     assert {r["menu_item_id"] for r in rows} == set(trend)
     for r in rows:
         t = trend[r["menu_item_id"]]
-        want = max(0.0, t["intercept"] + t["slope"] * r["week_index"])
+        want = t["total_units"] if t["weeks"] == 1 else max(
+            0.0, t["intercept"] + t["slope"] * r["week_index"])
         assert r["forecast_units"] == pytest.approx(want)
         assert r["week_start"].weekday() == 0
