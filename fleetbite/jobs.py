@@ -287,6 +287,18 @@ def demand_forecast(spark, path, horizon=4):
     return forecast.demand_forecast(_t(spark, path), horizon)
 
 
+def customer_retention(spark, path):
+    return customers.customer_retention(_t(spark, path))
+
+
+def dish_recommendations(spark, path, k=3):
+    return customers.dish_recommendations(_t(spark, path), k)
+
+
+def stock_cover_days(spark, path, as_of="2025-12-31", window=28):
+    return stock.stock_cover_days(_t(spark, path), read_table(spark, path, "stock_count"), as_of, window)
+
+
 # Synthetic data, sized from the tables it reads.
 
 def gen_employees(spark, path, per_truck=25, seed=42):
@@ -301,8 +313,7 @@ def gen_customers(spark, path, per_truck=15, seed=42):
 def gen_orders(spark, path, orders_per_customer=5 / 3, seed=42):
     patron = read_table(spark, path, "patron")
     n = int(patron.select("customer_id").distinct().count() * orders_per_customer)
-    orders, _ = synth.gen_orders(patron, read_table(spark, path, "menu_item"), n, seed)
-    return orders
+    return synth.orders_with_items(*synth.gen_orders(patron, read_table(spark, path, "menu_item"), n, seed))
 
 
 def gen_inventory(spark, path, lots_per_item=3, seed=42):
@@ -367,6 +378,18 @@ def order_feed_merge(spark, path, target=None, quarantine=None):
         target or f"{root}/food_order", quarantine or f"{root}/quarantine")
 
 
+def order_versions(spark, path):
+    return feed_merge.order_versions(read_table(spark, path, "food_order"), schema_conform(spark, path))
+
+
+def generated_dataset_gate(spark, path, database=None, root=None, seed=42):
+    """Generate a data set for the trucks in `path`, load it into a warehouse and check it."""
+    root = root or scratch_path(spark, "generated")
+    database = database or root.rsplit("/", 1)[-1].replace("-", "_")
+    return warehouse.generate_and_refresh(spark, read_table(spark, path, "truck"), f"{root}/staging",
+                                          database, f"{root}/warehouse", seed)
+
+
 def late_feed_rows(spark, path):
     return feed_stream.late_feed_rows(read_table(spark, path, "order_feed"))
 

@@ -3,17 +3,17 @@ repeat rates, loyalty-number audits and likely duplicate patron records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetbite.functions.exprs import LOYALTY_PATTERN, as_date, name_key
+from fleetbite.functions.exprs import LOYALTY_PATTERN, as_date, month_start, name_key
 from fleetbite.functions.ranking import weight_before
-from fleetbite.operators.sales import distinct_order_values, distinct_orders, distinct_patrons
+from fleetbite.operators.sales import (distinct_order_values, distinct_orders, distinct_patrons,
+                                       item_pairs)
 from fleetbite.schema import Tables
 from fleetbite.session import ensure_checkpoint_dir
 
 
-
 def _zero_money():
     return F.lit(0).cast("decimal(27,2)")
 
@@ -220,3 +220,54 @@ WITH k AS (SELECT DISTINCT
 SELECT name_key, truck_id, list_sort(list(customer_id)) AS customer_ids
 FROM k GROUP BY name_key, truck_id HAVING COUNT(*) >= 2
 """
+
+
+def customer_retention(t: Tables) -> DataFrame:
+    """For the customers won in each month, how many order again in each month since, up to
+    the latest month with any order.
+
+    Customers are reduced to their set of active months first, and cohorts to one count per
+    month, so only small rows are shuffled.
+    """
+    latest = t.food_order.agg(month_start(F.max("order_date"))).scalar()
+    months = (t.food_order.where("customer_id is not null and order_date is not null")
+              .groupBy("customer_id").agg(F.collect_set(month_start("order_date")).alias("months"))
+              .join(t.patron.select("customer_id"), "customer_id", "left_semi"))
+    active = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("n")))
+    cohorts = active.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("active"))
+    customers = F.col("active")[F.col("cohort_month")]
+    return (cohorts.select("cohort_month", "active", customers.alias("customers"), F.posexplode(F.sequence(
+        F.col("cohort_month"), latest, F.expr("interval 1 month"))).alias("months_since", "month"))
+            .withColumn("active", F.coalesce(F.try_element_at("active", F.col("month")), F.lit(0)).cast("bigint"))
+            .select("cohort_month", "months_since", "customers", "active",
+                    (F.col("active") / F.col("customers")).alias("retention")))
+
+
+def dish_recommendations(t: Tables, k: int = 3) -> DataFrame:
+    """The `k` dishes of each customer's home truck that the customer has not bought and that
+    are most often in one order with the dishes the customer has.
+
+    A dish scores, over all dishes the customer has bought, the number of orders that hold
+    both; ties go to the lower id. Bought dishes are joined only with their partners on the
+    home truck.
+    """
+    menu = t.menu_item.where("menu_item_id is not null").groupBy("menu_item_id").agg(
+        F.min("truck_id").alias("truck_id"))
+    lines = (t.order_has_menu_item.select("order_id", "menu_item_id").distinct()
+             .join(menu, "menu_item_id", "left_semi")
+             .join(t.food_order.select("order_id"), "order_id", "left_semi"))
+    pairs = item_pairs(t.replace(order_has_menu_item=lines), min_orders=1)
+    partners = pairs.select(F.col("item_a").alias("menu_item_id"), F.col("item_b").alias("dish"), "order_count").unionByName(
+        pairs.select(F.col("item_b").alias("menu_item_id"), F.col("item_a").alias("dish"), "order_count"))
+    partners = partners.join(menu.select(F.col("menu_item_id").alias("dish"), "truck_id"), "dish")
+    bought = (lines.join(t.food_order.where("customer_id is not null").select("order_id", "customer_id").distinct(), "order_id")
+              .select("customer_id", "menu_item_id").distinct())
+    homes = distinct_patrons(t, "truck_id").where("truck_id is not null")
+    scores = (bought.join(homes, "customer_id").join(partners, ["menu_item_id", "truck_id"])
+              .groupBy("customer_id", "dish").agg(F.sum("order_count").alias("score"))
+              .join(bought.withColumnRenamed("menu_item_id", "dish"), ["customer_id", "dish"], "left_anti"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "dish")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "customer_id", "rank", F.col("dish").alias("menu_item_id"), "score")

@@ -70,16 +70,22 @@ def _profile(df: DataFrame, table: str, aggs: Sequence[tuple[str, Column]]) -> D
 def dq_row_counts(tables: Mapping[str, DataFrame],
                   bounds: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
     """Every table must be non-empty and hold between its inclusive bounds of rows."""
-    frames = []
-    for name, df in tables.items():
-        low, high = (bounds or {}).get(name, (1, MAX_ROWS))
-        rows = df.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("table_name", F.lit(name))
-        bad = (F.col("total_rows") == 0) | (F.col("total_rows") < low) | (F.col("total_rows") > high)
-        frames.append(rows.select(
-            "table_name", F.lit(None).cast("string").alias("target"), "total_rows",
-            F.when(bad, 1).otherwise(0).cast("bigint").alias("violations"),
-            F.lit(low).cast("bigint").alias("_low"), F.lit(high).cast("bigint").alias("_high")))
-    rows = _union(frames)
+    return _judge_row_counts(_union([
+        df.agg(F.count(F.lit(1)).alias("total_rows")).select(F.lit(name).alias("table_name"), "total_rows")
+        for name, df in tables.items()]), bounds)
+
+
+def _judge_row_counts(counts: DataFrame, bounds: Mapping[str, tuple[int, int]] | None) -> DataFrame:
+    """The report rows for (table_name, total_rows)."""
+    low, high = F.lit(1).cast("bigint"), F.lit(MAX_ROWS)
+    for name, (least, most) in (bounds or {}).items():
+        low = F.when(F.col("table_name") == name, F.lit(least)).otherwise(low).cast("bigint")
+        high = F.when(F.col("table_name") == name, F.lit(most)).otherwise(high).cast("bigint")
+    total = F.col("total_rows")
+    rows = counts.select(
+        "table_name", F.lit(None).cast("string").alias("target"), "total_rows",
+        ((total == 0) | (total < low) | (total > high)).cast("bigint").alias("violations"),
+        low.alias("_low"), high.alias("_high"))
     message = F.when(F.col("total_rows") == 0, F.format_string("%s: table is empty", F.col("table_name"))) \
         .otherwise(F.format_string("%s: %d rows, expected %d to %d", F.col("table_name"),
                                    F.col("total_rows"), F.col("_low"), F.col("_high")))
@@ -159,12 +165,43 @@ def dq_composite_keys(tables: Mapping[str, DataFrame],
     return _finish(_union(frames), "composite_key")
 
 
+def table_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table from one scan of it: rows, nulls per required column, distinct keys
+    (a key of one column counts without nulls, a composite key with them)."""
+    frames = []
+    for name, df in tables.items():
+        spec = TABLES[name]
+        nulls = [F.struct(F.lit(c).alias("target"), F.count_if(F.col(c).isNull()).alias("violations"))
+                 for c in spec.required]
+        keys = F.countDistinct(*spec.key) if len(spec.key) == 1 else F.countDistinct(F.struct(*spec.key))
+        empty = F.array().cast("array<struct<target:string,violations:bigint>>")
+        frames.append(df.agg(F.count(F.lit(1)).alias("total_rows"), keys.alias("distinct_keys"),
+                             (F.array(*nulls) if nulls else empty).alias("nulls"))
+                      .select(F.lit(name).alias("table_name"), F.lit(",".join(spec.key)).alias("key"),
+                              F.lit(len(spec.key) > 1).alias("composite"), "total_rows", "distinct_keys", "nulls"))
+    return _union(frames)
+
+
 def quality_report(tables: Mapping[str, DataFrame],
                    bounds: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
-    """All 38 rules: row counts, null rates, foreign keys, primary and composite keys."""
+    """All 38 rules: row counts, null rates, foreign keys, primary and composite keys. Each
+    table is profiled once; foreign keys add one anti-join each."""
+    profiles = table_profiles(tables).checkpoint()
+    nulls = profiles.select("table_name", "total_rows", F.inline("nulls")).withColumn(
+        "violations", F.when(F.col("total_rows") > 0, F.col("violations")))
+    keys = profiles.select("table_name", F.col("key").alias("target"), "total_rows", "composite",
+                           (F.col("total_rows") - F.col("distinct_keys")).alias("violations"))
+    orphans = _union([
+        orphan_rows(tables[fk.table].select(fk.column), fk.column, tables[fk.parent], fk.parent_key)
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .select(F.lit(fk.table).alias("table_name"), F.lit(fk.label).alias("target"), "violations")
+        for fk in FOREIGN_KEYS])
     return _union([
-        dq_row_counts(tables, bounds), dq_null_rates(tables), dq_foreign_keys(tables),
-        dq_primary_keys(tables), dq_composite_keys(tables),
+        _judge_row_counts(profiles.select("table_name", "total_rows"), bounds),
+        _finish(nulls, "null_rate"),
+        _finish(orphans.join(profiles.select("table_name", "total_rows"), "table_name"), "foreign_key"),
+        _finish(keys.where(~F.col("composite")), "primary_key"),
+        _finish(keys.where("composite"), "composite_key"),
     ]).select(*REPORT_COLUMNS)
 
 

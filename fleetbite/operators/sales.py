@@ -17,7 +17,10 @@ from fleetbite.schema import Tables
 
 
 def distinct_lines(t: Tables) -> DataFrame:
-    return t.order_has_menu_item.select("order_id", "menu_item_id", "quantity").distinct()
+    """Distinct lines that name an order, dealt by order so that grouping them by order or
+    joining their orders needs no second shuffle."""
+    return (t.order_has_menu_item.where("order_id is not null")
+            .select("order_id", "menu_item_id", "quantity").repartition("order_id").distinct())
 
 
 def distinct_orders(t: Tables, *columns: str) -> DataFrame:
@@ -235,43 +238,22 @@ GROUP BY ALL
 """
 
 
-def _pairs_in(items) -> F.Column:
-    """All (a, b) with a before b in a sorted array, as an array of structs."""
-    return F.flatten(F.transform(items, lambda x, i: F.transform(
-        F.slice(items, i + 2, F.greatest(F.size(items) - i - 1, F.lit(0))),
-        lambda y: F.struct(x.alias("item_a"), y.alias("item_b")))))
-
-
-def item_pairs(t: Tables, min_orders: int = 5, block: int = 64) -> DataFrame:
+def item_pairs(t: Tables, min_orders: int = 5) -> DataFrame:
     """Pairs of items (item_a < item_b) found together in at least `min_orders` orders.
 
-    Each order's distinct items are collected into a sorted set; partial sets are merged per
-    task, and a set can never exceed the menu catalog. Baskets of at most `block` items emit
-    their pairs straight from the set, with no join. Larger baskets are cut into blocks of
-    `block` consecutive items and paired with themselves on (order, block of a, block of b),
-    so no task pairs more than block x block items of one basket; every pair of items meets
-    under exactly one key. Pair counts are then summed with map-side partial aggregation.
+    Each order's distinct items are collected into a sorted set, which can never exceed the
+    menu catalog. Each item is then paired with those after it, row by row, and the pairs are
+    counted with map-side partial aggregation.
     """
     baskets = (
         t.order_has_menu_item.where(F.col("menu_item_id").isNotNull() & F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set("menu_item_id")).alias("items"))
     )
-    small = (baskets.where(F.size("items") <= block)
-             .select(F.inline(_pairs_in(F.col("items")))))
-    large = (baskets.where(F.size("items") > block)
-             .select("order_id", F.ceil(F.size("items") / F.lit(block)).cast("int").alias("_blocks"),
-                     F.posexplode("items").alias("_pos", "menu_item_id"))
-             .withColumn("_blk", F.floor(F.col("_pos") / F.lit(block)).cast("int")))
-    others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    a = large.select("order_id", F.col("menu_item_id").alias("item_a"),
-                     F.col("_blk").alias("blk_a"), others.alias("blk_b"))
-    b = large.select("order_id", F.col("menu_item_id").alias("item_b"),
-                     others.alias("blk_a"), F.col("_blk").alias("blk_b"))
-    blocked = (a.join(b, ["order_id", "blk_a", "blk_b"])
-               .where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
     return (
-        small.unionByName(blocked)
+        baskets.select("items", F.posexplode("items").alias("at", "item_a"))
+        .select("item_a", F.explode(later).alias("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("order_count"))
         .where(F.col("order_count") >= min_orders)

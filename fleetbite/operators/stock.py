@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetbite.functions.exprs import as_date, trimmed_lower
+from fleetbite.operators.sales import distinct_lines, distinct_orders
 from fleetbite.schema import Tables
 
 
@@ -80,3 +81,34 @@ SELECT l.item_id, l.truck_id, l.menu_item_id, mi.truck_id AS item_truck_id
 FROM l JOIN menu_item mi ON l.menu_item_id = mi.menu_item_id
 WHERE l.truck_id IS NOT NULL AND l.truck_id <> mi.truck_id
 """
+
+
+def stock_cover_days(t: Tables, stock_count: DataFrame, as_of=None, window: int = 28) -> DataFrame:
+    """Per menu item, how many days its stock on hand lasts at the rate of sale of the last
+    `window` days.
+
+    A lot holds the servings of its latest count by `as_of` (of counts on one day, the one
+    entered last) and is on hand until it expires. Only lots on the item's own truck count.
+    `cover_days` is null for items without sales.
+    """
+    day = as_date(as_of)
+    counted = (stock_count.where(F.col("servings").isNotNull() & F.col("item_id").isNotNull()
+                                 & (F.col("count_date") <= day))
+               .groupBy("item_id").agg(F.max(F.struct("count_date", "count_id", "servings")).alias("last"))
+               .select("item_id", "last.servings"))
+    on_hand = (_lots(t, "expiration_date", "truck_id", "menu_item_id")
+               .where(F.col("expiration_date").isNull() | (F.col("expiration_date") >= day))
+               .join(counted, "item_id").groupBy("menu_item_id", "truck_id")
+               .agg(F.sum("servings").alias("servings")))
+    recent = distinct_orders(t, "order_date").where(
+        F.col("order_date").between(F.date_sub(day, window - 1), day)).select("order_id")
+    sold = (distinct_lines(t).join(recent, "order_id", "left_semi")
+            .groupBy("menu_item_id").agg(F.sum("quantity").alias("units")))
+    daily = F.coalesce("units", F.lit(0)) / F.lit(window)
+    return (t.menu_item.select("menu_item_id", "truck_id").dropDuplicates(["menu_item_id"])
+            .join(on_hand, ["menu_item_id", "truck_id"], "left").join(sold, "menu_item_id", "left")
+            .select("truck_id", "menu_item_id",
+                    F.coalesce("servings", F.lit(0)).cast("bigint").alias("servings_on_hand"),
+                    daily.alias("daily_units"))
+            .withColumn("cover_days", F.when(F.col("daily_units") > 0,
+                                             F.col("servings_on_hand") / F.col("daily_units"))))

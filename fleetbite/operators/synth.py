@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetbite.functions.exprs import draw, draw_between
 from fleetbite.functions.ranking import dense_index
-from fleetbite.operators.derive import order_points
+from fleetbite.operators.derive import flatten_menu, order_points
+from fleetbite.operators.staff import assign_owners
+from fleetbite.schema import Tables
 
 # Short word lists of our own for generated names.
 FIRST_NAMES = ["Ana", "Ben", "Cleo", "Dev", "Eli", "Fay", "Gus", "Hana", "Ivo", "Jun",
@@ -20,20 +22,15 @@ FIRST_NAMES = ["Ana", "Ben", "Cleo", "Dev", "Eli", "Fay", "Gus", "Hana", "Ivo",
 LAST_NAMES = ["Alder", "Brook", "Cruz", "Dale", "Ebert", "Frost", "Grove", "Hale", "Iver",
               "Joss", "Kerr", "Lund", "Marsh", "Nash", "Oakes", "Pryce", "Quill", "Reyes",
               "Stone", "Thorne"]
-# Ingredient names for generated stock lots.
-INGREDIENTS = ["flour", "sugar", "butter", "eggs", "milk", "yeast", "salt", "oil", "rice",
-               "beans", "tortillas", "cheese", "beef", "chicken", "pork", "onions", "tomatoes",
-               "peppers", "lettuce", "cilantro", "limes", "garlic", "potatoes", "buns",
-               "noodles", "tofu", "cream", "chocolate", "coffee beans", "syrup"]
 # Staff roles below the managers.
 STAFF_ROLES = ["Cook", "Cashier", "Prep Cook", "Server"]
 ORDER_TYPES = ["Dine-In", "Pickup", "Delivery"]
 
 # Pay, age and start-year ranges per tier (inclusive): owners, managers, staff.
 TIERS = {
-    "Owner": dict(pay=(65000, 95000), age=(30, 65), start=(2018, 2021)),
-    "Manager": dict(pay=(45000, 60000), age=(25, 55), start=(2019, 2023)),
-    "Staff": dict(pay=(28000, 42000), age=(18, 45), start=(2020, 2025)),
+    "Owner": dict(pay=(58000, 88000), age=(28, 70), start=(2016, 2022)),
+    "Manager": dict(pay=(42000, 57000), age=(24, 62), start=(2018, 2024)),
+    "Staff": dict(pay=(24000, 41000), age=(18, 66), start=(2019, 2025)),
 }
 
 
@@ -126,16 +123,19 @@ def gen_customers(truck: DataFrame, n: int, seed: int = 42, loyalty_share: float
 
 def gen_orders(patron: DataFrame, menu_item: DataFrame, n: int, seed: int = 42,
                first_day: str = "2023-01-01", last_day: str = "2025-12-31"):
-    """`n` orders of uniform customers, each with 1-4 distinct items of the customer's home
+    """`n` orders of uniform customers whose truck has a menu, each with 1-4 distinct items of the customer's home
     truck (at most the menu size) and quantity 1-3; points = 10 x total, truncated.
 
     Returns (orders, lines). Items are chosen by sorting the truck's menu on a keyed draw
     per (order, item) and keeping the first k, so no item repeats within an order.
     """
-    customers = _indexed(patron.select("customer_id", "truck_id").dropDuplicates(["customer_id"]),
-                         "customer_id")
+    menus = (menu_item.where("truck_id is not null and menu_item_id is not null")
+             .groupBy("truck_id").agg(F.collect_set("menu_item_id").alias("_menu")))
+    served = (patron.where("customer_id is not null").select("customer_id", "truck_id")
+              .join(menus, "truck_id", "left_semi")
+              .groupBy("customer_id").agg(F.min("truck_id").alias("truck_id")))
+    customers = _indexed(served, "customer_id")
     n_customers = customers.count()
-    menus = menu_item.groupBy("truck_id").agg(F.collect_list("menu_item_id").alias("_menu"))
     i = F.col("i")
     start = F.to_date(F.lit(first_day))
     span = F.datediff(F.to_date(F.lit(last_day)), start) + 1
@@ -169,19 +169,29 @@ def gen_orders(patron: DataFrame, menu_item: DataFrame, n: int, seed: int = 42,
     return orders, lines
 
 
+def orders_with_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders with their lines as an array `items` of (menu_item_id, quantity)."""
+    items = lines.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(F.struct("menu_item_id", "quantity"))).alias("items"))
+    return orders.join(items, "order_id", "left")
+
+
 def gen_inventory(menu_item: DataFrame, n: int, seed: int = 42, first_year: int = 2025,
                   last_year: int = 2026) -> DataFrame:
-    """`n` stock lots for uniform menu items, on the item's truck, bought in the given years
-    and expiring 3 to 60 days after purchase."""
-    items = _indexed(menu_item.select("menu_item_id", "truck_id"), "menu_item_id")
+    """`n` stock lots for uniform menu items, on the item's truck and named after the item,
+    bought in the given years and expiring 3 to 60 days after purchase."""
+    items = _indexed(menu_item.where("menu_item_id is not null").groupBy("menu_item_id").agg(
+        F.min("truck_id").alias("truck_id"),
+        F.coalesce(F.min("menu_item_name"), F.lit("Dish")).alias("_dish")), "menu_item_id")
     n_items = items.count()
     i = F.col("i")
     bought = _date_in_years(seed, "inv-day", first_year, last_year, i)
     return (
         _rows(menu_item.sparkSession, n)
         .withColumn("_idx", F.pmod(draw(seed, "inv-item", i), F.lit(n_items)))
-        .join(items.select("_idx", "menu_item_id", "truck_id"), "_idx")
-        .select((i + 1).alias("item_id"), _pick(INGREDIENTS, seed, "inv-name", i).alias("item_name"),
+        .join(items, "_idx")
+        .select((i + 1).alias("item_id"),
+                F.concat(F.substring("_dish", 1, 50), F.lit(" supplies")).alias("item_name"),
                 bought.alias("date_purchased"),
                 F.date_add(bought, draw_between(seed, "inv-life", 3, 60, i).cast("int"))
                 .alias("expiration_date"),
@@ -225,25 +235,32 @@ def gen_menus(truck: DataFrame, min_items: int = 3, max_items: int = 16, seed: i
     return truck.select("truck_id", F.transform(F.sequence(F.lit(1), size), entry).alias("items"))
 
 
-def generate_tables(spark, trucks: int = 4, staff_per_truck: int = 25, customers: int = 60,
-                    orders: int = 100, stock: int = 95, seed: int = 42):
-    """A whole synthetic data set of the seven tables, every step a Spark job: trucks, menus
-    flattened to consecutive item ids, staff by tier, owners derived from the staff, patrons,
-    orders with lines and points, and stock lots."""
-    from fleetbite.operators.derive import flatten_menu
-    from fleetbite.operators.staff import assign_owners
-    from fleetbite.schema import Tables
-
-    truck = gen_trucks(spark, trucks, seed)
-    menu_item = flatten_menu(gen_menus(truck, seed=seed))
-    employee = gen_employees(truck, staff_per_truck, seed=seed)
+def complete_trucks(truck: DataFrame, seed: int = 42) -> DataFrame:
+    """Given trucks, one per truck_id, with a name and cuisine where they lack one."""
+    tid = F.col("truck_id")
+    one = truck.where(tid.isNotNull()).groupBy("truck_id").agg(
+        F.min("restaurant_name").alias("_name"), F.min("food_type").alias("_food"))
+    invented = F.concat_ws(" ", _pick(TRUCK_WORDS, seed, "truck-a", tid), _pick(TRUCK_NOUNS, seed, "truck-b", tid))
+    return one.select(
+        "truck_id", F.substring(F.coalesce("_name", invented), 1, 40).alias("restaurant_name"),
+        F.substring(F.coalesce("_food", _pick(CUISINES, seed, "truck-food", tid)), 1, 40).alias("food_type"),
+        F.lit(None).cast("bigint").alias("owner_id"))
+
+
+def generate_tables(truck: DataFrame, staff: int = 25, customers: int = 15, orders: int = 25,
+                    lots: int = 24, dishes: tuple[int, int] = (7, 9), seed: int = 42) -> Tables:
+    """A whole data set of the seven tables for the given trucks, every step a Spark job:
+    menus flattened to consecutive item ids, staff by tier, owners derived from the staff,
+    patrons, orders with lines and points, and stock lots. Sizes are per truck."""
+    truck = complete_trucks(truck, seed)
+    n = truck.count()
+    menu_item = flatten_menu(gen_menus(truck, *dishes, seed=seed))
+    employee = gen_employees(truck, staff, seed=seed)
     bundle = Tables(truck=truck, employee=employee, patron=None, menu_item=menu_item,
                     food_order=None, order_has_menu_item=None, inventory=None)
-    owners = assign_owners(bundle)
-    truck = truck.drop("owner_id").join(owners, "truck_id", "left").select(
+    truck = truck.drop("owner_id").join(assign_owners(bundle), "truck_id", "left").select(
         "truck_id", "restaurant_name", "food_type", "owner_id")
-    patron = gen_customers(truck, customers, seed)
-    food_order, lines = gen_orders(patron, menu_item, orders, seed)
-    inventory = gen_inventory(menu_item, stock, seed)
-    return Tables(truck=truck, employee=employee, patron=patron, menu_item=menu_item,
-                  food_order=food_order, order_has_menu_item=lines, inventory=inventory)
+    patron = gen_customers(truck, customers * n, seed)
+    food_order, lines = gen_orders(patron, menu_item, orders * n, seed)
+    return bundle.replace(truck=truck, patron=patron, food_order=food_order, order_has_menu_item=lines,
+                          inventory=gen_inventory(menu_item, lots * n, seed))

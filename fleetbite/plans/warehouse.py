@@ -9,7 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbite.operators.quality import QualityGateFailed, quality_gate
+from fleetbite.operators.quality import QualityGateFailed, quality_gate, quality_report
+from fleetbite.operators.synth import generate_tables
 from fleetbite.schema import TABLES
 from fleetbite.sources.csv_files import csv_export, csv_load, type_columns
 
@@ -131,3 +132,11 @@ def full_refresh(spark: SparkSession, tables: Mapping[str, DataFrame], staging:
         failure.row_counts = counts
         raise
     return counts
+
+
+def generate_and_refresh(spark: SparkSession, truck: DataFrame, staging: str, database: str,
+                         location: str | None = None, seed: int = 42) -> DataFrame:
+    """Generate all seven tables for the given trucks, load them by `full_refresh` and return
+    the report of its quality gate. Raises QualityGateFailed if a rule fails."""
+    full_refresh(spark, generate_tables(truck, seed=seed).by_name(), staging, database, location)
+    return quality_report({name: spark.table(f"`{database}`.`{name}`") for name in TABLES})

@@ -6,11 +6,13 @@ Everything else (typing, quality rules, loaders) is derived from this one regist
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetbite.functions.exprs import TIME_PATTERN
+
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -18,6 +20,7 @@ class ColumnSpec:
     dtype: str
     required: bool = False
     max_length: int | None = None
+    pattern: str | None = None
 
 
 @dataclass(frozen=True)
@@ -80,8 +83,8 @@ def spark_type(dtype: str) -> T.DataType:
     return T.DecimalType(int(precision), int(scale))
 
 
-def _c(name, dtype, required=False, max_length=None):
-    return ColumnSpec(name, dtype, required, max_length)
+def _c(name, dtype, required=False, max_length=None, pattern=None):
+    return ColumnSpec(name, dtype, required, max_length, pattern)
 
 
 TRUCK = TableSpec(
@@ -136,7 +139,7 @@ FOOD_ORDER = TableSpec(
     (
         _c("order_id", "bigint"),
         _c("order_date", "date", True),
-        _c("order_time", "string", True),
+        _c("order_time", "string", True, pattern=TIME_PATTERN),
         _c("order_type", "string", False, 40),
         _c("points", "int"),
         _c("customer_id", "bigint"),
@@ -200,7 +203,7 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
 
 @dataclass
 class Tables:
-    """The seven operational tables as DataFrames, plus the raw order feed when present."""
+    """The seven operational tables as DataFrames."""
 
     truck: DataFrame
     employee: DataFrame
@@ -209,7 +212,6 @@ class Tables:
     food_order: DataFrame
     order_has_menu_item: DataFrame
     inventory: DataFrame
-    order_feed: DataFrame | None = field(default=None)
 
     def by_name(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self) if f.name in TABLES}
@@ -229,13 +231,22 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(path, name))
 
 
-def load_tables(spark: SparkSession, path: str, with_feed: bool = True) -> Tables:
-    """Lazily open the seven tables (and the order feed) stored as Parquet under `path`."""
-    frames = {name: read_table(spark, path, name) for name in TABLES}
-    feed = None
-    if with_feed and path_exists(spark, table_path(path, "order_feed")):
-        feed = read_table(spark, path, "order_feed")
-    return Tables(order_feed=feed, **frames)
+class StoredTables(Tables):
+    """The seven tables stored as Parquet under a folder, each opened when first used."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise AttributeError(name)
+        frame = read_table(self._spark, self._path, name)
+        setattr(self, name, frame)
+        return frame
+
+
+def load_tables(spark: SparkSession, path: str) -> Tables:
+    return StoredTables(spark, path)
 
 
 def tables_from_catalog(spark: SparkSession, database: str) -> Tables:

@@ -12,18 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbite.functions.exprs import DATE_PATTERN, INTEGER_PATTERN
-from fleetbite.schema import TableSpec
+from fleetbite.schema import ColumnSpec, TableSpec
 
 # Columns that take a default when the input has no such column at all.
 DEFAULTS = {"quantity": 1}
 
 
-def _typed(raw: Column, dtype: str, max_length: int | None) -> tuple[Column, Column]:
-    """(typed value, failed) of one text value; null or empty text is (null, not failed)."""
-    empty = raw.isNull() | (raw == "")
+def typed_value(raw: Column, spec: ColumnSpec) -> tuple[Column, Column]:
+    """(typed value, failed) of one text value; null or empty text is (null, not failed).
+
+    Spaces around a number are ignored. Dates must be YYYY-MM-DD and exist; text must fit the
+    declared length and pattern."""
+    empty, dtype = raw.isNull() | (raw == ""), spec.dtype
     if dtype == "string":
         value = raw
-        bad = F.char_length(raw) > F.lit(max_length) if max_length else F.lit(False)
+        bad = F.char_length(raw) > spec.max_length if spec.max_length else F.lit(False)
+        if spec.pattern:
+            bad = bad | ~raw.rlike(spec.pattern)
     elif dtype == "date":
         value = F.when(raw.rlike(DATE_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
         bad = value.isNull()
@@ -34,7 +39,7 @@ def _typed(raw: Column, dtype: str, max_length: int | None) -> tuple[Column, Col
     else:
         # decimal(p,s): a plain decimal number that fits the precision and scale
         text = F.trim(raw)
-        value = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), text.try_cast(dtype))
+        value = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text.try_cast(dtype))
         bad = value.isNull() | (value.cast("string").try_cast("double") != text.try_cast("double"))
     return (F.when(empty, F.lit(None).cast(dtype)).otherwise(value),
             F.when(empty, F.lit(False)).otherwise(bad))
@@ -45,7 +50,7 @@ def typed_with_failures(raw: DataFrame, spec: TableSpec) -> DataFrame:
     typed, failed = [], []
     for col in spec.columns:
         if col.name in raw.columns:
-            value, bad = _typed(F.col(f"`{col.name}`").cast("string"), col.dtype, col.max_length)
+            value, bad = typed_value(F.col(f"`{col.name}`").cast("string"), col)
         else:
             value, bad = F.lit(DEFAULTS.get(col.name)).cast(col.dtype), F.lit(False)
         typed.append(value.alias(f"_t_{col.name}"))

@@ -8,6 +8,7 @@ writer trims spaces and escapes quotes with a backslash unless told otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +43,30 @@ def csv_load(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     Every value is read as a string without schema inference, so nothing is altered: spaces,
     case and accents stay, and a doubled quote inside a quoted field reads as one quote.
     """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
-    missing = [c for c in columns if c not in raw.columns]
-    if missing:
-        raise ValueError(f"{path}: header lacks columns {missing}")
-    return raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
+    frames = []
+    for header, files in files_by_header(spark, path):
+        raw = spark.read.options(**READ_OPTIONS).csv(files)
+        missing = [c for c in columns if c not in raw.columns]
+        if missing:
+            raise ValueError(f"{path}: header {header} lacks columns {missing}")
+        frames.append(raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns]))
+    if not frames:
+        raise ValueError(f"{path}: no header")
+    return reduce(DataFrame.unionByName, frames)
+
+
+def files_by_header(spark: SparkSession, path: str) -> list[tuple[str, str | list[str]]]:
+    """The distinct first lines of the files under `path`, each with its files. If all files
+    agree, as exports of one job do, that is `path` itself."""
+    first = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("file"), "value",
+                     F.monotonically_increasing_id().alias("line"))
+             .groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    headers = [r["header"] for r in first.select("header").distinct().collect()]
+    if len(headers) == 1:
+        return [(headers[0], path)]
+    return [(h, [r["file"] for r in first.where(F.col("header") == h).select("file").collect()])
+            for h in sorted(headers)]
 
 
 def type_columns(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -9,44 +9,22 @@ YYYY-MM-DD and exist; times HH:mm:ss within the day; order types at most 40 char
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbite.functions.exprs import DATE_PATTERN, INTEGER_PATTERN, TIME_PATTERN
 from fleetbite.schema import FOOD_ORDER
+from fleetbite.sources.conform import typed_value
 
 FEED_COLUMNS = ["order_id", "order_date", "order_time", "order_type", "points", "customer_id"]
 TYPED_COLUMNS = ["batch_id"] + FEED_COLUMNS
-ORDER_TYPE_MAX = dict(FOOD_ORDER.lengths)["order_type"]
-
-
-def _typed(raw_name: str) -> tuple[Column, Column]:
-    """(typed value, failed) for one feed column; empty text gives (null, not failed)."""
-    raw = F.col(raw_name)
-    empty = raw.isNull() | (raw == "")
-    if raw_name in ("order_id", "customer_id", "points"):
-        dtype = "int" if raw_name == "points" else "bigint"
-        text = F.trim(raw)
-        value = F.when(text.rlike(INTEGER_PATTERN), text.try_cast(dtype))
-        bad = value.isNull()
-    elif raw_name == "order_date":
-        value = F.when(raw.rlike(DATE_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
-        bad = value.isNull()
-    elif raw_name == "order_time":
-        value = F.when(raw.rlike(TIME_PATTERN), raw)
-        bad = value.isNull()
-    else:
-        value = raw
-        bad = F.char_length(raw) > ORDER_TYPE_MAX
-    return (F.when(empty, F.lit(None)).otherwise(value),
-            F.when(empty, F.lit(False)).otherwise(bad))
+ORDER_VALUES = {c.name: c for c in FOOD_ORDER.columns}
 
 
 def type_feed(feed: DataFrame) -> DataFrame:
     """Raw feed columns plus `_t_<column>` typed values and `failed_columns`."""
     typed, failed = [], []
     for c in FEED_COLUMNS:
-        value, bad = _typed(c)
+        value, bad = typed_value(F.col(c), ORDER_VALUES[c])
         typed.append(value.alias(f"_t_{c}"))
         failed.append(F.when(bad, F.lit(c)))
     return feed.select("batch_id", *FEED_COLUMNS, *typed,

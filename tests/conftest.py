@@ -48,5 +48,4 @@ def frame(spark, table: str, rows):
 def bundle(spark, **rows) -> Tables:
     """Tables built from small hand-written rows; tables not given are empty."""
     frames = {name: frame(spark, name, rows.get(name, [])) for name in TABLES}
-    feed = frame(spark, "order_feed", rows["order_feed"]) if "order_feed" in rows else None
-    return Tables(order_feed=feed, **frames)
+    return Tables(**frames)

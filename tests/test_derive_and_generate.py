@@ -120,8 +120,7 @@ def test_generated_orders_use_distinct_items_of_the_home_truck(spark):
 
 
 def test_generated_data_set_passes_the_quality_gate(spark):
-    t = synth.generate_tables(spark, trucks=4, staff_per_truck=25, customers=60, orders=100,
-                              stock=95, seed=11)
+    t = synth.generate_tables(synth.gen_trucks(spark, 4), seed=11)
     report = quality.quality_gate(t.by_name())
     assert {r["status"] for r in report.collect()} == {"OK"}
     assert t.truck.where(F.col("owner_id").isNull()).count() == 0

@@ -210,7 +210,5 @@ def test_item_pairs_split_large_baskets_without_changing_counts(spark):
         for a, b in itertools.combinations(sorted(items), 2):
             want[(a, b)] = want.get((a, b), 0) + 1
     want = {k: v for k, v in want.items() if v >= 5}
-    for block in (16, 64, 1000):
-        got = {(r["item_a"], r["item_b"]): r["order_count"]
-               for r in sales.item_pairs(t, 5, block=block).collect()}
-        assert got == want
+    got = {(r["item_a"], r["item_b"]): r["order_count"] for r in sales.item_pairs(t, 5).collect()}
+    assert got == want
