@@ -8,11 +8,13 @@ that differ. Two documents that are alike enough must therefore agree in many bl
 document offers just as many of its blocks, rarest first, as it takes to meet every partner in
 at least one. Pairs that meet are first held against a short sketch, whose Hamming distance is no
 more than the number of shingles that differ either, and then verified on their full sets.
+Documents with the same set of shingles are told by its digest, and one of them stands for all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -90,14 +92,15 @@ def _batch(held: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 
 def _described(rows: list[tuple]) -> pa.RecordBatch:
-    """Rows of (counter or doc_id, number, sketch); counters have no sketch."""
+    """Rows of (counter or doc_id, number, sketch, digest); counters have neither of the last."""
     return pa.RecordBatch.from_arrays(
         [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-         pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["id", "n", "sketch"])
+         pa.array([r[2] for r in rows], pa.list_(pa.int64())), pa.array([r[3] for r in rows], pa.binary())],
+        ["id", "n", "sketch", "digest"])
 
 
 def _sizes_and_blocks(percent: int) -> Callable:
-    """Per document its number of shingles and short sketch; per task how often the blocks of
+    """Per document its number of shingles, short sketch and digest; per task how often the blocks of
     each counter occur."""
     def run(batches):
         counts, rows = np.zeros(COUNTERS, np.int64), []
@@ -105,22 +108,23 @@ def _sizes_and_blocks(percent: int) -> Callable:
             codes = shingles(text)
             for band, _ in size_bands(len(codes), percent) if len(codes) else ():
                 np.add.at(counts, parity_blocks(codes, band)[0] % np.uint64(COUNTERS), 1)
-            rows.append((doc_id, len(codes), short_sketch(codes)))
+            rows.append((doc_id, len(codes), short_sketch(codes), blake2b(codes, digest_size=16).digest()))
             if len(rows) == 5000:
                 yield _described(rows)
                 rows = []
         yield _described(rows)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array(counts[used]), pa.nulls(len(used), pa.list_(pa.int64()))],
-            ["id", "n", "sketch"])
+            [pa.array(used), pa.array(counts[used]), pa.nulls(len(used), pa.list_(pa.int64())),
+             pa.nulls(len(used), pa.binary())], ["id", "n", "sketch", "digest"])
     return run
 
 
-def _keys(percent: int, seen) -> Callable:
+def _keys(percent: int, seen, wanted) -> Callable:
+    """Keys that the documents offer whose id may be among the wanted ones."""
     def run(batches):
         def rows():
-            for doc_id, text in texts(batches):
+            for doc_id, text in texts(only_wanted(batch, wanted.value) for batch in batches):
                 codes = shingles(text)
                 for band, differences in size_bands(len(codes), percent) if len(codes) else ():
                     keys = offered_keys(codes, band, differences, seen.value)
@@ -129,13 +133,37 @@ def _keys(percent: int, seen) -> Callable:
     return run
 
 
+def id_filter(ids: DataFrame):
+    """A broadcast filter of FILTER_BITS bits that lets these ids through, and few others as
+    long as there are not many more ids than bits."""
+    def bits(batches):
+        found = np.zeros(FILTER_BITS // 8, np.uint8)
+        for batch in batches:
+            bit = scramble(np.unique(batch.column(0).to_numpy()).astype(np.uint64)) % np.uint64(FILTER_BITS)
+            np.bitwise_or.at(found, (bit >> np.uint64(3)).astype(np.int64),
+                             (1 << (bit & np.uint64(7))).astype(np.uint8))
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used].astype(np.int64))],
+                                         ["at", "bits"])
+
+    found = ids.mapInArrow(bits, "at bigint, bits bigint").groupBy("at").agg(
+        F.bit_or("bits").alias("bits")).toPandas()
+    wanted = np.zeros(FILTER_BITS // 8, np.uint8)
+    wanted[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return ids.sparkSession.sparkContext.broadcast(wanted)
+
+
+def only_wanted(batch: pa.RecordBatch, wanted: np.ndarray) -> pa.RecordBatch:
+    ids = batch.column(0).to_numpy()
+    bit = (scramble(ids.astype(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
+    return batch.filter(pa.array((wanted[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+
+
 def _sets(wanted) -> Callable:
     """Shingles of the documents whose id may be among the wanted ones."""
     def run(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            bit = (scramble(ids.astype(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
-            batch = batch.filter(pa.array((wanted.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+            batch = only_wanted(batch, wanted.value)
             for start in range(0, batch.num_rows, 200):
                 found = [(i, shingles(t).view(np.int64)) for i, t in texts([batch.slice(start, 200)])]
                 yield pa.RecordBatch.from_arrays(
@@ -149,25 +177,8 @@ def linked(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
     Sets are made only for documents that a fixed-size filter of the pairs' ids lets through.
     """
-    spark = docs.sparkSession
-
-    def bits(batches):
-        found = np.zeros(FILTER_BITS // 8, np.uint8)
-        for batch in batches:
-            bit = scramble(np.unique(batch.column(0).to_numpy()).astype(np.uint64)) % np.uint64(FILTER_BITS)
-            np.bitwise_or.at(found, (bit >> np.uint64(3)).astype(np.int64),
-                             (1 << (bit & np.uint64(7))).astype(np.uint8))
-        used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used].astype(np.int64))],
-                                         ["at", "bits"])
-
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    found = ids.mapInArrow(bits, "at bigint, bits bigint").groupBy("at").agg(
-        F.bit_or("bits").alias("bits")).toPandas()
-    wanted = np.zeros(FILTER_BITS // 8, np.uint8)
-    wanted[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    sets = docs.mapInArrow(_sets(spark.sparkContext.broadcast(wanted)),
-                           "doc_id bigint, shingles array<bigint>")
+    wanted = id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    sets = docs.mapInArrow(_sets(wanted), "doc_id bigint, shingles array<bigint>")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
@@ -196,32 +207,43 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     ensure_checkpoint_dir(spark)
     docs = docs.select("doc_id", "text")
     described = docs.mapInArrow(_sizes_and_blocks(percent),
-                                "id bigint, n bigint, sketch array<bigint>").checkpoint()
+                                "id bigint, n bigint, sketch array<bigint>, digest binary").checkpoint()
     counts = described.where("sketch is null").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(COUNTERS, np.int64)
     seen[counts["id"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
     sizes = described.where("sketch is not null")
     docs = docs.where("doc_id is not null")
-    keys = docs.mapInArrow(_keys(percent, spark.sparkContext.broadcast(seen)), "key bigint, doc_id bigint")
+    # Of documents with one set of shingles, the lowest looks for partners.
+    copies = sizes.where("id is not null and n > 0").groupBy("digest").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("n").alias("n"),
+        F.any_value("sketch").alias("sketch")).checkpoint()
+    keys = docs.mapInArrow(_keys(percent, spark.sparkContext.broadcast(seen), id_filter(copies.select("id"))),
+                           "key bigint, doc_id bigint")
     same = Window.partitionBy("key")
     shared = (keys.withColumn("first", F.min("doc_id").over(same))
               .withColumn("members", F.count(F.lit(1)).over(same))
               .where("members > 1").checkpoint())
     # Each key's documents are compared with its lowest one. Where that leaves more than one
     # component among them, documents of different components are compared as well.
-    a, b = [sizes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"),
+    a, b = [copies.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"),
                          F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
     pairs = (shared.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
              .distinct().join(a, "a").join(b, "b").where(may_link(percent)).select("a", "b").checkpoint())
-    links = linked(docs, pairs, percent).checkpoint()
+    repeated = copies.where("copies > 1").select("digest", F.col("id").alias("first"))
+    several = sizes.groupBy("id").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high")
+    one_id = (sizes.select("id", "digest").join(several.select("id"), "id").join(repeated, "digest")
+              .select(F.col("id").alias("a"), F.col("first").alias("b")))
+    links = linked(docs, pairs, percent).unionByName(one_id).checkpoint()
     groups = connected_components(links).checkpoint()
-    more = remaining_pairs(shared, groups, sizes, percent).checkpoint()
+    more = remaining_pairs(shared, groups, copies.drop("digest", "copies"), percent).checkpoint()
     if not more.isEmpty():
         links = links.unionByName(linked(docs, more, percent)).checkpoint()
         groups = connected_components(links)
-    return (sizes.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"))
-            .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    of_copies = repeated.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
+        "digest", F.coalesce("component", "first").alias("of_copies"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("of_copies", "component", "id"))
+    return (sizes.select("id", "n", "digest").join(of_copies, "digest", "left").join(groups, "id", "left")
+            .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id")))
 
 
 def remaining_pairs(shared: DataFrame, groups: DataFrame, sizes: DataFrame,
