@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbite.llm.components import connected_components
-from fleetbite.llm.words import scramble, shingles, texts
+from fleetbite.llm.words import run_starts, scramble, shingles, texts
 from fleetbite.session import ensure_checkpoint_dir
 
 COUNTERS = 1 << 18
@@ -48,7 +48,7 @@ def parity_blocks(codes: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray,
     so common blocks can be left out."""
     blocks = (2 << band) + 6
     block = (codes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
-    first = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
+    first = run_starts(block)
     parity = np.bitwise_xor.reduceat(scramble(codes), first)
     return scramble(parity + (block[first] << np.uint64(8)) + np.uint64(band)), block[first], blocks
 

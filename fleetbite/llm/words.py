@@ -23,6 +23,13 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return np.flatnonzero(starts)
+
+
 BYTES = np.arange(256)
 IS_WORD = ~((BYTES == 32) | ((BYTES >= 9) & (BYTES <= 13)))
 BYTE_CODES = scramble(np.where((BYTES >= 65) & (BYTES <= 90), BYTES + 32, BYTES).astype(np.uint64)
@@ -51,8 +58,10 @@ def word_codes(text: str) -> np.ndarray:
 def _codes(text: str) -> np.ndarray:
     global powers
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    is_word = IS_WORD[raw]
-    edges = np.flatnonzero(np.diff(is_word, prepend=False, append=False))
+    framed = np.zeros(len(raw) + 2, bool)
+    is_word = framed[1:-1]
+    is_word[:] = IS_WORD[raw]
+    edges = np.flatnonzero(framed[1:] != framed[:-1])
     lengths = edges[1::2] - edges[::2]
     if not len(lengths):
         return np.zeros(0, np.uint64)
@@ -74,7 +83,9 @@ def shingles(text: str, size: int = 5) -> np.ndarray:
     total = np.full(len(codes) - n + 1, n, np.uint64)
     for i in range(n):
         total = total * FACTOR + codes[i:len(codes) - n + 1 + i]
-    return np.unique(scramble(total))
+    codes = scramble(total)
+    codes.sort()
+    return codes[run_starts(codes)]
 
 
 def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
