@@ -10,17 +10,16 @@ from __future__ import annotations
 import numpy as np
 
 ONE, SIX, WORD = np.uint64(1), np.uint64(6), np.uint64(63)
-BLOCK = 8
 PARTS = ("shape", "low", "high", "zeros")
 
 
 def encode(values: np.ndarray) -> dict[str, np.ndarray]:
     """Arrays that hold sorted distinct unsigned 64-bit numbers: the number of low bits and of
-    numbers, the low bits, the marks, and the zeros before each block of marks."""
+    numbers, the low bits, the marks, and the zeros before each word of marks."""
     n = len(values)
     top = int(values[-1]) if n else 0
     bits = max(0, min(60, (top // n if n else 0).bit_length() - 1))
-    marks = np.zeros(-(-((top >> bits) + n + 2) // (64 * BLOCK)) * BLOCK, np.uint64)
+    marks = np.zeros(-(-((top >> bits) + n + 2) // 64), np.uint64)
     place = (values >> np.uint64(bits)) + np.arange(n, dtype=np.uint64)
     np.bitwise_or.at(marks, (place >> SIX).astype(np.int64), ONE << (place & WORD))
     low = np.zeros(n * bits // 64 + 2, np.uint64)
@@ -30,9 +29,9 @@ def encode(values: np.ndarray) -> dict[str, np.ndarray]:
         word, shift = (at >> SIX).astype(np.int64), at & WORD
         np.bitwise_or.at(low, word, rest << shift)
         np.bitwise_or.at(low, word + 1, (rest >> ONE) >> (WORD - shift))
-    zeros = (64 - np.bitwise_count(marks).astype(np.int64)).reshape(-1, BLOCK).sum(axis=1)
+    zeros = 64 - np.bitwise_count(marks).astype(np.int64)
     return {"shape": np.array([bits, n], np.int64), "low": low, "high": marks,
-            "zeros": np.cumsum(zeros) - zeros}
+            "zeros": (np.cumsum(zeros) - zeros).astype(np.uint32)}
 
 
 class EliasFanoSet:
@@ -43,21 +42,26 @@ class EliasFanoSet:
 
     def _zero(self, k: np.ndarray) -> np.ndarray:
         """Place of the k-th zero among the marks."""
-        block = np.searchsorted(self.zeros, k, side="right") - 1
-        words = ~self.high[block[:, None] * BLOCK + np.arange(BLOCK)]
-        upto = np.cumsum(np.bitwise_count(words), axis=1, dtype=np.int64)
-        left = k - self.zeros[block]
-        which = (upto <= left[:, None]).sum(axis=1)
-        row = np.arange(len(k))
-        left = left - np.where(which > 0, upto[row, which - 1], 0)
-        word, at = words[row, which], np.zeros(len(k), np.uint64)
+        which = np.searchsorted(self.zeros, k.astype(np.uint32), side="right") - 1
+        left = (k - self.zeros[which]).astype(np.uint8)
+        word, at = ~self.high[which], np.zeros(len(k), np.uint64)
         for width in (32, 16, 8, 4, 2, 1):
-            half = (word >> at) & np.uint64((1 << width) - 1)
-            count = np.bitwise_count(half).astype(np.int64)
+            count = np.bitwise_count((word >> at) & np.uint64((1 << width) - 1))
             beyond = left >= count
-            left = left - np.where(beyond, count, 0)
-            at = at + np.where(beyond, np.uint64(width), np.uint64(0))
-        return (block * BLOCK + which) * 64 + at.astype(np.int64)
+            left -= count * beyond
+            at += beyond * np.uint64(width)
+        return which * 64 + at.astype(np.int64)
+
+    def _run_start(self, zero: np.ndarray, run: np.ndarray) -> np.ndarray:
+        """Place after the zero before a given one, which mostly lies in the same word."""
+        below = ~self.high[zero >> 6] & ((ONE << (zero & 63).astype(np.uint64)) - ONE)
+        for width in (1, 2, 4, 8, 16, 32):
+            below |= below >> np.uint64(width)
+        start = (zero & ~63) + np.bitwise_count(below)
+        far = np.flatnonzero((below == 0) & (run > 0))
+        start[far] = self._zero(run[far] - 1) + 1
+        start[(below == 0) & (run == 0)] = 0
+        return start
 
     def _low(self, i: np.ndarray) -> np.ndarray:
         if not self.bits:
@@ -75,8 +79,8 @@ class EliasFanoSet:
         run = (values >> np.uint64(self.bits)).astype(np.int64)
         possible = np.flatnonzero(run <= len(self.high) * 64 - self.n - 1)
         run, values = run[possible], values[possible]
-        end = self._zero(run) - run
-        start = np.where(run > 0, self._zero(np.maximum(run - 1, 0)) + 1 - run, 0)
+        zero = self._zero(run)
+        start, end = self._run_start(zero, run) - run, zero - run
         rest, stop = values & np.uint64((1 << int(self.bits)) - 1), end.copy()
         while len(todo := np.flatnonzero(start < stop)):
             middle = (start[todo] + stop[todo]) // 2

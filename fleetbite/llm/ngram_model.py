@@ -1,6 +1,6 @@
 """A smoothed trigram model of a corpus, kept as a trie in mapped files.
 
-The trie has three levels: all words with their counts; contexts of one or two frequent words;
+The trie has three levels: all words with their counts and numbers; contexts of one or two words;
 and the words that follow each context. Every level is an Elias-Fano set. A follower is stored
 relative to the place of its context in the level above, so all followers of a context lie
 together and are searched there. Probabilities are discounted counts, rounded down to 16 bits,
@@ -22,14 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetbite.llm.elias_fano import PARTS, EliasFanoSet, encode
-from fleetbite.llm.words import scramble, texts, word_codes
+from fleetbite.llm.words import run_starts, scramble, texts, word_codes
 from fleetbite.session import scratch_path
 
-FREQUENT = 1e-5
 DISCOUNT = 0.75
-MIN_COUNT = 2
-BITS = 17
 CHUNK_TOKENS = 500_000
+COUNTED_TOKENS = 2_000_000
+PART_TOKENS = 4_000_000
 HELD = 2_000_000
 END = scramble(np.array([1], np.uint64))
 STEPS = 2048
@@ -63,10 +62,11 @@ def map_part(uri: str, types: dict[str, type]) -> dict[str, np.ndarray] | None:
         return None
     source = pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
     batch = pa.ipc.open_file(source).get_batch(0)
-    return {name: np.frombuffer(batch.column(name)[0].as_buffer(), kind) for name, kind in types.items()}
+    # A value taken from the column would be a copy; its buffer is the mapped file itself.
+    return {name: np.frombuffer(batch.column(name).buffers()[2], kind) for name, kind in types.items()}
 
 
-SET = dict(zip(PARTS, (np.int64, np.uint64, np.uint64, np.int64), strict=True))
+SET = dict(zip(PARTS, (np.int64, np.uint64, np.uint64, np.uint32), strict=True))
 
 
 def level(name: str) -> dict[str, type]:
@@ -110,61 +110,90 @@ class Tally:
         self.keys, self.counts = self.keys[:0], self.counts[:0]
 
 
-def token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-    """Documents in groups of about CHUNK_TOKENS: ids, numbers of tokens, and all tokens. The
+def token_chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_TOKENS,
+                 ) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """Documents in groups of about `most` tokens: ids, numbers of tokens, and all tokens. The
     tokens of a document are its words and one end."""
     ids, held, size = [], [], 0
     for doc_id, text in texts(batches):
         ids.append(doc_id)
         held.append(np.concatenate([word_codes(text), END]))
         size += len(held[-1])
-        if size >= CHUNK_TOKENS:
+        if size >= most:
             yield ids, np.array([len(h) for h in held]), np.concatenate(held)
             ids, held, size = [], [], 0
     if ids:
         yield ids, np.array([len(h) for h in held]), np.concatenate(held)
 
 
-def grams(tokens: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each token, the numbers of itself, the one before and the one before that among the
-    frequent words; 0 for all others. An end also stands before each document."""
-    number = np.zeros(len(tokens), np.uint64)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, tokens), len(vocabulary) - 1)
-        number = np.where(vocabulary[at] == tokens, at + 1, 0).astype(np.uint64)
+def contexts(number: np.ndarray, lengths: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """Both contexts of each token, from the numbers of all tokens: the word before, then the two
+    words before; 0 where a word is missing or unknown. An end also stands before each document."""
     starts = np.cumsum(lengths) - lengths
     before = np.concatenate([number[:1], number[:-1]])
     before[starts] = number[starts[0] + lengths[0] - 1]
+    yield before
     second = np.concatenate([before[:1], before[:-1]])
     second[starts] = 0
-    return number, before, second
+    yield np.where((second > 0) & (before > 0), second << np.uint64(bits) | before, np.uint64(0))
 
 
-def contexts(before: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Both contexts of each token: one word, and two words (0 where either is not frequent)."""
-    two = np.where((second > 0) & (before > 0), second << np.uint64(BITS) | before, np.uint64(0))
-    return np.stack([before, two])
+def spread(context: np.ndarray, bits: int) -> np.ndarray:
+    """Contexts dealt evenly over all numbers of twice so many bits. No two become one."""
+    half, most = np.uint64(bits), np.uint64(2**(2 * bits) - 1)
+    context = (context ^ context >> half) * np.uint64(0xBF58476D1CE4E5B9) & most
+    return context ^ context >> half
 
 
-def part_of(key: np.ndarray, parts: int) -> np.ndarray:
-    """The part that holds a word's code, or a context shifted to make room for a follower.
-    Two-word contexts are spread by both words, so no frequent word fills a part alone."""
-    return ((key >> np.uint64(BITS)) % np.uint64(2**BITS - 1) % np.uint64(parts)).astype(np.int64)
+def pack(values: np.ndarray) -> bytes:
+    """Rising numbers as differences, all lowest bytes first, which leaves long runs of zeros for
+    the compression of a shuffle."""
+    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 @dataclass
 class NgramModel:
-    """Where the parts of a model lie, and what every task needs to know of it."""
+    """Where the parts of a model lie, and what every task needs to know of it. Words are numbered
+    from 1 in the order of the word level; `before` counts the words in front of each part."""
 
     folder: str
     parts: int
     tokens: int
     distinct: int
-    vocabulary: np.ndarray
+    before: np.ndarray
+
+    @property
+    def bits(self) -> int:
+        """Length of the highest word number."""
+        return max(1, self.distinct.bit_length())
+
+    @property
+    def width(self) -> int:
+        """How many spread contexts fall into the range of one part."""
+        return 2**(2 * self.bits) // self.parts + 1
 
     def part(self, kind: str, number: int) -> str:
         return f"{self.folder}/{kind}-{number:05d}.arrow"
 
+    def grams(self, context: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct spread contexts, the place of each token's context among them, and that
+        place together with the token's own number."""
+        known, place = np.unique(spread(context, self.bits), return_inverse=True)
+        return known, place, place.astype(np.uint64) << np.uint64(self.bits) | number
+
+    def by_part(self, known: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, slice, slice]]:
+        """Parts, with the stretches of sorted contexts and sorted grams that belong to each."""
+        part = known // np.uint64(self.width)
+        edges = np.append(run_starts(part), len(known))
+        cuts = np.searchsorted(grams, edges.astype(np.uint64) << np.uint64(self.bits))
+        for i, start in enumerate(edges[:-1]):
+            yield int(part[start]), slice(start, edges[i + 1]), slice(cuts[i], cuts[i + 1])
+
 
 def _count_words(batches):
     tally = Tally()
@@ -173,18 +202,26 @@ def _count_words(batches):
     yield from tally.rows()
 
 
-def _count_followers(vocabulary) -> Callable:
-    """Counts of context and follower, and under follower 0 of each context as a whole."""
+def _count_followers(model: NgramModel) -> Callable:
+    """Counts of all contexts and followers in a stretch of text, one row for each part."""
     def run(batches):
-        tally = Tally()
-        for _, lengths, tokens in token_chunks(batches):
-            number, before, second = grams(tokens, lengths, vocabulary.value)
-            for context in contexts(before, second):
-                key = context[context > 0] << np.uint64(BITS)
-                yield from tally.add(key)
-                follower = number[context > 0]
-                yield from tally.add((key | follower)[follower > 0])
-        yield from tally.rows()
+        scorer, bits = Scorer(model), np.uint64(model.bits)
+        for _, lengths, tokens in token_chunks(batches, COUNTED_TOKENS):
+            number = scorer.words(tokens)[1]
+            for context in contexts(number, lengths, model.bits):
+                seen = context > 0
+                known, _, grams = model.grams(context[seen], number[seen])
+                grams.sort()
+                starts = run_starts(grams)
+                n = np.diff(starts, append=len(grams)).astype(np.uint32)
+                grams = grams[starts]
+                for part, some, theirs in model.by_part(known, grams):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part], pa.int64()),
+                         *(pa.array([packed], pa.binary()) for packed in (
+                             pack(known[some] - np.uint64(part * model.width)),
+                             pack(grams[theirs] - (np.uint64(some.start) << bits)), n[theirs].tobytes()))],
+                        ["part", "contexts", "grams", "counts"])
     return run
 
 
@@ -194,57 +231,59 @@ def _write_words(model: NgramModel) -> Callable:
         order = np.argsort(code)
         write_part(model.part("words", key[0].as_py()), named("word", encode(code[order])) | {
             "count": rows["n"].to_numpy()[order]})
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int64())})
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "n": pa.array([len(code)], pa.int64())})
     return run
 
 
 def _write_followers(model: NgramModel, discount: float) -> Callable:
     def run(key, rows):
-        gram = rows["key"].to_numpy().view(np.uint64)
-        order = np.argsort(gram)
-        gram, n = gram[order], rows["n"].to_numpy()[order]
-        context, follower = gram >> np.uint64(BITS), gram & np.uint64((1 << BITS) - 1)
-        is_total = follower == 0
-        known, total = context[is_total], n[is_total]
-        place = np.searchsorted(known, context[~is_total])
-        used, place = np.unique(place, return_inverse=True)
-        share = (n[~is_total] - discount) / total[used][place]
-        left = 1 - np.bincount(place, share, len(used))
+        bits = np.uint64(model.bits)
+        held = [unpack(c.as_py()) for c in rows["contexts"]]
+        known, place = np.unique(np.concatenate(held), return_inverse=True)
+        place = place.astype(np.uint64)
+        firsts = np.cumsum([0, *map(len, held)])
+        grams = [unpack(g.as_py()) for g in rows["grams"]]
+        grams = np.concatenate([
+            place[first + (g >> bits).astype(np.int64)] << bits | g & np.uint64(2**model.bits - 1)
+            for first, g in zip(firsts[:-1], grams, strict=True)])
+        n = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in rows["counts"]])
+        order = np.argsort(grams)
+        grams = grams[order]
+        starts = run_starts(grams)
+        grams, n = grams[starts], np.add.reduceat(n[order], starts, dtype=np.int64)
+        context = (grams >> bits).astype(np.int64)
+        total = np.bincount(context, n)
         write_part(model.part("followers", key[0].as_py()),
-                   named("context", encode(known[used])) | {"left": quantise(np.maximum(left, 1e-9))}
-                   | named("follower", encode(place.astype(np.uint64) << np.uint64(BITS) | follower[~is_total]))
-                   | {"share": quantise(share)})
+                   named("context", encode(known)) | {"left": quantise(discount * np.bincount(context) / total)}
+                   | named("follower", encode(grams)) | {"share": quantise((n - discount) / total[context])})
         return pa.table({"part": pa.array([key[0].as_py()], pa.int64())})
     return run
 
 
-def train(docs: DataFrame, frequent: float = FREQUENT, min_count: int = MIN_COUNT,
-          discount: float = DISCOUNT, parts: int = 64) -> NgramModel:
+def train(docs: DataFrame, discount: float = DISCOUNT, parts: int = 64) -> NgramModel:
     """Learn a model from all texts of (doc_id, text); a null text is an empty document.
 
-    Contexts and followers are counted for words that make up at least the share `frequent` of
-    all tokens, of which there can be no more than 1 / frequent (below 2**17); those seen
-    fewer than `min_count` times are left to the shorter context. All words are counted. The
-    model grows by one more part for every ten million tokens.
+    All words are counted, and every word that follows another one or two, however rare. The
+    model grows by one more part for every PART_TOKENS tokens. It holds up to 2**32 - 1 words.
     """
-    if frequent * (2**BITS - 2) < 1:
-        raise ValueError(f"frequent must be at least {1 / (2**BITS - 2):.1e}")
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    shape = "key bigint, n bigint"
-    words = (docs.mapInArrow(_count_words, shape).groupBy("key").agg(F.sum("n").alias("n"))).checkpoint()
+    words = (docs.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key")
+             .agg(F.sum("n").alias("n"))).checkpoint()
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = words.where(F.col("n") >= max(1, tokens * frequent)).select("key").toPandas()
-    model = NgramModel(scratch_path(spark, "ngrams"), parts + tokens // 10_000_000, tokens, distinct,
-                       np.sort(common["key"].to_numpy(np.int64).view(np.uint64)))
-
-    part = F.shiftrightunsigned("key", BITS) % (2**BITS - 1) % model.parts  # as in part_of
-    words.groupBy(part.alias("part")).applyInArrow(_write_words(model), "part bigint").count()
-    vocabulary = spark.sparkContext.broadcast(model.vocabulary)
-    followers = (docs.mapInArrow(_count_followers(vocabulary), shape).groupBy("key")
-                 .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    followers.groupBy(part.alias("part")).applyInArrow(
-        _write_followers(model, discount), "part bigint").count()
+    if distinct >= 2**32:
+        raise ValueError(f"{distinct} different words are more than a model can number")
+    parts += tokens // PART_TOKENS
+    model = NgramModel(scratch_path(spark, "ngrams"), parts, tokens, distinct, np.zeros(parts, np.int64))
+
+    part = F.shiftrightunsigned("key", 1) % parts  # as in Scorer.words
+    sizes = np.zeros(parts, np.int64)
+    for row in words.groupBy(part.alias("part")).applyInArrow(_write_words(model), "part bigint, n bigint").collect():
+        sizes[row["part"]] = row["n"]
+    model.before = np.cumsum(sizes) - sizes
+    followers = docs.mapInArrow(_count_followers(model),
+                                "part bigint, contexts binary, grams binary, counts binary")
+    followers.groupBy("part").applyInArrow(_write_followers(model, discount), "part bigint").count()
     return model
 
 
@@ -252,60 +291,64 @@ class Scorer:
     """Scores documents inside a task, from the mapped parts of a model."""
 
     def __init__(self, model: NgramModel):
-        self.model, self.words, self.followers = model, {}, {}
+        self.model, self.known, self.followers = model, {}, {}
         self.spread = model.tokens + 0.5 * (model.distinct + 1)
 
-    def _by_part(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        part = part_of(keys, self.model.parts)
-        order = np.argsort(part, kind="stable")
-        cuts = np.flatnonzero(np.diff(part[order])) + 1
-        for places in np.split(order, cuts) if len(keys) else ():
-            yield int(part[places[0]]), places
-
-    def counts(self, tokens: np.ndarray) -> np.ndarray:
-        """How often each token occurs in the training texts."""
+    def words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each token occurs in the training texts, and its number; 0 if it does not."""
         codes, place = np.unique(tokens, return_inverse=True)
-        found = np.zeros(len(codes), np.int64)
-        for part, at in self._by_part(codes):
-            if part not in self.words:
-                arrays = map_part(self.model.part("words", part), level("word") | {"count": np.int64})
-                self.words[part] = arrays and (opened("word", arrays), arrays["count"])
-            if self.words[part]:
-                known, count = self.words[part]
+        count, number = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.uint64)
+        part = ((codes >> np.uint64(1)) % np.uint64(self.model.parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        for at in np.split(order, run_starts(part[order])[1:]):
+            k = int(part[at[0]])
+            if k not in self.known:
+                arrays = map_part(self.model.part("words", k), level("word") | {"count": np.int64})
+                self.known[k] = arrays and (opened("word", arrays), arrays["count"])
+            if self.known[k]:
+                known, counts = self.known[k]
                 i = known.find(codes[at])
-                found[at[i >= 0]] = count[i[i >= 0]]
-        return found[place]
+                at, i = at[i >= 0], i[i >= 0]
+                count[at], number[at] = counts[i], self.model.before[k] + i + 1
+        return count[place], number[place]
 
     def refine(self, context: np.ndarray, number: np.ndarray, p: np.ndarray) -> np.ndarray:
         """Probabilities after a longer context, from those after the shorter one."""
-        seen = np.flatnonzero(context)
-        grams, place = np.unique(context[seen] << np.uint64(BITS) | number[seen], return_inverse=True)
-        share, left = np.zeros(len(grams)), np.ones(len(grams))
-        for part, at in self._by_part(grams):
+        seen, bits = np.flatnonzero(context), np.uint64(self.model.bits)
+        known, place, grams = self.model.grams(context[seen], number[seen])
+        grams, which = np.unique(grams, return_inverse=True)
+        share, left = np.zeros(len(grams)), np.ones(len(known))
+        for part, some, theirs in self.model.by_part(known, grams):
             if part not in self.followers:
                 arrays = map_part(self.model.part("followers", part), level("context")
                                   | {"left": np.uint16} | level("follower") | {"share": np.uint16})
                 self.followers[part] = arrays and (opened("context", arrays), arrays["left"],
                                                    opened("follower", arrays), arrays["share"])
             if self.followers[part]:
-                known, rest, after, shares = self.followers[part]
-                i = known.find(grams[at] >> np.uint64(BITS))
-                at, i = at[i >= 0], i[i >= 0]
-                left[at] = PROBABILITIES[rest[i]]
-                word = grams[at] & np.uint64((1 << BITS) - 1)
-                j = after.find(i.astype(np.uint64) << np.uint64(BITS) | word)
-                share[at[j >= 0]] = PROBABILITIES[shares[j[j >= 0]]]
+                held, rest, after, shares = self.followers[part]
+                i = held.find(known[some] - np.uint64(part * self.model.width))
+                left[some][i >= 0] = PROBABILITIES[rest[i[i >= 0]]]
+                gram = grams[theirs]
+                i = i[(gram >> bits).astype(np.int64) - some.start]
+                at = np.flatnonzero(i >= 0)
+                j = after.find(i[at].astype(np.uint64) << bits | gram[at] & np.uint64(2**self.model.bits - 1))
+                share[theirs][at[j >= 0]] = PROBABILITIES[shares[j[j >= 0]]]
         p = p.copy()
-        p[seen] = share[place] + left[place] * p[seen]
+        p[seen] = share[which] + left[place] * p[seen]
         return p
 
-    def __call__(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per document: known tokens, and log10 probability by single words and by the model."""
-        counts, starts = self.counts(tokens), np.cumsum(lengths) - lengths
+    def probabilities(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per token: its count, and its probability by single words and by the model."""
+        counts, number = self.words(tokens)
         single = p = (counts + 0.5) / self.spread
-        number, before, second = grams(tokens, lengths, self.model.vocabulary)
-        for context in contexts(before, second):
+        for context in contexts(number, lengths, self.model.bits):
             p = self.refine(context, number, p)
+        return counts, single, p
+
+    def __call__(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per document: known tokens, and log10 probability by single words and by the model."""
+        starts = np.cumsum(lengths) - lengths
+        counts, single, p = self.probabilities(tokens, lengths)
         return (np.add.reduceat((counts > 0).astype(np.int64), starts),
                 np.add.reduceat(np.log10(single), starts), np.add.reduceat(np.log10(p), starts))
 

@@ -118,7 +118,7 @@ def test_sets_find_only_what_they_hold():
 
 
 def test_trigram_model_counts_and_sums_to_one(spark, docs, rows, no_docs):
-    model = ngram_model.train(docs, frequent=1e-4, parts=3)
+    model = ngram_model.train(docs, parts=3)
     counts = collections.Counter(
         w for _, t, *_ in rows for w in [*(t or "").encode().lower().split(), None])
     assert (model.tokens, model.distinct) == (sum(counts.values()), len(counts))
@@ -140,21 +140,27 @@ def test_trigram_model_counts_and_sums_to_one(spark, docs, rows, no_docs):
                  [r["text"] for r in more.collect()]]
         share = 0.0
         for tokens in codes[:-1]:
-            number, before, second = ngram_model.grams(tokens, np.array([len(tokens)]), model.vocabulary)
-            p = (scorer.counts(tokens) + 0.5) / scorer.spread
-            for c in ngram_model.contexts(before, second):
-                p = scorer.refine(c, number, p)
-            share += p[-2]
-        tokens = codes[-1]
-        number, before, second = ngram_model.grams(tokens, np.array([len(tokens)]), model.vocabulary)
-        p = (scorer.counts(tokens) + 0.5) / scorer.spread
-        for c in ngram_model.contexts(before, second):
-            p = scorer.refine(c, number, p)
+            share += scorer.probabilities(tokens, np.array([len(tokens)]))[2][-2]
+        p = scorer.probabilities(codes[-1], np.array([len(codes[-1])]))[2]
         assert share + p[-1] == pytest.approx(1, abs=2e-3)
     empty = ngram_model.train(no_docs)
     assert ngram_model.score(docs, empty).where("score > 0").count() == 0
 
 
+def test_rare_words_have_followers_too(spark):
+    # Invented text: one word makes up nearly all tokens, and each of the others occurs once.
+    rows = [(0, "the " * 300_000), (1, "grey heron lands"), (2, "heron grey lands"), (3, "grey heron the")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = ngram_model.train(docs.where("doc_id < 2"), parts=2)
+    found = {r["doc_id"]: r["score"] for r in ngram_model.score(docs, model).collect()}
+    # With a discount of 0.75, a follower seen once after a context seen once has 0.25 and
+    # three quarters of its probability after the shorter context.
+    word, end = (n / (300_005 + 0.5 * (5 + 1)) for n in (1.5, 2.5))
+    steps = [0.125 + 0.75 * word, *(0.25 + 0.75 * (0.25 + 0.75 * p) for p in (word, word, end))]
+    assert found[1] == pytest.approx(sum(map(math.log10, steps)), abs=2e-3)
+    assert found[1] > found[2] + 3
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
 def test_packed_pieces_rebuild_every_document(docs, rows, no_docs):
     from tokenizers import Tokenizer
