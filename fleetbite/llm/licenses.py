@@ -1,8 +1,8 @@
-"""License scans: texts and their parts compared with license templates.
+"""License scans: passages of texts compared with license templates.
 
-A template matches a line, a paragraph or a whole text when their word pairs overlap enough
-(Dice coefficient). Two sets can only overlap that much if their sizes are close, so each part
-is compared only with templates of a size that could match.
+A template matches a passage when their word pairs overlap enough (Dice coefficient), wherever
+in the text the passage stands. Leaving out what does not occur in the template at either end of
+a passage only raises the coefficient, so passages start and end with a pair of the template.
 """
 
 from __future__ import annotations
@@ -43,13 +43,46 @@ TEMPLATES = {
         "file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation; "
+        "either version 2 of the License, or (at your option) any later version.",
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
+        "GNU General Public License, version 3.",
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation; "
+        "either version 3 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "GNU Lesser General Public License, version 2.1.",
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "GNU Lesser General Public License, version 3.",
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 3 of the License, or (at your option) any later version.",
     ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "GNU Affero General Public License, version 3.",
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU Affero General Public License as published by the Free Software Foundation; "
+        "either version 3 of the License, or (at your option) any later version.",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If "
         "a copy of the MPL was not distributed with this file, You can obtain one at "
@@ -75,32 +108,48 @@ TEMPLATES = {
 SIMILARITY = 0.8
 
 
-def template_pairs(templates: dict[str, list[str]]) -> list[tuple[str, list[str]]]:
-    """License and distinct word pairs of each template."""
+def template_pairs(templates: dict[str, list[str]]) -> list[tuple[str, list[str], int]]:
+    """License, distinct word pairs and number of all word pairs of each template."""
     out = []
     for name, texts in templates.items():
         for text in texts:
             words = re.findall(r"[a-z0-9]+", text.lower())
-            out.append((name, sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})))
+            out.append((name, sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)}), len(words) - 1))
     return out
 
 
-def fitting_sizes(size: int, similarity: float) -> range:
-    """Sizes of sets whose Dice coefficient with a set of this size can reach `similarity`."""
-    return range(math.ceil(size * similarity / (2 - similarity) - 1e-9),
-                 math.floor(size * (2 - similarity) / similarity + 1e-9) + 1)
-
-
-def words_of(text: Column) -> Column:
+def words_of(text: str) -> Column:
     """Runs of a-z and 0-9 after lower-casing."""
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
 
 def word_pairs(words: str) -> Column:
-    """Distinct hashed pairs of adjoining words."""
-    return F.array_compact(F.array_distinct(F.zip_with(
+    """Hashed pairs of adjoining words, in order."""
+    return F.array_compact(F.zip_with(
         words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))),
-        lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))))
+        lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))
+
+
+def best_passages() -> Column:
+    """For each place of a template's pair in a text, the likest passage that starts there."""
+    def likeness(start: Column, end: Column) -> Column:
+        passage = F.slice("pairs", start, end - start + 1)
+        return F.struct((2 * F.size(F.array_intersect(passage, "template")) / (
+            F.size(F.array_distinct(passage)) + F.size("template"))).alias("similarity"),
+            start.alias("start"), end.alias("end"))
+
+    # A passage holds at least `least` pairs of the template, so it cannot end before that many.
+    return F.transform("places", lambda start, i: F.array_max(F.transform(
+        F.filter(F.slice("places", i + F.col("least"), F.col("longest")), lambda end: end < start + F.col("longest")),
+        lambda end: likeness(start, end))))
+
+
+def outdone(match: Column, other: Column) -> Column:
+    """Whether another license fits better where more than half of the shorter passage lies."""
+    common = F.least(match["end"], other["end"]) - F.greatest(match["start"], other["start"]) + 1
+    shorter = F.least(match["end"] - match["start"], other["end"] - other["start"]) + 1
+    return ((other["license"] != match["license"]) & (other["similarity"] > match["similarity"])
+            & (2 * common > shorter))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
@@ -108,33 +157,31 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     """For every row of (doc_id, text): the licenses it carries.
 
     Returns doc_id, license (the best match; ties by name, null if none), similarity (0 if
-    none) and licenses (all that match, by name). Lines, paragraphs between blank lines and the
-    whole text are compared. A null or empty text, or one of a single word, matches nothing.
+    none) and licenses (all that match, by name). Of licenses that match the same passage, only
+    the likest counts. A null or empty text, or one of a single word, matches nothing.
     Rows that share a doc_id get the matches of all of them. Other columns are ignored.
     """
     spark = docs.sparkSession
-    rows = [(name, pairs, size) for name, pairs in template_pairs(templates)
-            for size in fitting_sizes(len(pairs), similarity)]
-    known = spark.createDataFrame(rows, "license string, words array<string>, size int").select(
-        "license", "size", F.transform("words", lambda p: F.xxhash64(
+    rows = [(name, pairs, math.ceil(len(pairs) * similarity / (2 - similarity) - 1e-9),
+             math.floor(n * (2 - similarity) / similarity + 1e-9))
+            for name, pairs, n in template_pairs(templates)]
+    known = spark.createDataFrame(rows, "license string, words array<string>, least int, longest int").select(
+        "license", "least", "longest", F.transform("words", lambda p: F.xxhash64(
             F.substring_index(p, " ", 1), F.substring_index(p, " ", -1))).alias("template"))
-    # Lines are split into words once; a whole text has the words of its lines. Parts with more
-    # word pairs than any template allows, repeats included, are left out before pairs are made.
-    largest = max(size for _, _, size in rows)
-    blank = r"\n\s*\n"
-    paragraphs = F.when(F.col("text").rlike(blank), F.transform(F.split("text", blank), words_of))
-    parts = F.concat("lines", F.array(F.flatten("lines")),
-                     F.coalesce(paragraphs, F.array().cast("array<array<string>>")))
+    every = F.array(*[F.xxhash64(*map(F.lit, p.split())) for p in sorted({p for r in rows for p in r[1]})])
     found = (docs.where("text is not null")
-             .select("doc_id", "text", F.transform(F.split("text", "\n"), words_of).alias("lines"))
-             .select("doc_id", F.explode(F.filter(parts, lambda w: F.size(w).between(2, largest + 1)))
-                     .alias("words"))
-             .select("doc_id", word_pairs("words").alias("pairs"))
-             .withColumn("size", F.size("pairs"))
-             .join(F.broadcast(known), "size")
-             .withColumn("similarity", 2 * F.size(F.array_intersect("pairs", "template"))
-                         / (F.size("pairs") + F.size("template")))
-             .where(F.col("similarity") >= similarity))
+             .select("doc_id", F.monotonically_increasing_id().alias("row"), words_of("text").alias("words"))
+             .select("doc_id", "row", word_pairs("words").alias("pairs"))
+             .withColumn("hits", F.array_intersect("pairs", every))
+             .join(F.broadcast(known), F.size(F.array_intersect("hits", "template")) >= F.col("least"))
+             .withColumn("places", F.filter(F.sequence(F.lit(1), F.size("pairs")), lambda i: F.array_contains(
+                 F.col("template"), F.get("pairs", i - 1))))
+             .select("doc_id", "row", "license", F.explode(best_passages()).alias("match"))
+             .where(F.col("match.similarity") >= similarity)
+             .groupBy("doc_id", "row").agg(F.collect_list(F.struct("license", "match.*")).alias("matches"))
+             .select("doc_id", F.explode(F.filter("matches", lambda m: ~F.exists(
+                 "matches", lambda other: outdone(m, other)))).alias("match"))
+             .select("doc_id", "match.license", "match.similarity"))
     per_doc = (found.groupBy("doc_id", "license").agg(F.max("similarity").alias("similarity"))
                .groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("licenses"),
                                       F.min(F.struct(-F.col("similarity"), "license")).alias("best")))

@@ -239,6 +239,22 @@ def test_license_notices_are_found(spark):
                      4: none, 5: none, 6: ("ISC", ["ISC"])}
 
 
+def test_licenses_inside_longer_text_are_told_apart(spark):
+    gpl2 = licenses.TEMPLATES["GPL-2.0"][1]
+    mit = licenses.TEMPLATES["MIT"][3]
+    texts = ["This parser is small and fast. Released under the MIT License.",
+             f"Copyright 2020 A. Writer\n{mit}\nThe above notice shall be included in all copies.\nThe software "
+             "is provided as is, without warranty of any kind, express or implied, of any sort whatsoever.",
+             f"{mit} {mit}", gpl2, gpl2.replace("General", "Lesser General"),
+             "GNU General Public License, version 3.",
+             "Code: licensed under the Apache License, Version 2.0. Text: licensed under CC BY 4.0."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: list(r["licenses"]) for r in licenses.scan_licenses(docs).collect()}
+    assert found == {0: ["MIT"], 1: ["MIT"], 2: ["MIT"], 3: ["GPL-2.0"], 4: found[4], 5: ["GPL-3.0"],
+                     6: ["Apache-2.0", "CC-BY-4.0"]}
+    assert found[4] and all(name.startswith("LGPL") for name in found[4])
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(2)
     long, other = sentence(rng, 8000, 10**6), sentence(rng, 2000, 10**6)
