@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 2
 
 
 def add_fingerprint(docs: DataFrame, text: str, out: str, shingle: int = SHINGLE,
@@ -48,10 +48,13 @@ def likeness(a: str, b: str) -> Column:
     return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / union)
 
 
-def containment(part: str, whole: str) -> Column:
-    """Share of the shingles of `part` that occur in `whole` (0 to 1); 1 for an empty part."""
-    return F.when(F.size(part) == 0, F.lit(1.0)).otherwise(
-        F.size(F.array_intersect(part, whole)) / F.size(part))
+def containment(part: str, whole: str, fraction: float = FRACTION) -> Column:
+    """Share of the shingles of `part` that occur in `whole` (0 to 1); 1 for an empty part. Only
+    hashes that every fingerprint keeps are compared: null if `part` has none of them."""
+    highest = -(2**63) + int(2**64 * fraction)
+    kept = F.filter(part, lambda h: h < F.lit(highest))
+    return F.when(F.size(part) == 0, F.lit(1.0)).when(
+        F.size(kept) > 0, F.size(F.array_intersect(kept, whole)) / F.size(kept))
 
 
 def merge(a: str, b: str, fraction: float = FRACTION) -> Column:

@@ -255,6 +255,17 @@ def test_licenses_inside_longer_text_are_told_apart(spark):
     assert found[4] and all(name.startswith("LGPL") for name in found[4])
 
 
+def test_short_passages_are_contained_in_their_document(spark):
+    rng = random.Random(6)
+    words = sentence(rng, 4000, 10**6).split()
+    rows = [(" ".join(words), " ".join(words[i:i + 12])) for i in range(0, 3900, 20)]
+    pairs = spark.createDataFrame(rows, "x string, y string")
+    for text in "xy":
+        pairs = fingerprints.add_fingerprint(pairs, text, f"{text}_print")
+    found = [r[0] for r in pairs.select(fingerprints.containment("y_print", "x_print")).collect()]
+    assert set(found) <= {1.0, None} and found.count(None) < len(found) / 20
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(2)
     long, other = sentence(rng, 8000, 10**6), sentence(rng, 2000, 10**6)
