@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbite.llm import (exact_dedup, languages, licenses, mixing, ngram_model, packing,
-                           sharding)
+from fleetbite.llm import (decontamination, exact_dedup, fill_in_middle, languages, licenses, mixing,
+                           ngram_model, packing, sharding)
 from fleetbite.llm.near_duplicates import near_duplicate_groups
 from fleetbite.llm.ordering import running_total
 
@@ -99,3 +99,22 @@ def score_texts(spark: SparkSession, path: str) -> DataFrame:
     scores = ngram_model.score(docs, model)
     return scores.select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def find_benchmark_passages(spark: SparkSession, path: str) -> DataFrame:
+    """How much of each document is taken from test questions and answers, and from which."""
+    items = spark.read.parquet(f"{path}/benchmark.parquet")
+    found = decontamination.find_passages(documents(spark, path).select("doc_id", "text"), items)
+    hit = decontamination.words_found()
+    return found.select("doc_id", "found.n_words", hit.alias("n_hit"),
+                        F.size("found.items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"))
+
+
+def middle_examples(spark: SparkSession, path: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents, each proved to hold its whole text."""
+    made = fill_in_middle.fill_in_middle(documents(spark, path).select("doc_id", "text"))
+    return made.select("doc_id", "example.n", "example.form", "example.prefix_chars",
+                       "example.middle_chars", F.sha2("example.output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.original_text(), 256).alias("restored_sha256"))
