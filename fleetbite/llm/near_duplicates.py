@@ -67,9 +67,10 @@ def offered_keys(codes: np.ndarray, band: int, differences: int, seen: np.ndarra
 
 
 def short_sketch(codes: np.ndarray) -> np.ndarray:
-    """SKETCH_WORDS * 64 bits, each the parity of the number of shingles that fall on it."""
-    flips = np.bincount((codes % np.uint64(SKETCH_WORDS * 64)).astype(np.int64),
-                        minlength=SKETCH_WORDS * 64) & 1
+    """Bits that each tell the parity of the number of shingles that fall on them: a power of two
+    of at least one bit for a shingle, and SKETCH_WORDS * 64 or more."""
+    bits = max(SKETCH_WORDS * 64, 1 << (len(codes) - 1).bit_length())
+    flips = np.bincount((codes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)
 
 
@@ -186,13 +187,26 @@ def linked(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b"))
 
 
+def bits_apart(a: str, b: str) -> Column:
+    """Hamming distance of two sketches. The longer one is folded to the width of the other: its
+    parts, laid over each other, are the sketch that the same shingles have at that width."""
+    width = F.least(F.size(a), F.size(b))
+
+    def folded(sketch: str) -> Column:
+        parts = F.sequence(F.lit(0), (F.size(sketch) / width).cast("int") - 1)
+        return F.when(F.size(sketch) == width, F.col(sketch)).otherwise(F.transform(
+            F.sequence(F.lit(0), width - 1), lambda i: F.aggregate(
+                parts, F.lit(0).cast("bigint"), lambda bits, part: bits.bitwiseXOR(F.get(sketch, i + part * width)))))
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, n: total + n)
+
+
 def may_link(percent: int) -> Column:
     """Whether the sizes n_a, n_b and sketches sketch_a, sketch_b of two documents allow a link."""
-    apart = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i))))
-                 for i in range(SKETCH_WORDS)), F.lit(0))
     low, high = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    return (100 * low >= percent * high) & (
-        apart * (100 + percent) <= (low + high) * (100 - percent))
+    return F.when(100 * low >= percent * high, bits_apart("sketch_a", "sketch_b") * (100 + percent)
+                  <= (low + high) * (100 - percent)).otherwise(False)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
