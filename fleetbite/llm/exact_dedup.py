@@ -13,27 +13,28 @@ from pyspark.sql import functions as F
 SALTS = 16
 
 
-def merge_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """One row per distinct text: the columns of the row with the largest doc_id, and
-    `group_size`, the number of rows with that text.
+def merge_copies(docs: DataFrame, salts: int = SALTS, size: str = "group_size") -> DataFrame:
+    """One row per distinct text: the columns of the row with the largest doc_id, and column
+    `size`, the number of rows with that text.
 
     A null text counts as empty. A null doc_id is lower than any other; rows with equal ids
     are decided by their other columns. An empty table gives an empty result. A column named
-    group_size is replaced; all other columns must be of types that Spark can order.
+    like `size` is replaced; all other columns must be of types that Spark can order.
     """
-    docs = docs.drop("group_size")
+    docs = docs.drop(size)
     rest = [c for c in docs.columns if c not in ("doc_id", "text")]
     rows = docs.select(
         F.coalesce("text", F.lit("")).alias("_text"),
-        F.struct("doc_id", F.col("text").isNotNull().alias("_filled"), *rest).alias("_row"),
+        F.struct("doc_id", F.col("text").isNotNull().alias("filled"), F.struct(
+            F.lit(0).alias("_"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)]).alias("rest")).alias("_row"),
         F.lit(1).cast("bigint").alias("_n"),
         (F.spark_partition_id() % salts).alias("_salt"))
     keep = [F.max("_row").alias("_row"), F.sum("_n").alias("_n")]
     by_salt = rows.groupBy("_salt", F.xxhash64("_text").alias("_digest"), "_text").agg(*keep)
     merged = by_salt.groupBy("_digest", "_text").agg(*keep)
-    text = F.when(F.col("_row._filled"), F.col("_text")).alias("text")
-    return merged.select(*[text if c == "text" else F.col(f"_row.{c}").alias(c)
-                           for c in docs.columns], F.col("_n").alias("group_size"))
+    kept = {c: F.col(f"_row.rest.c{i}") for i, c in enumerate(rest)}
+    kept |= {"doc_id": F.col("_row.doc_id"), "text": F.when(F.col("_row.filled"), F.col("_text"))}
+    return merged.select(*[kept[c].alias(c) for c in docs.columns], F.col("_n").alias(size))
 
 
 def duplicate_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:

@@ -286,9 +286,45 @@ def test_languages_are_told_apart(spark):
             for lang, letters in (("xa", "abcdeu"), ("xb", "aklmou")) for _ in range(40)]
     docs = spark.createDataFrame(made + [(None, "zz"), ("xa", None)], "lang string, text string")
     model = languages.fit_languages(docs.limit(1000))
-    asked = spark.createDataFrame([("abcde deuba",), ("KLMOU koala",), (None,), ("12 !",), ("",)], "text string")
+    asked = spark.createDataFrame([("abcde deuba",), ("KLMOU koala",), (None,), ("12 !",), ("",), ("½ ²",)], "text string")
     found = [r[0] for r in asked.select(languages.predict_language(asked, model)).collect()]
-    assert [r["lang"] for r in found] == ["xa", "xb", "und", "und", "und"]
+    assert [r["lang"] for r in found] == ["xa", "xb", "und", "und", "und", "und"]
     assert all(0 <= r["score"] <= 1 for r in found)
     nothing = languages.fit_languages(docs.limit(0))
     assert asked.select(languages.predict_language(asked, nothing)["lang"]).distinct().count() == 1
+
+
+def test_language_scores_equal_a_plain_naive_bayes(spark, monkeypatch):
+    """With a bucket for nearly every n-gram, also for a text that is cut into many stretches."""
+    rng = random.Random(11)
+    made = [(lang, "".join(rng.choices(letters, k=rng.randrange(1, 90))))
+            for lang, letters in (("xa", "abcdé "), ("xb", "ABxyz€ "), ("xc", "qrstu😀")) for _ in range(30)]
+    docs = spark.createDataFrame(made, "lang string, text string")
+
+    def grams(text):
+        text = text.lower()
+        return [text[i:i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)]
+
+    buckets, counts = 1 << 23, collections.defaultdict(collections.Counter)
+    for lang, text in made:
+        counts[lang].update(grams(text))
+    totals = {lang: sum(c.values()) + 0.5 * buckets for lang, c in counts.items()}
+    monkeypatch.setattr(languages, "CHUNK_CHARS", 37)
+    model = languages.fit_languages(docs, buckets)
+    texts = [t for _, t in made] + ["abx" * 100, "a", "é€"]
+    expected = [[sum(math.log((counts[lang][g] + 0.5) / totals[lang]) for g in grams(t)) for lang in model.languages]
+                for t in texts]
+    assert model.languages == ["xa", "xb", "xc"]
+    assert model.scores(texts) == pytest.approx(np.array(expected), rel=1e-9)
+    names, chance = model.predict([None, *texts])
+    assert names[0] == "und" and names[1:] == [model.languages[int(np.argmax(e))] for e in expected]
+    assert chance[0] == 0 and (chance[1:] > 0.3).all()
+
+
+def test_language_of_a_text_beyond_one_stretch(spark):
+    docs = spark.createDataFrame([("xa", "ab " * 400_000), ("xb", "cd " * 10)], "lang string, text string")
+    model = languages.fit_languages(docs)
+    found = [tuple(r[0]) for r in docs.select(languages.predict_language(docs, model)).collect()]
+    assert found == [("xa", 1.0), ("xb", pytest.approx(1.0))]
+    one, two = (model.scores(["ab " * n])[0] - model.scores(["ab "])[0] for n in (200_001, 400_001))
+    assert two == pytest.approx(2 * one)
