@@ -19,18 +19,30 @@ from fleetbite.session import scratch_path
 LEAST_CERTAINTY = 0.5
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of `docs` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language is not recognised: those without text or letters, and
-    those that no language fits with a probability of at least LEAST_CERTAINTY."""
+    those that no language fits with a probability of at least LEAST_CERTAINTY. Where no
+    document names its language, only those without text or letters go."""
     model = languages.fit_languages(docs)
-    found = languages.predict_language(docs, model)
-    return docs.withColumn("_found", found).where(
-        (F.col("_found.lang") != "und") & (F.col("_found.score") >= LEAST_CERTAINTY)).drop("_found")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = unused(docs, "found")
+    return docs.withColumn(found, languages.predict_language(docs, model)).where(
+        (F.col(found)["lang"] != "und") & (F.col(found)["score"] >= LEAST_CERTAINTY)).drop(found)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the document with the largest id."""
-    return exact_dedup.merge_copies(docs).drop("group_size")
+    size = unused(docs, "group_size")
+    return exact_dedup.merge_copies(docs, size=size).drop(size)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +59,11 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size")).join(
         jobs.document_quality(spark, sf_dir), "doc_id", "left")
     mixed = mixing.mix_sources(sized, jobs.source_weights(docs))
-    copies = mixed.where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    times = F.coalesce("_copies", F.lit(1)).cast("int")
-    return (docs.join(copies, "doc_id", "left").where(times > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(docs.columns))
+    copies, copy = unused(docs, "copies"), unused(docs, "copy")
+    drawn = mixed.where("doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias(copies))
+    times = F.coalesce(copies, F.lit(1)).cast("int")
+    return (docs.join(drawn, "doc_id", "left").where(times > 0)
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), times))).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
