@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from fleetbite.operators import (customers, derive, forecast, quality, reports, sales, scorecard,
-                                 sketches, staff, stock, synth)
-from fleetbite.plans import feed_merge, warehouse
+from fleetbite.operators import (customers, derive, drawdown, forecast, quality, reports, sales,
+                                 scorecard, sketches, staff, stock, synth)
+from fleetbite.plans import clean_load, feed_merge, running_revenue, warehouse
 from fleetbite.schema import INVENTORY, TABLES, load_tables, missing_inputs, read_table
 from fleetbite.session import scratch_path
 from fleetbite.sources import csv_files, feed
@@ -299,6 +299,12 @@ def stock_cover_days(spark, path, as_of="2025-12-31", window=28):
     return stock.stock_cover_days(_t(spark, path), read_table(spark, path, "stock_count"), as_of, window)
 
 
+def stock_drawdown(spark, path, target=None, as_of="2025-12-31"):
+    """Which stock lots the sales of each day used up; servings per lot and day go to `target`."""
+    target = target or scratch_path(spark, "servings-taken")
+    return drawdown.stock_drawdown(_t(spark, path), read_table(spark, path, "stock_count"), target, as_of)
+
+
 # Synthetic data, sized from the tables it reads.
 
 def gen_employees(spark, path, per_truck=25, seed=42):
@@ -390,6 +396,23 @@ def generated_dataset_gate(spark, path, database=None, root=None, seed=42):
                                           database, f"{root}/warehouse", seed)
 
 
+def constraint_clean_load(spark, path, target=None):
+    """Write the rows that satisfy every key and required value to `target`; return the others."""
+    missing = missing_inputs(spark, path, TABLES)
+    if missing:
+        raise ValueError(f"missing input tables: {', '.join(missing)}")
+    return clean_load.clean_load(spark, _frames(spark, path), target or scratch_path(spark, "clean"))
+
+
+def incremental_revenue(spark, path, root=None):
+    """Add the order exports that are new to the totals stored in `root`, and return every total
+    that an export changed."""
+    root = root or scratch_path(spark, "running-revenue")
+    running_revenue.start_totals(_t(spark, path), root)
+    running_revenue.add_batches(_t(spark, path), read_table(spark, path, "order_feed"), root)
+    return running_revenue.total_changes(spark, root).where("batch_id > 0")
+
+
 def late_feed_rows(spark, path):
     return feed_stream.late_feed_rows(read_table(spark, path, "order_feed"))
 

@@ -7,6 +7,8 @@ picked by a dense index (0, 1, 2, ...) over their ids, joined back on the drawn
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +25,12 @@ LAST_NAMES = ["Alder", "Brook", "Cruz", "Dale", "Ebert", "Frost", "Grove", "Hale
               "Joss", "Kerr", "Lund", "Marsh", "Nash", "Oakes", "Pryce", "Quill", "Reyes",
               "Stone", "Thorne"]
 # Staff roles below the managers.
-STAFF_ROLES = ["Cook", "Cashier", "Prep Cook", "Server"]
+STAFF_ROLES = ["Grill", "Counter", "Fryer", "Runner", "Driver"]
 ORDER_TYPES = ["Dine-In", "Pickup", "Delivery"]
-
-# Pay, age and start-year ranges per tier (inclusive): owners, managers, staff.
-TIERS = {
-    "Owner": dict(pay=(58000, 88000), age=(28, 70), start=(2016, 2022)),
-    "Manager": dict(pay=(42000, 57000), age=(24, 62), start=(2018, 2024)),
-    "Staff": dict(pay=(24000, 41000), age=(18, 66), start=(2019, 2025)),
-}
+# From the lowest tier up: each starts PAY_STEP times higher, and pay varies by less than that.
+TIERS = ["Staff", "Manager", "Owner"]
+PAY_STEP, PAY_SPREAD = 1.5, 0.4
+YOUNGEST, OLDEST, LONGEST_SERVICE = 26, 65, 8
 
 
 def _pick(words, seed, tag, *parts):
@@ -56,10 +55,12 @@ def _rows(spark, n: int) -> DataFrame:
 
 
 def gen_employees(truck: DataFrame, per_truck: int = 25, extra: int = 0, seed: int = 42,
-                  as_of: str = "2025-12-31") -> DataFrame:
+                  as_of: str = "2025-12-31", lowest_pay: int = 28_000,
+                  roles: Sequence[str] = tuple(STAFF_ROLES)) -> DataFrame:
     """Staff for every truck: one owner (no boss), two managers under the owner, and staff
-    under one of the two managers, with pay, age and start date by tier. `extra` leftover
-    staff go to random trucks and have no boss. Ids run from 1, truck by truck."""
+    under one of the two managers. Every tier earns more than the one below it, and its youngest
+    are four years older; staff have one of `roles`. `extra` leftover staff go to random trucks
+    and have no boss. Ids run from 1, truck by truck."""
     if per_truck < 3:
         raise ValueError("per_truck must leave room for an owner and two managers (3 or more)")
     trucks = _indexed(truck.select("truck_id").distinct(), "truck_id")
@@ -76,13 +77,12 @@ def gen_employees(truck: DataFrame, per_truck: int = 25, extra: int = 0, seed: i
             .when(F.col("_tier") == "Manager", first_of_truck)
             .otherwise(first_of_truck + F.lit(1) + F.pmod(draw(seed, "emp-boss", i), F.lit(2))))
 
-    def by_tier(make):
-        out = None
-        for name, spec in TIERS.items():
-            cond = F.col("_tier") == name
-            out = F.when(cond, make(spec)) if out is None else out.when(cond, make(spec))
-        return out
-
+    level = F.array_position(F.array(*[F.lit(t) for t in TIERS]), F.col("_tier")) - 1
+    start = lowest_pay * F.pow(F.lit(PAY_STEP), level)
+    pay = start * (1 + PAY_SPREAD * F.pmod(draw(seed, "emp-pay", i), F.lit(1000)) / 1000)
+    youngest = (YOUNGEST + 4 * level) * 366
+    age = youngest + F.pmod(draw(seed, "emp-age", i), F.lit(OLDEST * 366) - youngest)
+    service = F.pmod(draw(seed, "emp-start", i), F.lit(LONGEST_SERVICE * 365))
     day = F.to_date(F.lit(as_of))
     staged = (_rows(truck.sparkSession, n_trucks * per_truck + extra)
               .withColumn("_idx", idx.cast("bigint")).withColumn("_tier", tier)
@@ -91,11 +91,10 @@ def gen_employees(truck: DataFrame, per_truck: int = 25, extra: int = 0, seed: i
         (i + 1).alias("employee_id"),
         _pick(FIRST_NAMES, seed, "emp-fn", i).alias("emp_fn"),
         _pick(LAST_NAMES, seed, "emp-ln", i).alias("emp_ln"),
-        F.date_sub(day, by_tier(lambda s: draw_between(
-            seed, "emp-age", s["age"][0] * 365, s["age"][1] * 365 + 364, i)).cast("int")).alias("emp_dob"),
-        by_tier(lambda s: _date_in_years(seed, "emp-start", *s["start"], i)).alias("emp_start_date"),
-        by_tier(lambda s: draw_between(seed, "emp-pay", *s["pay"], i)).cast("int").alias("emp_salary"),
-        F.when(F.col("_tier") == "Staff", _pick(STAFF_ROLES, seed, "emp-role", i))
+        F.date_sub(day, age.cast("int")).alias("emp_dob"),
+        F.date_sub(day, service.cast("int")).alias("emp_start_date"),
+        pay.cast("int").alias("emp_salary"),
+        F.when(F.col("_tier") == "Staff", _pick(roles, seed, "emp-role", i))
         .otherwise(F.col("_tier")).alias("role"),
         "truck_id",
         boss.cast("bigint").alias("boss_id"),

@@ -16,7 +16,7 @@ from fleetbite.sources.feed import conform_feed, reject_feed
 ORDER_COLUMNS = ["order_id", "order_date", "order_time", "order_type", "points", "customer_id"]
 
 
-def _winners(accepted: DataFrame, *keys: str) -> DataFrame:
+def feed_winners(accepted: DataFrame, *keys: str) -> DataFrame:
     """batch_id and order columns of the feed row that wins, per key."""
     ranked = F.struct("batch_id", "points", "order_date", "order_time", "order_type", "customer_id")
     return (accepted.where(F.col("order_id").isNotNull())
@@ -35,7 +35,7 @@ def order_versions(orders: DataFrame, accepted: DataFrame) -> DataFrame:
         ["order_id"])
     in_time = Window.partitionBy("order_id").orderBy(F.col("batch_id").asc_nulls_first())
     values = F.struct(*ORDER_COLUMNS[1:])
-    changes = (stored.unionByName(_winners(accepted, "order_id", "batch_id"))
+    changes = (stored.unionByName(feed_winners(accepted, "order_id", "batch_id"))
                .withColumn("_before", F.lag(values).over(in_time))
                .where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before"))))
     return changes.select(
@@ -49,7 +49,7 @@ def merge_order_feed(orders: DataFrame, accepted: DataFrame) -> DataFrame:
     The winner per id is a max over a struct ordered by the tie rules, an aggregate with
     map-side partial results, so an id re-sent many times is still combined per task.
     """
-    winners = _winners(accepted, "order_id").select(*ORDER_COLUMNS)
+    winners = feed_winners(accepted, "order_id").select(*ORDER_COLUMNS)
     kept = (orders.select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
             .join(winners.select("order_id"), "order_id", "left_anti"))
     return kept.unionByName(winners)

@@ -82,10 +82,11 @@ def test_generated_staff_follow_the_hierarchy(spark):
     for r in rows.values():
         if r["role"] == "Manager":
             assert rows[r["boss_id"]]["role"] == "Owner"
-            assert 45000 <= r["emp_salary"] <= 60000
+            assert r["emp_salary"] < rows[r["boss_id"]]["emp_salary"]
         elif r["role"] != "Owner" and r["employee_id"] <= 100:
             assert rows[r["boss_id"]]["role"] == "Manager"
             assert rows[r["boss_id"]]["truck_id"] == r["truck_id"]
+            assert 28_000 <= r["emp_salary"] < rows[r["boss_id"]]["emp_salary"]
     assert rows[101]["boss_id"] is None and rows[102]["boss_id"] is None
     again = synth.gen_employees(truck.repartition(3), per_truck=25, extra=2, seed=7)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, emp.collect()))
