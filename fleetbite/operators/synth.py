@@ -7,7 +7,7 @@ picked by a dense index (0, 1, 2, ...) over their ids, joined back on the drawn
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -247,19 +247,24 @@ def complete_trucks(truck: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def generate_tables(truck: DataFrame, staff: int = 25, customers: int = 15, orders: int = 25,
-                    lots: int = 24, dishes: tuple[int, int] = (7, 9), seed: int = 42) -> Tables:
+                    lots: int = 24, dishes: tuple[int, int] = (7, 9), seed: int = 42,
+                    keep: Callable[[str, DataFrame], DataFrame] = lambda name, df: df) -> Tables:
     """A whole data set of the seven tables for the given trucks, every step a Spark job:
     menus flattened to consecutive item ids, staff by tier, owners derived from the staff,
-    patrons, orders with lines and points, and stock lots. Sizes are per truck."""
+    patrons, orders with lines and points, and stock lots. Sizes are per truck.
+
+    Later tables are made from earlier ones. `keep` may store each table and return it as
+    stored, so that it is made only once."""
     truck = complete_trucks(truck, seed)
     n = truck.count()
-    menu_item = flatten_menu(gen_menus(truck, *dishes, seed=seed))
-    employee = gen_employees(truck, staff, seed=seed)
+    menu_item = keep("menu_item", flatten_menu(gen_menus(truck, *dishes, seed=seed)))
+    employee = keep("employee", gen_employees(truck, staff, seed=seed))
     bundle = Tables(truck=truck, employee=employee, patron=None, menu_item=menu_item,
                     food_order=None, order_has_menu_item=None, inventory=None)
-    truck = truck.drop("owner_id").join(assign_owners(bundle), "truck_id", "left").select(
-        "truck_id", "restaurant_name", "food_type", "owner_id")
-    patron = gen_customers(truck, customers * n, seed)
+    truck = keep("truck", truck.drop("owner_id").join(assign_owners(bundle), "truck_id", "left").select(
+        "truck_id", "restaurant_name", "food_type", "owner_id"))
+    patron = keep("patron", gen_customers(truck, customers * n, seed))
     food_order, lines = gen_orders(patron, menu_item, orders * n, seed)
-    return bundle.replace(truck=truck, patron=patron, food_order=food_order, order_has_menu_item=lines,
-                          inventory=gen_inventory(menu_item, lots * n, seed))
+    return bundle.replace(truck=truck, patron=patron, food_order=keep("food_order", food_order),
+                          order_has_menu_item=keep("order_has_menu_item", lines),
+                          inventory=keep("inventory", gen_inventory(menu_item, lots * n, seed)))

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbite.operators.quality import QualityGateFailed, quality_gate, quality_report
+from fleetbite.operators.quality import QualityGateFailed, quality_gate
 from fleetbite.operators.synth import generate_tables
 from fleetbite.schema import TABLES
 from fleetbite.sources.csv_files import csv_export, csv_load, type_columns
@@ -115,6 +115,12 @@ def full_refresh(spark: SparkSession, tables: Mapping[str, DataFrame], staging:
     QualityGateFailed is raised after every check has been reported; its `row_counts`
     attribute holds the same rows. A missing input fails before anything is written.
     """
+    return refresh_and_check(spark, tables, staging, database, location)[0]
+
+
+def refresh_and_check(spark: SparkSession, tables: Mapping[str, DataFrame], staging: str, database: str,
+                      location: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The work of `full_refresh`: the rows written per table, and the report of the gate."""
     missing = [n for n in TABLES if tables.get(n) is None]
     if missing:
         raise ValueError(f"missing input tables: {', '.join(missing)}")
@@ -127,16 +133,20 @@ def full_refresh(spark: SparkSession, tables: Mapping[str, DataFrame], staging:
     mart_views(spark, database)
     loaded = {name: spark.table(f"`{database}`.`{name}`") for name in TABLES}
     try:
-        quality_gate(loaded)
+        report = quality_gate(loaded)
     except QualityGateFailed as failure:
         failure.row_counts = counts
         raise
-    return counts
+    return counts, report
 
 
 def generate_and_refresh(spark: SparkSession, truck: DataFrame, staging: str, database: str,
                          location: str | None = None, seed: int = 42) -> DataFrame:
     """Generate all seven tables for the given trucks, load them by `full_refresh` and return
     the report of its quality gate. Raises QualityGateFailed if a rule fails."""
-    full_refresh(spark, generate_tables(truck, seed=seed).by_name(), staging, database, location)
-    return quality_report({name: spark.table(f"`{database}`.`{name}`") for name in TABLES})
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{staging}/generated/{name}")
+        return spark.read.parquet(f"{staging}/generated/{name}")
+
+    tables = generate_tables(truck, seed=seed, keep=keep).by_name()
+    return refresh_and_check(spark, tables, staging, database, location)[1]
