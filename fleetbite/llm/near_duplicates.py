@@ -234,14 +234,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     keys = docs.mapInArrow(_keys(percent, spark.sparkContext.broadcast(seen), id_filter(copies.select("id"))),
                            "key bigint, doc_id bigint")
     same = Window.partitionBy("key")
-    shared = (keys.withColumn("first", F.min("doc_id").over(same))
-              .withColumn("members", F.count(F.lit(1)).over(same))
-              .where("members > 1").checkpoint())
-    # Each key's documents are compared with its lowest one. Where that leaves more than one
+    shared = keys.withColumn("members", F.count(F.lit(1)).over(same)).where("members > 1").checkpoint()
+    # Each key's documents are compared with one of them: the one that shares most blocks with
+    # others, as the original of many edited copies does. Where that leaves more than one
     # component among them, documents of different components are compared as well.
+    common = shared.groupBy("doc_id").agg(F.sum("members").alias("common"))
+    centres = shared.join(common, "doc_id").groupBy("key").agg(
+        F.max(F.struct("common", (-F.col("doc_id")).alias("id"))).alias("best")).select("key", (-F.col("best.id")).alias("centre"))
     a, b = [copies.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"),
                          F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
-    pairs = (shared.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    pairs = (shared.join(centres, "key").where("centre <> doc_id")
+             .select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
              .distinct().join(a, "a").join(b, "b").where(may_link(percent)).select("a", "b").checkpoint())
     repeated = copies.where("copies > 1").select("digest", F.col("id").alias("first"))
     several = sizes.groupBy("id").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high")
