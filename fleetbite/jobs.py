@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from fleetbite.operators import (customers, derive, drawdown, forecast, quality, reports, sales,
-                                 scorecard, sketches, staff, stock, synth)
+from fleetbite.operators import (breaks, customers, derive, drawdown, forecast, purchasing, quality,
+                                 reports, sales, scorecard, sketches, staff, stock, synth)
 from fleetbite.plans import clean_load, feed_merge, running_revenue, warehouse
 from fleetbite.schema import INVENTORY, TABLES, load_tables, missing_inputs, read_table
 from fleetbite.session import scratch_path
@@ -119,6 +119,10 @@ def item_pairs(spark, path, min_orders=5):
     return sales.item_pairs(_t(spark, path), min_orders)
 
 
+def frequent_baskets(spark, path, min_orders=5, min_items=3):
+    return sales.frequent_baskets(_t(spark, path), min_orders, min_items)
+
+
 def item_pair_affinity(spark, path, min_orders=5):
     return sales.item_pair_affinity(_t(spark, path), min_orders)
 
@@ -175,6 +179,10 @@ def reporting_chain(spark, path):
     return staff.reporting_chain(_t(spark, path))
 
 
+def subtree_payroll(spark, path):
+    return staff.subtree_payroll(_t(spark, path))
+
+
 def assign_owners(spark, path):
     return staff.assign_owners(_t(spark, path))
 
@@ -279,12 +287,20 @@ def approx_top_items(spark, path, share=0.01):
     return sketches.approx_top_items(read_table(spark, path, "order_has_menu_item"), share)
 
 
-def weekly_demand_trend(spark, path, min_weeks=8):
-    return forecast.weekly_demand_trend(_t(spark, path), min_weeks)
+def weekly_demand_trend(spark, path, min_weeks=8, as_of=None):
+    return forecast.weekly_demand_trend(_t(spark, path), min_weeks, as_of)
+
+
+def demand_forecast(spark, path, horizon=4, as_of="2025-12-28"):
+    return forecast.demand_forecast(_t(spark, path), horizon, as_of)
+
+
+def purchase_plan(spark, path, as_of="2025-12-28", horizon=4):
+    return purchasing.purchase_plan(_t(spark, path), read_table(spark, path, "stock_count"), as_of, horizon)
 
 
-def demand_forecast(spark, path, horizon=4):
-    return forecast.demand_forecast(_t(spark, path), horizon)
+def sales_breaks(spark, path, min_days=14):
+    return breaks.sales_breaks(_t(spark, path), min_days)
 
 
 def customer_retention(spark, path):

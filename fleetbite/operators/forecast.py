@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbite.functions.exprs import week_start
+from fleetbite.functions.exprs import as_date, week_start
 from fleetbite.operators.sales import distinct_lines, distinct_orders
 from fleetbite.schema import Tables
 
@@ -17,21 +17,27 @@ from fleetbite.schema import Tables
 WEEK_ZERO = "2023-01-02"
 
 
-def weekly_units(t: Tables) -> DataFrame:
-    """Units sold per (menu item, week index) over distinct lines joined to their orders."""
+def weekly_units(t: Tables, as_of=None) -> DataFrame:
+    """Units sold per (menu item, week index) over distinct lines joined to their orders. With
+    `as_of`, only weeks that have ended by that day count."""
+    dated = F.col("order_date").isNotNull()
+    if as_of is not None:
+        day = as_date(as_of)
+        dated = F.col("order_date") <= F.date_sub(day, (F.weekday(day) + 1) % 7)
     week = F.floor(F.datediff(week_start("order_date"), F.to_date(F.lit(WEEK_ZERO))) / 7)
     return (
         distinct_lines(t)
-        .join(distinct_orders(t, "order_date").where(F.col("order_date").isNotNull()), "order_id")
+        .join(distinct_orders(t, "order_date").where(dated), "order_id")
         .groupBy("menu_item_id", week.cast("int").alias("week_index"))
         .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"))
     )
 
 
-def weekly_demand_trend(t: Tables, min_weeks: int = 8) -> DataFrame:
+def weekly_demand_trend(t: Tables, min_weeks: int = 8, as_of=None) -> DataFrame:
     """Per item with at least `min_weeks` weeks from its first to its last week with sales:
-    the weeks, total units, and slope and intercept of units on week index (zeros filled)."""
-    per_item = weekly_units(t).groupBy("menu_item_id").agg(
+    the weeks, total units, and slope and intercept of units on week index (zeros filled).
+    With `as_of`, only weeks that have ended by that day count."""
+    per_item = weekly_units(t, as_of).groupBy("menu_item_id").agg(
         F.min("week_index").alias("a"), F.max("week_index").alias("b"),
         F.sum("units").alias("sy"),
         F.sum(F.col("units").cast("double") * F.col("week_index")).alias("sxy"),
@@ -70,22 +76,19 @@ FROM s GROUP BY menu_item_id
 """
 
 
-def demand_forecast(t: Tables, horizon: int = 4) -> DataFrame:
-    """Forecast units per item for the `horizon` weeks after the last week with any sales,
-    from each item's linear trend, floored at zero. An item sold in a single week, which has
-    no slope, is expected to sell as much again."""
-    trend = weekly_demand_trend(t, min_weeks=1)
-    last_week = weekly_units(t).agg(F.max("week_index")).scalar()
-    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h")
+def demand_forecast(t: Tables, horizon: int = 4, as_of=None) -> DataFrame:
+    """Forecast units per item for the `horizon` weeks that start after `as_of`, from each item's
+    linear trend over the weeks that have ended by then, floored at zero. An item sold in a single
+    week, which has no slope, is expected to sell as much again."""
+    day = as_date(as_of)
+    trend = weekly_demand_trend(t, min_weeks=1, as_of=day)
     single = F.col("weeks") == 1
-    slope = F.when(single, F.lit(0.0)).otherwise(F.col("slope")).alias("slope")
-    intercept = F.when(single, F.col("total_units").cast("double")).otherwise(
-        F.col("intercept")).alias("intercept")
-    return trend.select("menu_item_id", slope, intercept, ahead).select(
-        "menu_item_id",
-        (last_week + F.col("_h")).cast("int").alias("week_index"),
-        F.date_add(F.to_date(F.lit(WEEK_ZERO)), ((last_week + F.col("_h")) * 7).cast("int"))
-        .alias("week_start"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (last_week + F.col("_h")))
-        .alias("forecast_units"),
-    )
+    slope = F.when(single, F.lit(0.0)).otherwise(F.col("slope"))
+    intercept = F.when(single, F.col("total_units").cast("double")).otherwise(F.col("intercept"))
+    weeks = F.transform(F.sequence(F.lit(0), F.lit(horizon - 1)),
+                        lambda i: F.date_add(day, 7 - F.weekday(day) + 7 * i))
+    index = (F.datediff("week_start", F.to_date(F.lit(WEEK_ZERO))) / 7).cast("int")
+    return (trend.select("menu_item_id", slope.alias("slope"), intercept.alias("intercept"),
+                         F.explode(weeks).alias("week_start"))
+            .select("menu_item_id", index.alias("week_index"), "week_start",
+                    F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * index).alias("forecast_units")))

@@ -8,12 +8,14 @@ row, and orders and patrons on their id (rows equal in that id are copies).
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbite.functions.exprs import (left_join_keyed, line_value, month_start, order_type_label,
                                        valid_time)
 from fleetbite.schema import Tables
+from fleetbite.session import ensure_checkpoint_dir
 
 
 def distinct_lines(t: Tables) -> DataFrame:
@@ -260,6 +262,21 @@ def item_pairs(t: Tables, min_orders: int = 5) -> DataFrame:
     )
 
 
+def frequent_baskets(t: Tables, min_orders: int = 5, min_items: int = 3) -> DataFrame:
+    """Sets of at least `min_items` dishes found together in at least `min_orders` orders: the
+    dishes by id, and the number of orders. Orders with fewer dishes cannot hold such a set, so
+    only the others are mined."""
+    ensure_checkpoint_dir(t.order_has_menu_item.sparkSession)
+    baskets = (t.order_has_menu_item.where("order_id is not null and menu_item_id is not null")
+               .groupBy("order_id").agg(F.collect_set("menu_item_id").alias("items"))
+               .where(F.size("items") >= min_items).select("items").checkpoint())
+    # The share is set between two whole numbers of orders, so rounding cannot move the limit.
+    share = min(1.0, (min_orders - 0.5) / max(1, baskets.count()))
+    found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
+    return (found.where((F.size("items") >= min_items) & (F.col("freq") >= min_orders))
+            .select(F.array_sort("items").alias("items"), F.col("freq").alias("order_count")))
+
+
 def item_pair_affinity(t: Tables, min_orders: int = 5) -> DataFrame:
     """Item pairs bought together in at least `min_orders` orders, with market-basket
     measures over all baskets (orders with at least one item): support (share of baskets

@@ -96,6 +96,41 @@ def reporting_chain(t: Tables) -> DataFrame:
     )
 
 
+def subtree_payroll(t: Tables) -> DataFrame:
+    """Number and total pay of everyone below each employee, at any distance.
+
+    Every employee first stands for themselves and points to their boss. In each round, what an
+    employee stands for is added to the one they point to, and the pointer jumps to where that
+    one points, so the levels covered double. Employees whose chain of bosses returns to
+    themselves have no people below them in a strict sense: `in_cycle`, with null figures. A
+    missing salary counts as zero, and a boss id that names no employee as no boss.
+    """
+    ensure_checkpoint_dir(t.employee.sparkSession)
+    staff = t.employee.select("employee_id", "boss_id", "emp_salary").dropDuplicates(["employee_id"])
+    bosses = staff.select(F.col("employee_id").alias("boss_id"), F.col("employee_id").alias("up"))
+    pay = F.coalesce("emp_salary", F.lit(0)).cast("decimal(38,0)")
+    state = staff.join(bosses, "boss_id", "left").select(
+        "employee_id", "up", F.lit(1).cast("decimal(38,0)").alias("people"), pay.alias("pay")).checkpoint()
+    levels, n = 1, state.count()
+    # After as many levels as there are employees, only those below or on a cycle still point up.
+    while levels <= n and not state.where("up is not null").isEmpty():
+        gained = state.where("up is not null").groupBy(F.col("up").alias("employee_id")).agg(
+            F.sum("people").alias("more_people"), F.sum("pay").alias("more_pay"))
+        jumps = state.select(F.col("employee_id").alias("up"), F.col("up").alias("next"))
+        state = (state.join(jumps, "up", "left").join(gained, "employee_id", "left").select(
+            "employee_id", F.col("next").alias("up"),
+            (F.col("people") + F.coalesce("more_people", F.lit(0))).cast("decimal(38,0)").alias("people"),
+            (F.col("pay") + F.coalesce("more_pay", F.lit(0))).cast("decimal(38,0)").alias("pay")).checkpoint())
+        levels *= 2
+    # That far up a chain without a top lies the cycle itself, and every member of it is reached.
+    cycle = state.where("up is not null").select(F.col("up").alias("employee_id"), F.lit(True).alias("in_cycle")).distinct()
+    own = staff.select("employee_id", pay.alias("own"))
+    below = ~F.col("in_cycle")
+    return (state.join(cycle, "employee_id", "left").fillna(False, ["in_cycle"]).join(own, "employee_id").select(
+        "employee_id", F.when(below, F.col("people") - 1).cast("bigint").alias("people_below"),
+        F.when(below, F.col("pay") - F.col("own")).cast("bigint").alias("pay_below"), "in_cycle"))
+
+
 def assign_owners(t: Tables) -> DataFrame:
     """Each truck's owner derived from staff: the greatest employee id of that truck with role
     exactly 'Owner' and no boss; null when there is none. Stored owner_id is ignored."""

@@ -83,6 +83,19 @@ WHERE l.truck_id IS NOT NULL AND l.truck_id <> mi.truck_id
 """
 
 
+def lots_on_hand(t: Tables, stock_count: DataFrame, as_of=None) -> DataFrame:
+    """Lots that have not expired on `as_of`, with the servings of their latest count by then (of
+    counts on one day, the one entered last). Lots without a count are left out."""
+    day = as_date(as_of)
+    counted = (stock_count.where(F.col("servings").isNotNull() & F.col("item_id").isNotNull()
+                                 & (F.col("count_date") <= day))
+               .groupBy("item_id").agg(F.max(F.struct("count_date", "count_id", "servings")).alias("last"))
+               .select("item_id", "last.servings"))
+    return (_lots(t, "expiration_date", "truck_id", "menu_item_id")
+            .where(F.col("expiration_date").isNull() | (F.col("expiration_date") >= day))
+            .join(counted, "item_id"))
+
+
 def stock_cover_days(t: Tables, stock_count: DataFrame, as_of=None, window: int = 28) -> DataFrame:
     """Per menu item, how many days its stock on hand lasts at the rate of sale of the last
     `window` days.
@@ -92,13 +105,7 @@ def stock_cover_days(t: Tables, stock_count: DataFrame, as_of=None, window: int
     `cover_days` is null for items without sales.
     """
     day = as_date(as_of)
-    counted = (stock_count.where(F.col("servings").isNotNull() & F.col("item_id").isNotNull()
-                                 & (F.col("count_date") <= day))
-               .groupBy("item_id").agg(F.max(F.struct("count_date", "count_id", "servings")).alias("last"))
-               .select("item_id", "last.servings"))
-    on_hand = (_lots(t, "expiration_date", "truck_id", "menu_item_id")
-               .where(F.col("expiration_date").isNull() | (F.col("expiration_date") >= day))
-               .join(counted, "item_id").groupBy("menu_item_id", "truck_id")
+    on_hand = (lots_on_hand(t, stock_count, day).groupBy("menu_item_id", "truck_id")
                .agg(F.sum("servings").alias("servings")))
     recent = distinct_orders(t, "order_date").where(
         F.col("order_date").between(F.date_sub(day, window - 1), day)).select("order_id")

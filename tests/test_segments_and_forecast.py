@@ -45,8 +45,10 @@ def test_segments_follow_the_rules_in_order(spark, folder):
 
 
 def test_forecast_projects_each_items_trend(spark, folder):
-    trend = {r["menu_item_id"]: r for r in jobs.weekly_demand_trend(spark, folder, min_weeks=1).collect()}
-    rows = jobs.demand_forecast(spark, folder, horizon=4).collect()
+    trend = {r["menu_item_id"]: r for r in jobs.weekly_demand_trend(
+        spark, folder, min_weeks=1, as_of="2025-12-28").collect()}
+    rows = jobs.demand_forecast(spark, folder, horizon=4, as_of="2025-12-28").collect()
+    assert str(min(r["week_start"] for r in rows)) == "2025-12-29"
     weeks = sorted({r["week_index"] for r in rows})
     assert len(weeks) == 4 and weeks == list(range(weeks[0], weeks[0] + 4))
     assert {r["menu_item_id"] for r in rows} == set(trend)
