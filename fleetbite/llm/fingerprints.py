@@ -3,6 +3,7 @@
 A fingerprint keeps every hash of a five-word shingle that lies below a fixed fraction of the
 hash range, and always the lowest one. The same hashes are kept wherever a passage occurs, so
 fingerprints can be merged, and show how much of a short text lies within a long one.
+Hashes have 40 bits, the highest of 64, so that a fingerprint takes less room than its text.
 """
 
 from __future__ import annotations
@@ -11,9 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
+HASH_BITS = 40
 FRACTION = 1 / 2
 
 
+def shingle_hash(*words) -> Column:
+    """The highest HASH_BITS bits of a 64-bit hash; the others are zero."""
+    return F.xxhash64(*words).bitwiseAND(F.lit(-(1 << (64 - HASH_BITS))))
+
+
 def add_fingerprint(docs: DataFrame, text: str, out: str, shingle: int = SHINGLE,
                     fraction: float = FRACTION) -> DataFrame:
     """Add column `out`: the sorted distinct hashes kept of column `text`, as array<bigint>.
@@ -27,10 +34,10 @@ def add_fingerprint(docs: DataFrame, text: str, out: str, shingle: int = SHINGLE
     highest = -(2**63) + int(2**64 * fraction)
     n = F.size("_fp_words")
     later = [F.get("_fp_words", F.lit(i)) for i in range(shingle)]
-    whole = F.xxhash64(*later)
+    whole = shingle_hash(*later)
     each = F.transform(
         F.slice("_fp_words", F.lit(1), F.greatest(n - F.lit(shingle - 1), F.lit(0))),
-        lambda word, i: F.xxhash64(word, *[F.get("_fp_words", i + j) for j in range(1, shingle)]))
+        lambda word, i: shingle_hash(word, *[F.get("_fp_words", i + j) for j in range(1, shingle)]))
     hashes = F.when(n >= shingle, each).when(n > 0, F.array(whole)).otherwise(
         F.array().cast("array<bigint>"))
     kept = F.filter("_fp_hashes", lambda h: h < F.lit(highest))
@@ -67,5 +74,13 @@ def merge(a: str, b: str, fraction: float = FRACTION) -> Column:
 
 
 def as_text(fingerprint: str) -> Column:
-    """A fingerprint as a string of hexadecimal hashes."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.hex(h)), ".")
+    """A fingerprint as a string: the Base64 form of its hashes, five bytes each."""
+    digits = F.transform(fingerprint, lambda h: F.lpad(
+        F.hex(F.shiftrightunsigned(h, 64 - HASH_BITS)), HASH_BITS // 4, "0"))
+    return F.base64(F.unhex(F.array_join(digits, "")))
+
+
+def from_text(text: str) -> Column:
+    """The fingerprint that `as_text` made a string of."""
+    digits = F.regexp_extract_all(F.hex(F.unbase64(text)), F.lit(f"(.{{{HASH_BITS // 4}}})"), F.lit(1))
+    return F.transform(digits, lambda d: F.shiftleft(F.conv(d, 16, 10).cast("bigint"), 64 - HASH_BITS))
