@@ -37,6 +37,21 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met:",
     ],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written "
+        "permission.",
+    ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event "
+        "will the authors be held liable for any damages arising from the use of this software.",
+    ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file "
+        "LICENSE_1_0.txt or copy at http://www.boost.org/LICENSE_1_0.txt)",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
@@ -158,30 +173,42 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
 
     Returns doc_id, license (the best match; ties by name, null if none), similarity (0 if
     none) and licenses (all that match, by name). Of licenses that match the same passage, only
-    the likest counts. A null or empty text, or one of a single word, matches nothing.
+    the likest counts. A null or empty text, or one of a single word, matches nothing. An empty
+    table gives an empty one. Texts of any length are scanned whole, in time that grows with them.
     Rows that share a doc_id get the matches of all of them. Other columns are ignored.
     """
-    spark = docs.sparkSession
     rows = [(name, pairs, math.ceil(len(pairs) * similarity / (2 - similarity) - 1e-9),
              math.floor(n * (2 - similarity) / similarity + 1e-9))
             for name, pairs, n in template_pairs(templates)]
-    known = spark.createDataFrame(rows, "license string, words array<string>, least int, longest int").select(
-        "license", "least", "longest", F.transform("words", lambda p: F.xxhash64(
-            F.substring_index(p, " ", 1), F.substring_index(p, " ", -1))).alias("template"))
-    every = F.array(*[F.xxhash64(*map(F.lit, p.split())) for p in sorted({p for r in rows for p in r[1]})])
+
+    def hashed(pairs) -> Column:
+        return F.array(*[F.xxhash64(*map(F.lit, p.split())) for p in sorted(pairs)])
+
+    known = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(least).alias("least"), F.lit(longest).alias("longest"),
+                               hashed(pairs).alias("template")) for name, pairs, least, longest in rows])
+    every = hashed({p for row in rows for p in row[1]})
+    # Two passages that overlap both reach into one cell, and a cell holds few of them.
+    cell = max(longest for *_, longest in rows)
+    passage = ["license", "similarity", "start", "end"]
     found = (docs.where("text is not null")
              .select("doc_id", F.monotonically_increasing_id().alias("row"), words_of("text").alias("words"))
              .select("doc_id", "row", word_pairs("words").alias("pairs"))
              .withColumn("hits", F.array_intersect("pairs", every))
-             .join(F.broadcast(known), F.size(F.array_intersect("hits", "template")) >= F.col("least"))
+             .where(F.size("hits") > 0)
+             .select("doc_id", "row", "pairs", F.inline(F.filter(known, lambda t: (t["least"] <= F.size("hits")) & (
+                 F.size(F.array_intersect("hits", t["template"])) >= t["least"]))))
              .withColumn("places", F.filter(F.sequence(F.lit(1), F.size("pairs")), lambda i: F.array_contains(
                  F.col("template"), F.get("pairs", i - 1))))
-             .select("doc_id", "row", "license", F.explode(best_passages()).alias("match"))
-             .where(F.col("match.similarity") >= similarity)
-             .groupBy("doc_id", "row").agg(F.collect_list(F.struct("license", "match.*")).alias("matches"))
-             .select("doc_id", F.explode(F.filter("matches", lambda m: ~F.exists(
-                 "matches", lambda other: outdone(m, other)))).alias("match"))
-             .select("doc_id", "match.license", "match.similarity"))
+             .select("doc_id", "row", "license", F.inline(best_passages()))
+             .where(F.col("similarity") >= similarity)
+             .withColumn("cell", F.explode(F.array_distinct(F.transform(
+                 F.array("start", "end"), lambda at: F.floor(at / cell)))))
+             .groupBy("doc_id", "row", "cell").agg(F.collect_list(F.struct(*passage)).alias("matches"))
+             .select("doc_id", "row", F.inline(F.transform("matches", lambda m: F.struct(
+                 *[m[c].alias(c) for c in passage],
+                 F.exists("matches", lambda other: outdone(m, other)).alias("beaten")))))
+             .groupBy("doc_id", "row", *passage).agg(F.bool_or("beaten").alias("beaten"))
+             .where("not beaten"))
     per_doc = (found.groupBy("doc_id", "license").agg(F.max("similarity").alias("similarity"))
                .groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("licenses"),
                                       F.min(F.struct(-F.col("similarity"), "license")).alias("best")))

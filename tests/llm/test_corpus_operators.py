@@ -239,6 +239,50 @@ def test_license_notices_are_found(spark):
                      4: none, 5: none, 6: ("ISC", ["ISC"])}
 
 
+def test_licenses_equal_a_search_of_all_passages(spark):
+    draw = random.Random(11)
+    notice = "a b c d e f g h i j k l"
+    texts = []
+    for _ in range(120):
+        words = notice.split()
+        for _ in range(draw.randint(0, 4)):
+            words[draw.randrange(len(words))] = draw.choice("abxyz")
+        texts.append(" ".join(draw.choices("abcxyz", k=draw.randint(0, 9)) + words + draw.choices("abklyz", k=5)))
+
+    def likest(text):
+        def pairs(words):
+            return set(zip(words, words[1:]))
+        words, known = text.split(), pairs(notice.split())
+        return max(2 * len(pairs(words[i:j]) & known) / (len(pairs(words[i:j])) + len(known))
+                   for i in range(len(words)) for j in range(i + 2, len(words) + 1))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("license", F.lit(1))
+    found = {r["doc_id"]: r["similarity"] for r in licenses.scan_licenses(docs, {"own": [notice]}).collect()}
+    best = {i: likest(text) for i, text in enumerate(texts)}
+    assert found == pytest.approx({i: b if b >= 0.8 else 0 for i, b in best.items()})
+    assert 10 < sum(b >= 0.8 for b in best.values()) < 110
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_long_texts_full_of_notices_keep_the_likest_license(spark):
+    gpl, lgpl = licenses.TEMPLATES["GPL-3.0"][1], licenses.TEMPLATES["LGPL-3.0"][1]
+    docs = spark.createDataFrame([(1, f"{gpl} and more words " * 400), (2, f"{lgpl} then {gpl} " * 200)],
+                                 "doc_id long, text string")
+    found = {r["doc_id"]: list(r["licenses"]) for r in licenses.scan_licenses(docs).collect()}
+    assert found == {1: ["GPL-3.0"], 2: ["GPL-3.0", "LGPL-3.0"]}
+
+
+def test_fingerprints_are_shorter_than_texts_and_can_be_read_back(spark):
+    draw = random.Random(2)
+    texts = [" ".join(draw.choice(["words", "of", "several", "lengths", "and"]) + str(draw.randrange(99))
+                      for _ in range(n)) for n in (0, 3, 40, 4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = fingerprints.add_fingerprint(docs, "text", "own").withColumn("stored", fingerprints.as_text("own"))
+    rows = prints.select("text", "own", "stored", fingerprints.from_text("stored").alias("read")).collect()
+    assert len(rows) == 4 and all(r["own"] == r["read"] for r in rows)
+    assert all(2 * len(r["stored"]) < len(r["text"]) for r in rows if len(r["text"]) > 100)
+
+
 def test_licenses_inside_longer_text_are_told_apart(spark):
     gpl2 = licenses.TEMPLATES["GPL-2.0"][1]
     mit = licenses.TEMPLATES["MIT"][3]
