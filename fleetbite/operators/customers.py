@@ -62,9 +62,11 @@ FROM (SELECT DISTINCT customer_id FROM patron) p LEFT JOIN c ON p.customer_id =
 """
 
 
-def _score(count_col: str, n_col: str) -> F.Column:
-    """1 + floor(5 (r - 1) / n) with r = 1 + the count of customers ranked strictly before."""
-    return (F.lit(1) + F.floor(F.lit(5) * F.col(count_col) / F.col(n_col))).cast("int")
+def _score(measure: int) -> F.Column:
+    """1 + floor(5 (r - 1) / n) with r = 1 + the count of customers ranked strictly before. All
+    _n customers precede in each earlier measure."""
+    before = F.max(F.when(F.col("_key.measure") == measure, F.col("_before"))) - measure * F.max("_n")
+    return (F.lit(1) + F.floor(F.lit(5) * before / F.max("_n"))).cast("int")
 
 
 def customer_rfm(t: Tables, as_of=None) -> DataFrame:
@@ -72,7 +74,8 @@ def customer_rfm(t: Tables, as_of=None) -> DataFrame:
     an order on or before `as_of`, each scored 1 to 5 by rank; ties share a score.
 
     Ranks come from `weight_before`, which ranks distinct values across the cluster instead
-    of sorting every customer in one task.
+    of sorting every customer in one task. The values of all three measures are ranked together,
+    one measure after the other.
     """
     day = as_date(as_of)
     base = (
@@ -85,18 +88,19 @@ def customer_rfm(t: Tables, as_of=None) -> DataFrame:
         )
         .join(distinct_patrons(t), "customer_id", "left_semi")
     )
-    # One row per customer, read by the three rankings below: materialize it once.
+    # One row per customer, read more than once below: materialize it.
     ensure_checkpoint_dir(base.sparkSession)
     base = base.checkpoint(eager=True)
     n = base.agg(F.count(F.lit(1))).scalar()
-    ranked = weight_before(base, "recency_days", "_r_before", descending=True)
-    ranked = weight_before(ranked, "frequency", "_f_before")
-    ranked = weight_before(ranked, "monetary", "_m_before")
-    return ranked.withColumn("_n", n).select(
+    measures = [-F.col("recency_days"), F.col("frequency"), F.col("monetary")]
+    keys = base.select("customer_id", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("measure"), value.cast("decimal(27,2)").alias("value"))
+        for i, value in enumerate(measures)])).alias("_key"))
+    scores = weight_before(keys, "_key", "_before").withColumn("_n", n).groupBy("customer_id").agg(
+        _score(0).alias("r_score"), _score(1).alias("f_score"), _score(2).alias("m_score"))
+    return base.join(scores, "customer_id").select(
         "customer_id", F.col("recency_days").cast("int").alias("recency_days"), "frequency",
-        "monetary", _score("_r_before", "_n").alias("r_score"),
-        _score("_f_before", "_n").alias("f_score"), _score("_m_before", "_n").alias("m_score"),
-    )
+        "monetary", "r_score", "f_score", "m_score")
 
 
 CUSTOMER_RFM_SQL = """
