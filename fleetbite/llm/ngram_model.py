@@ -1,11 +1,15 @@
 """A smoothed trigram model of a corpus, kept as a trie in mapped files.
 
-The trie has three levels: all words with their counts and numbers; contexts of one or two words;
-and the words that follow each context. Every level is an Elias-Fano set. A follower is stored
-relative to the place of its context in the level above, so all followers of a context lie
-together and are searched there. Probabilities are discounted counts, rounded down to 16 bits,
-and what they leave is shared out by the shorter context (interpolated absolute discounting).
-Levels are cut into parts by hash, which tasks write to the shared folder and map when scoring.
+Words are numbered. The first level of the trie holds words, the second the words that follow
+each of them, the third the words that follow each such pair. Every level is an Elias-Fano set of
+numbers made of a place in the level above and a word: the marks of its high bits point from each
+context to the range of its successors, and only that range is searched. Probabilities are
+discounted counts, rounded down to 16 bits, and what they leave is shared out by the shorter
+context (interpolated absolute discounting).
+
+The trie is cut into parts of about equal numbers of tokens, in the order of its word sequences. A
+frequent word or pair is therefore spread over as many parts as it needs. Only the first and the last
+context of a part can go on in another one; their totals are added up and kept with the model.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ CHUNK_TOKENS = 500_000
 COUNTED_TOKENS = 2_000_000
 PART_TOKENS = 4_000_000
 HELD = 2_000_000
+HELD_BYTES = 300_000_000
 END = scramble(np.array([1], np.uint64))
 STEPS = 2048
 PROBABILITIES = np.append(2.0 ** (-np.arange(65535) / STEPS), 0.0)
@@ -126,25 +131,6 @@ def token_chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_TOKENS,
         yield ids, np.array([len(h) for h in held]), np.concatenate(held)
 
 
-def contexts(number: np.ndarray, lengths: np.ndarray, bits: int) -> Iterator[np.ndarray]:
-    """Both contexts of each token, from the numbers of all tokens: the word before, then the two
-    words before; 0 where a word is missing or unknown. An end also stands before each document."""
-    starts = np.cumsum(lengths) - lengths
-    before = np.concatenate([number[:1], number[:-1]])
-    before[starts] = number[starts[0] + lengths[0] - 1]
-    yield before
-    second = np.concatenate([before[:1], before[:-1]])
-    second[starts] = 0
-    yield np.where((second > 0) & (before > 0), second << np.uint64(bits) | before, np.uint64(0))
-
-
-def spread(context: np.ndarray, bits: int) -> np.ndarray:
-    """Contexts dealt evenly over all numbers of twice so many bits. No two become one."""
-    half, most = np.uint64(bits), np.uint64(2**(2 * bits) - 1)
-    context = (context ^ context >> half) * np.uint64(0xBF58476D1CE4E5B9) & most
-    return context ^ context >> half
-
-
 def pack(values: np.ndarray) -> bytes:
     """Rising numbers as differences, all lowest bytes first, which leaves long runs of zeros for
     the compression of a shuffle."""
@@ -158,41 +144,93 @@ def unpack(packed: bytes) -> np.ndarray:
 
 @dataclass
 class NgramModel:
-    """Where the parts of a model lie, and what every task needs to know of it. Words are numbered
-    from 1 in the order of the word level; `before` counts the words in front of each part."""
+    """Where the parts of a model lie, and what every task needs to know of it: a few numbers for
+    each part. Words are numbered from 1 in the order of the word level."""
 
     folder: str
     parts: int
     tokens: int
     distinct: int
-    before: np.ndarray
+    before: np.ndarray         # words in front of each part of the word level
+    tokens_before: np.ndarray  # occurrences of these words
+    cut: np.ndarray            # contexts at the edges of parts, sorted
+    cut_left: np.ndarray       # what each of them leaves to the shorter context
+    scales: np.ndarray         # per part: its share of the first and last word, first and last pair
 
     @property
     def bits(self) -> int:
         """Length of the highest word number."""
         return max(1, self.distinct.bit_length())
 
-    @property
-    def width(self) -> int:
-        """How many spread contexts fall into the range of one part."""
-        return 2**(2 * self.bits) // self.parts + 1
-
     def part(self, kind: str, number: int) -> str:
         return f"{self.folder}/{kind}-{number:05d}.arrow"
 
-    def grams(self, context: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct spread contexts, the place of each token's context among them, and that
-        place together with the token's own number."""
-        known, place = np.unique(spread(context, self.bits), return_inverse=True)
-        return known, place, place.astype(np.uint64) << np.uint64(self.bits) | number
+    def part_of(self, first: Words, second: Words, third: np.ndarray | float) -> np.ndarray:
+        """The part of a sequence of words. All tokens stand in a line in the order of their words;
+        a word's stretch is divided among its successors as the whole line is, and so is theirs.
+        `third` is the third word's place in the line."""
+        n = max(self.tokens, 1)
+        at = first.start + first.count * ((second.start + second.count * (third / n)) / n)
+        return np.minimum(at / n * self.parts, self.parts - 1).astype(np.int64)
+
+
+@dataclass
+class Words:
+    """Numbers of words, how often they occur in the training texts, and how many tokens stand
+    before theirs; all 0 for words that do not occur."""
 
-    def by_part(self, known: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, slice, slice]]:
-        """Parts, with the stretches of sorted contexts and sorted grams that belong to each."""
-        part = known // np.uint64(self.width)
-        edges = np.append(run_starts(part), len(known))
-        cuts = np.searchsorted(grams, edges.astype(np.uint64) << np.uint64(self.bits))
-        for i, start in enumerate(edges[:-1]):
-            yield int(part[start]), slice(start, edges[i + 1]), slice(cuts[i], cuts[i + 1])
+    number: np.ndarray
+    count: np.ndarray
+    start: np.ndarray
+
+    def __getitem__(self, which) -> Words:
+        return Words(self.number[which], self.count[which], self.start[which])
+
+
+class Pairs:
+    """The distinct pairs of neighbouring words in a stretch of text. An end also stands before each
+    document. `place` tells each token's pair (the word before and itself)."""
+
+    def __init__(self, model: NgramModel, distinct: Words, which: np.ndarray, lengths: np.ndarray):
+        self.model, self.distinct = model, distinct
+        self.bits = np.uint64(model.bits)
+        self.number = distinct.number[which]
+        starts = np.cumsum(lengths) - lengths
+        before = np.arange(-1, len(which) - 1)
+        before[starts] = lengths[0] - 1
+        self.known, self.place = np.unique(self.number[before] << self.bits | self.number, return_inverse=True)
+        token = np.empty(len(self.known), np.int64)
+        token[self.place] = np.arange(len(which))
+        self.first, self.second = distinct[which[before[token]]], distinct[which[token]]
+        self.later = np.ones(len(which), bool)  # tokens with two words before them
+        self.later[starts] = False
+
+    def triples(self) -> np.ndarray:
+        """For each token with two words before it, the place of their pair and its own number."""
+        return self.place[np.flatnonzero(self.later) - 1].astype(np.uint64) << self.bits | self.number[self.later]
+
+    def with_pairs(self, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted triples with each pair put before its own, as a triple without a third word; and
+        where in the triples the pairs go."""
+        pairs = np.arange(len(self.known), dtype=np.uint64) << self.bits
+        at = np.searchsorted(triples, pairs)
+        return np.insert(triples, at, pairs), at
+
+    def by_part(self, grams: np.ndarray) -> Iterator[tuple[int, slice, slice]]:
+        """Parts, with the stretches of pairs and of sorted grams that belong to each."""
+        low = self.model.part_of(self.first, self.second, 0.0)
+        high = self.model.part_of(self.first, self.second, float(max(self.model.tokens, 1)))
+        pair = (grams >> self.bits).astype(np.int64)
+        part = low[pair]
+        spread = np.flatnonzero((low < high)[pair])
+        order = np.argsort(self.distinct.number)
+        third = order[np.searchsorted(self.distinct.number, grams[spread] & np.uint64(2**self.model.bits - 1),
+                                      sorter=order).clip(max=len(order) - 1)]
+        third = np.where(grams[spread] & np.uint64(2**self.model.bits - 1), self.distinct.start[third], 0)
+        part[spread] = self.model.part_of(self.first[pair[spread]], self.second[pair[spread]], third)
+        edges = np.append(run_starts(part), len(part))
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            yield int(part[start]), slice(pair[start], pair[end - 1] + 1), slice(start, end)
 
 
 def _count_words(batches):
@@ -203,25 +241,24 @@ def _count_words(batches):
 
 
 def _count_followers(model: NgramModel) -> Callable:
-    """Counts of all contexts and followers in a stretch of text, one row for each part."""
+    """Counts of all pairs and triples in a stretch of text, one row for each part."""
     def run(batches):
         scorer, bits = Scorer(model), np.uint64(model.bits)
         for _, lengths, tokens in token_chunks(batches, COUNTED_TOKENS):
-            number = scorer.words(tokens)[1]
-            for context in contexts(number, lengths, model.bits):
-                seen = context > 0
-                known, _, grams = model.grams(context[seen], number[seen])
-                grams.sort()
-                starts = run_starts(grams)
-                n = np.diff(starts, append=len(grams)).astype(np.uint32)
-                grams = grams[starts]
-                for part, some, theirs in model.by_part(known, grams):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([part], pa.int64()),
-                         *(pa.array([packed], pa.binary()) for packed in (
-                             pack(known[some] - np.uint64(part * model.width)),
-                             pack(grams[theirs] - (np.uint64(some.start) << bits)), n[theirs].tobytes()))],
-                        ["part", "contexts", "grams", "counts"])
+            pairs = Pairs(model, *scorer.words(tokens), lengths)
+            triples = pairs.triples()
+            triples.sort()
+            starts = run_starts(triples)
+            n = np.diff(starts, append=len(triples)).astype(np.uint32)
+            grams, at = pairs.with_pairs(triples[starts])
+            n = np.insert(n, at, np.bincount(pairs.place))
+            for part, some, theirs in pairs.by_part(grams):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part], pa.int64()),
+                     *(pa.array([packed], pa.binary()) for packed in (
+                         pack(pairs.known[some]), pack(grams[theirs] - (np.uint64(some.start) << bits)),
+                         n[theirs].tobytes()))],
+                    ["part", "pairs", "grams", "counts"])
     return run
 
 
@@ -229,34 +266,55 @@ def _write_words(model: NgramModel) -> Callable:
     def run(key, rows):
         code = rows["key"].to_numpy().view(np.uint64)
         order = np.argsort(code)
-        write_part(model.part("words", key[0].as_py()), named("word", encode(code[order])) | {
-            "count": rows["n"].to_numpy()[order]})
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "n": pa.array([len(code)], pa.int64())})
+        start = np.append(0, np.cumsum(rows["n"].to_numpy()[order]))
+        write_part(model.part("words", key[0].as_py()), named("word", encode(code[order])) | {"start": start})
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int64()), "n": pa.array([len(code)], pa.int64()),
+                         "tokens": pa.array(start[-1:], pa.int64())})
     return run
 
 
 def _write_followers(model: NgramModel, discount: float) -> Callable:
+    """Write one part of the trie. Returns how many successors its first and last contexts have
+    there, and how often these occur."""
+    bits, mask = np.uint64(model.bits), np.uint64(2**model.bits - 1)
+
+    def shares(context, n, contexts):
+        """What each successor gets and each context leaves, with successors and totals."""
+        several, total = np.bincount(context, minlength=contexts), np.bincount(context, n, contexts)
+        left = np.divide(discount * several, total, out=np.ones(contexts), where=total > 0)
+        return quantise((n - discount) / total[context]), quantise(left), several, total
+
     def run(key, rows):
-        bits = np.uint64(model.bits)
-        held = [unpack(c.as_py()) for c in rows["contexts"]]
+        held = [unpack(p.as_py()) for p in rows["pairs"]]
         known, place = np.unique(np.concatenate(held), return_inverse=True)
         place = place.astype(np.uint64)
         firsts = np.cumsum([0, *map(len, held)])
         grams = [unpack(g.as_py()) for g in rows["grams"]]
-        grams = np.concatenate([
-            place[first + (g >> bits).astype(np.int64)] << bits | g & np.uint64(2**model.bits - 1)
-            for first, g in zip(firsts[:-1], grams, strict=True)])
+        grams = np.concatenate([place[first + (g >> bits).astype(np.int64)] << bits | g & mask
+                                for first, g in zip(firsts[:-1], grams, strict=True)])
         n = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in rows["counts"]])
         order = np.argsort(grams)
         grams = grams[order]
         starts = run_starts(grams)
         grams, n = grams[starts], np.add.reduceat(n[order], starts, dtype=np.int64)
-        context = (grams >> bits).astype(np.int64)
-        total = np.bincount(context, n)
+
+        pair, is_pair = (grams >> bits).astype(np.int64), grams & mask == 0
+        words, word = np.unique(known >> bits, return_inverse=True)
+        here = pair[is_pair]  # a pair cut by the edge of the part is counted where it starts
+        share, word_left, *of_words = shares(word[here], n[is_pair], len(words))
+        pair_share = np.full(len(known), len(PROBABILITIES) - 1, np.uint16)
+        pair_share[here] = share
+        share, pair_left, *of_pairs = shares(pair[~is_pair], n[~is_pair], len(known))
         write_part(model.part("followers", key[0].as_py()),
-                   named("context", encode(known)) | {"left": quantise(discount * np.bincount(context) / total)}
-                   | named("follower", encode(grams)) | {"share": quantise((n - discount) / total[context])})
-        return pa.table({"part": pa.array([key[0].as_py()], pa.int64())})
+                   named("first", encode(words)) | {"first_left": word_left}
+                   | named("second", encode(word.astype(np.uint64) << bits | known & mask))
+                   | {"second_share": pair_share, "second_left": pair_left}
+                   | named("third", encode(grams[~is_pair])) | {"third_share": share})
+        edges = [(key[0].as_py(), slot + end, int(contexts[i].astype(np.int64)), int(several[i]), int(total[i]))
+                 for slot, contexts, (several, total) in ((0, words, of_words), (2, known, of_pairs))
+                 for end, i in enumerate(sorted({0, len(contexts) - 1})) if total[i]]
+        return pa.table([pa.array([e[i] for e in edges], pa.int64()) for i in range(5)],
+                        ["part", "slot", "context", "successors", "total"])
     return run
 
 
@@ -274,75 +332,118 @@ def train(docs: DataFrame, discount: float = DISCOUNT, parts: int = 64) -> Ngram
     if distinct >= 2**32:
         raise ValueError(f"{distinct} different words are more than a model can number")
     parts += tokens // PART_TOKENS
-    model = NgramModel(scratch_path(spark, "ngrams"), parts, tokens, distinct, np.zeros(parts, np.int64))
+    none = np.zeros(parts, np.int64)
+    model = NgramModel(scratch_path(spark, "ngrams"), parts, tokens, distinct, none, none,
+                       np.zeros(0, np.uint64), np.zeros(0), np.ones((parts, 4)))
 
     part = F.shiftrightunsigned("key", 1) % parts  # as in Scorer.words
-    sizes = np.zeros(parts, np.int64)
-    for row in words.groupBy(part.alias("part")).applyInArrow(_write_words(model), "part bigint, n bigint").collect():
-        sizes[row["part"]] = row["n"]
-    model.before = np.cumsum(sizes) - sizes
+    sizes = np.zeros((2, parts), np.int64)
+    for row in words.groupBy(part.alias("part")).applyInArrow(
+            _write_words(model), "part bigint, n bigint, tokens bigint").collect():
+        sizes[:, row["part"]] = row["n"], row["tokens"]
+    model.before, model.tokens_before = np.cumsum(sizes, axis=1) - sizes
     followers = docs.mapInArrow(_count_followers(model),
-                                "part bigint, contexts binary, grams binary, counts binary")
-    followers.groupBy("part").applyInArrow(_write_followers(model, discount), "part bigint").count()
+                                "part bigint, pairs binary, grams binary, counts binary")
+    # At most four rows a part.
+    edges = followers.groupBy("part").applyInArrow(
+        _write_followers(model, discount),
+        "part bigint, slot bigint, context bigint, successors bigint, total bigint").toPandas()
+    context = edges["context"].to_numpy(np.int64).view(np.uint64)
+    model.cut, place = np.unique(context, return_inverse=True)
+    total = np.bincount(place, edges["total"], len(model.cut))
+    model.cut_left = discount * np.bincount(place, edges["successors"], len(model.cut)) / total
+    model.scales[edges["part"].to_numpy(np.int64), edges["slot"].to_numpy(np.int64)] = edges["total"] / total[place]
     return model
 
 
 class Scorer:
-    """Scores documents inside a task, from the mapped parts of a model."""
+    """Scores documents inside a task, from the mapped parts of a model. It keeps up to HELD_BYTES
+    of them open; others are opened when a stretch of text needs them."""
 
     def __init__(self, model: NgramModel):
-        self.model, self.known, self.followers = model, {}, {}
+        self.model, self.open, self.room = model, {}, HELD_BYTES
         self.spread = model.tokens + 0.5 * (model.distinct + 1)
 
-    def words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each token occurs in the training texts, and its number; 0 if it does not."""
-        codes, place = np.unique(tokens, return_inverse=True)
-        count, number = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.uint64)
+    def part(self, kind: str, number: int, types: dict[str, type]) -> dict[str, np.ndarray] | None:
+        if (kind, number) in self.open:
+            return self.open[kind, number]
+        arrays = map_part(self.model.part(kind, number), types)
+        size = sum(a.nbytes for a in arrays.values()) if arrays else 0
+        if size <= self.room:
+            self.room -= size
+            self.open[kind, number] = arrays
+        return arrays
+
+    def words(self, tokens: np.ndarray) -> tuple[Words, np.ndarray]:
+        """The distinct words among tokens, and which of them each token is."""
+        codes, which = np.unique(tokens, return_inverse=True)
+        found = Words(np.zeros(len(codes), np.uint64), *np.zeros((2, len(codes)), np.int64))
         part = ((codes >> np.uint64(1)) % np.uint64(self.model.parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         for at in np.split(order, run_starts(part[order])[1:]):
             k = int(part[at[0]])
-            if k not in self.known:
-                arrays = map_part(self.model.part("words", k), level("word") | {"count": np.int64})
-                self.known[k] = arrays and (opened("word", arrays), arrays["count"])
-            if self.known[k]:
-                known, counts = self.known[k]
-                i = known.find(codes[at])
+            if arrays := self.part("words", k, level("word") | {"start": np.int64}):
+                i = opened("word", arrays).find(codes[at])
                 at, i = at[i >= 0], i[i >= 0]
-                count[at], number[at] = counts[i], self.model.before[k] + i + 1
-        return count[place], number[place]
-
-    def refine(self, context: np.ndarray, number: np.ndarray, p: np.ndarray) -> np.ndarray:
-        """Probabilities after a longer context, from those after the shorter one."""
-        seen, bits = np.flatnonzero(context), np.uint64(self.model.bits)
-        known, place, grams = self.model.grams(context[seen], number[seen])
-        grams, which = np.unique(grams, return_inverse=True)
-        share, left = np.zeros(len(grams)), np.ones(len(known))
-        for part, some, theirs in self.model.by_part(known, grams):
-            if part not in self.followers:
-                arrays = map_part(self.model.part("followers", part), level("context")
-                                  | {"left": np.uint16} | level("follower") | {"share": np.uint16})
-                self.followers[part] = arrays and (opened("context", arrays), arrays["left"],
-                                                   opened("follower", arrays), arrays["share"])
-            if self.followers[part]:
-                held, rest, after, shares = self.followers[part]
-                i = held.find(known[some] - np.uint64(part * self.model.width))
-                left[some][i >= 0] = PROBABILITIES[rest[i[i >= 0]]]
-                gram = grams[theirs]
-                i = i[(gram >> bits).astype(np.int64) - some.start]
-                at = np.flatnonzero(i >= 0)
-                j = after.find(i[at].astype(np.uint64) << bits | gram[at] & np.uint64(2**self.model.bits - 1))
-                share[theirs][at[j >= 0]] = PROBABILITIES[shares[j[j >= 0]]]
-        p = p.copy()
-        p[seen] = share[which] + left[place] * p[seen]
-        return p
+                start = arrays["start"]
+                found.number[at] = self.model.before[k] + i + 1
+                found.count[at], found.start[at] = start[i + 1] - start[i], self.model.tokens_before[k] + start[i]
+        return found, which
+
+    def _left(self, contexts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """What contexts leave to shorter ones, with the totals of those that parts have in common."""
+        if len(self.model.cut):
+            i = np.searchsorted(self.model.cut, contexts).clip(max=len(self.model.cut) - 1)
+            return np.where(self.model.cut[i] == contexts, self.model.cut_left[i], left)
+        return left
+
+    def _scaled(self, share: np.ndarray, context: np.ndarray, contexts: int, ends: np.ndarray) -> np.ndarray:
+        """Shares of successors, given within a part, of all that follows their contexts."""
+        return share * np.where(context == 0, ends[0], np.where(context == contexts - 1, ends[1], 1.0))
 
     def probabilities(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per token: its count, and its probability by single words and by the model."""
-        counts, number = self.words(tokens)
-        single = p = (counts + 0.5) / self.spread
-        for context in contexts(number, lengths, self.model.bits):
-            p = self.refine(context, number, p)
+        distinct, which = self.words(tokens)
+        counts = distinct.count[which]
+        single = (counts + 0.5) / self.spread
+        pairs = Pairs(self.model, distinct, which, lengths)
+        bits, mask = pairs.bits, np.uint64(2**self.model.bits - 1)
+        triples, triple = np.unique(pairs.triples(), return_inverse=True)
+        grams, at = pairs.with_pairs(triples)
+        is_pair = np.zeros(len(grams), bool)
+        is_pair[at + np.arange(len(at))] = True
+        share = np.zeros(len(grams))
+        word_left, pair_left = np.ones((2, len(pairs.known)))
+        for part, some, theirs in pairs.by_part(grams):
+            trie = self.part("followers", part, level("first") | {"first_left": np.uint16} | level("second")
+                             | {"second_share": np.uint16, "second_left": np.uint16} | level("third")
+                             | {"third_share": np.uint16})
+            if not trie:
+                continue
+            first, second, third = (opened(name, trie) for name in ("first", "second", "third"))
+            word = pairs.known[some] >> bits
+            runs = run_starts(word)
+            i = np.repeat(first.find(word[runs]), np.diff(runs, append=len(word)))
+            there = np.flatnonzero(i >= 0)
+            word_left[some][there] = PROBABILITIES[trie["first_left"][i[there]]]
+            j = np.full(len(i), -1)
+            j[there] = second.find(i[there].astype(np.uint64) << bits | pairs.known[some][there] & mask)
+            there = np.flatnonzero(j >= 0)
+            pair_left[some][there] = PROBABILITIES[trie["second_left"][j[there]]]
+
+            pair, ends = (grams[theirs] >> bits).astype(np.int64) - some.start, self.model.scales[part]
+            own = np.flatnonzero(is_pair[theirs] & (j[pair] >= 0))
+            share[theirs][own] = self._scaled(PROBABILITIES[trie["second_share"][j[pair[own]]]],
+                                              i[pair[own]], first.n, ends[:2])
+            rest = np.flatnonzero(~is_pair[theirs] & (j[pair] >= 0))
+            k = third.find(j[pair[rest]].astype(np.uint64) << bits | grams[theirs][rest] & mask)
+            rest, k = rest[k >= 0], k[k >= 0]
+            share[theirs][rest] = self._scaled(PROBABILITIES[trie["third_share"][k]], j[pair[rest]], second.n, ends[2:])
+        word_left = self._left(pairs.known >> bits, word_left)
+        pair_left = np.where(pairs.known >> bits > 0, self._left(pairs.known, pair_left), 1)
+        p = share[is_pair][pairs.place] + word_left[pairs.place] * single
+        p[pairs.later] = (share[~is_pair][triple]
+                          + pair_left[pairs.place[np.flatnonzero(pairs.later) - 1]] * p[pairs.later])
         return counts, single, p
 
     def __call__(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:

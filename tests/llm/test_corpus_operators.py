@@ -161,6 +161,48 @@ def test_rare_words_have_followers_too(spark):
     assert found[1] > found[2] + 3
 
 
+def plain_trigram_scores(learned, scored, discount=0.75):
+    """Scores by interpolated absolute discounting over dictionaries of counts."""
+    single, after = collections.Counter(), collections.defaultdict(collections.Counter)
+    for text in learned:
+        tokens = [None, *text.split(), None]
+        single.update(tokens[1:])
+        for i in range(1, len(tokens)):
+            after[tuple(tokens[i - 1:i])][tokens[i]] += 1
+            if i > 1:
+                after[tuple(tokens[i - 2:i])][tokens[i]] += 1
+    n, out = sum(single.values()), []
+    for text in scored:
+        tokens, score = [None, *text.split(), None], 0.0
+        for i in range(1, len(tokens)):
+            p = (single[tokens[i]] + 0.5) / (n + 0.5 * (len(single) + 1))
+            for context in (tokens[i - 1:i], tokens[i - 2:i] if i > 1 else ()):
+                if seen := after.get(tuple(context)):
+                    total = sum(seen.values())
+                    p = max(seen[tokens[i]] - discount, 0) / total + discount * len(seen) / total * p
+            score += math.log10(p)
+        out.append(score)
+    return out
+
+
+@pytest.mark.parametrize("parts", [1, 7, 150])
+def test_model_scores_equal_plain_counting_however_it_is_cut(spark, parts, monkeypatch):
+    # One word makes up a third of all tokens, so with many parts its followers fill dozens of them.
+    rng = random.Random(parts)
+    texts = [" ".join("the" if rng.random() < 0.33 else f"w{int(rng.paretovariate(0.7)) % 300}"
+                      for _ in range(rng.randrange(60))) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    monkeypatch.setattr(ngram_model, "HELD_BYTES", 20_000)
+    model = ngram_model.train(docs.where("doc_id < 90"), parts=parts)
+    found = {r["doc_id"]: r["score"] for r in ngram_model.score(docs, model).collect()}
+    expected = plain_trigram_scores(texts[:90], texts)
+    assert [found[i] for i in range(120)] == pytest.approx(expected, rel=1e-3)
+    if parts == 150:
+        sizes = [os.path.getsize(model.part("followers", k)) for k in range(parts)
+                 if os.path.exists(model.part("followers", k))]
+        assert len(sizes) > 100 and max(sizes) < 8 * sum(sizes) / len(sizes)
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
 def test_packed_pieces_rebuild_every_document(docs, rows, no_docs):
     from tokenizers import Tokenizer
