@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from heapq import heappop, heappush
+from itertools import groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ from fleetbite.schema import Tables
 from fleetbite.session import ensure_checkpoint_dir
 
 NEVER = 2**31 - 1
+SHARES = pa.schema([("menu_item_id", pa.int64()), ("part", pa.int32()), ("last", pa.int32()),
+                    ("day", pa.int32()), ("units", pa.int64())])
+TAKEN = pa.schema([("item_id", pa.int64()), ("day", pa.int32()), ("units", pa.int64())])
 
 
 def serve(sales: Iterable[tuple], lots: Iterable[tuple]) -> list[tuple]:
@@ -47,27 +51,28 @@ def serve(sales: Iterable[tuple], lots: Iterable[tuple]) -> list[tuple]:
     return taken
 
 
-def _rows(df: pd.DataFrame, *columns: str) -> list[tuple]:
-    return list(zip(*[df[c].tolist() for c in columns], strict=True))
+def _rows(table: pa.Table, *columns: str) -> list[tuple]:
+    return list(zip(*[table[c].to_numpy().tolist() for c in columns], strict=True))
 
 
-def _share_among_parts(lots: pd.DataFrame, sales: pd.DataFrame) -> pd.DataFrame:
-    lots = lots.sort_values("first")
-    keys = zip(lots["last"].tolist(), lots["part"].tolist(), strict=True)
-    supply = zip(lots["first"].tolist(), keys, lots["last"].tolist(), lots["servings"].tolist(), strict=True)
-    taken = serve(_rows(sales.sort_values("day"), "day", "units"), supply)
-    dish = lots["menu_item_id"].iloc[0] if len(lots) else None
-    return pd.DataFrame([(dish, part, last, day, units) for day, (last, part), units in taken],
-                        columns=["menu_item_id", "part", "last", "day", "units"])
+def _share_among_parts(lots: pa.Table, sales: pa.Table) -> pa.Table:
+    supply = [(first, (last, part), last, servings)
+              for first, last, part, servings in sorted(_rows(lots, "first", "last", "part", "servings"))]
+    taken = serve(sorted(_rows(sales, "day", "units")), supply)
+    dish = lots["menu_item_id"][0].as_py() if len(lots) else None
+    rows = [(dish, part, last, day, units) for day, (last, part), units in taken]
+    return pa.table([[r[i] for r in rows] for i in range(len(SHARES))], SHARES)
 
 
-def _share_among_lots(lots: pd.DataFrame, sales: pd.DataFrame) -> pd.DataFrame:
-    lots = {last: group for last, group in lots.sort_values("first").groupby("last")}
-    out = []
-    for last, days in sales.groupby("last"):
-        days = days.groupby("day", as_index=False)["units"].sum()
-        out += serve(_rows(days, "day", "units"), _rows(lots[last], "first", "item_id", "last", "servings"))
-    return pd.DataFrame([(item, day, units) for day, item, units in out], columns=["item_id", "day", "units"])
+def _share_among_lots(lots: pa.Table, sales: pa.Table) -> pa.Table:
+    supply, demand, out = {}, {}, []
+    for first, item, last, servings in sorted(_rows(lots, "first", "item_id", "last", "servings")):
+        supply.setdefault(last, []).append((first, item, last, servings))
+    for last, day, units in _rows(sales, "last", "day", "units"):
+        demand[last, day] = demand.get((last, day), 0) + units
+    for last, days in groupby(sorted(demand.items()), lambda entry: entry[0][0]):
+        out += serve([(day, units) for (_, day), units in days], supply[last])
+    return pa.table([[r[i] for r in out] for i in (1, 0, 2)], TAKEN)
 
 
 def stock_lots(t: Tables, stock_count: DataFrame, as_of=None) -> DataFrame:
@@ -100,9 +105,9 @@ def servings_taken(t: Tables, lots: DataFrame, as_of=None) -> DataFrame:
             .withColumn("part", F.spark_partition_id()).checkpoint())
     pooled = lots.groupBy("menu_item_id", "part", "last", "first").agg(F.sum("servings").alias("servings"))
     shares = (pooled.groupBy("menu_item_id").cogroup(by_day.groupBy("menu_item_id"))
-              .applyInPandas(_share_among_parts, "menu_item_id bigint, part int, last int, day int, units bigint"))
+              .applyInArrow(_share_among_parts, "menu_item_id bigint, part int, last int, day int, units bigint"))
     return (lots.groupBy("menu_item_id", "part").cogroup(shares.groupBy("menu_item_id", "part"))
-            .applyInPandas(_share_among_lots, "item_id bigint, day int, units bigint")
+            .applyInArrow(_share_among_lots, "item_id bigint, day int, units bigint")
             .select("item_id", F.date_from_unix_date("day").alias("day"), "units"))
 
 
