@@ -14,19 +14,25 @@ from pyspark.sql import functions as F
 
 from fleetbite.functions.exprs import (left_join_keyed, line_value, month_start, order_type_label,
                                        valid_time)
+from fleetbite.functions.partitions import deal
 from fleetbite.schema import Tables
 from fleetbite.session import ensure_checkpoint_dir
 
 
+def by_order(t: Tables, rows: DataFrame) -> DataFrame:
+    """Rows with an order_id, dealt by it: orders and their lines meet without another shuffle."""
+    return deal(rows, t.order_rows, "order_id")
+
+
 def distinct_lines(t: Tables) -> DataFrame:
-    """Distinct lines that name an order, dealt by order so that grouping them by order or
-    joining their orders needs no second shuffle."""
-    return (t.order_has_menu_item.where("order_id is not null")
-            .select("order_id", "menu_item_id", "quantity").repartition("order_id").distinct())
+    """Distinct lines that name an order, dealt by order."""
+    return by_order(t, t.order_has_menu_item.where("order_id is not null")
+                    .select("order_id", "menu_item_id", "quantity")).distinct()
 
 
 def distinct_orders(t: Tables, *columns: str) -> DataFrame:
-    return t.food_order.select("order_id", *columns).dropDuplicates(["order_id"])
+    """One row per order_id, dealt by it."""
+    return by_order(t, t.food_order.select("order_id", *columns)).dropDuplicates(["order_id"])
 
 
 def distinct_patrons(t: Tables, *columns: str) -> DataFrame:
@@ -46,16 +52,17 @@ def distinct_order_values(t: Tables) -> DataFrame:
 
 def revenue_by_item_truck(t: Tables) -> DataFrame:
     """Revenue and orders per truck, each line credited to the truck whose menu holds the
-    item. The order table only needs to confirm that the order exists (a semi-join)."""
-    lines = (
-        t.order_has_menu_item.select("order_id", "menu_item_id", "quantity")
-        .join(t.food_order.select("order_id"), "order_id", "left_semi")
-        .distinct()
+    item. The order table only needs to confirm that the order exists (a semi-join). Lines are
+    summed per order and truck where they lie, which leaves one row for each order to count."""
+    per_order = (
+        distinct_lines(t)
+        .join(by_order(t, t.food_order.select("order_id")), "order_id", "left_semi")
         .join(t.menu_item.select("menu_item_id", "price", "truck_id"), "menu_item_id")
+        .groupBy("order_id", "truck_id").agg(F.sum(line_value()).alias("order_value"))
     )
-    per_truck = lines.groupBy("truck_id").agg(
-        F.countDistinct("order_id").alias("order_count"),
-        F.sum(line_value()).cast("decimal(27,2)").alias("total_revenue"),
+    per_truck = per_order.groupBy("truck_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("order_value").cast("decimal(27,2)").alias("total_revenue"),
     )
     return per_truck.join(t.truck.select("truck_id", "restaurant_name"), "truck_id").select(
         "truck_id", "restaurant_name", "order_count", "total_revenue"

@@ -7,6 +7,7 @@ Everything else (typing, quality rules, loaders) is derived from this one regist
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -213,6 +214,10 @@ class Tables:
     order_has_menu_item: DataFrame
     inventory: DataFrame
 
+    @cached_property
+    def order_rows(self) -> int:
+        return self.food_order.count()
+
     def by_name(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self) if f.name in TABLES}
 
