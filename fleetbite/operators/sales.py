@@ -111,9 +111,10 @@ GROUP BY ALL
 def daily_orders_by_truck(t: Tables) -> DataFrame:
     """Orders and distinct customers per day for each customer home truck; orders of an
     unknown customer, or of a patron without a truck, fall under a null truck."""
+    homed = left_join_keyed(t.food_order.select("order_id", "order_date", "customer_id"),
+                            distinct_patrons(t, "truck_id"), "customer_id")
     return (
-        left_join_keyed(t.food_order.select("order_id", "order_date", "customer_id"),
-                        distinct_patrons(t, "truck_id"), "customer_id")
+        deal(homed, t.order_rows, "truck_id", "order_date")
         .groupBy("truck_id", "order_date")
         .agg(F.countDistinct("order_id").alias("order_count"),
              F.countDistinct("customer_id").alias("patron_count"))
