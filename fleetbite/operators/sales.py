@@ -183,12 +183,13 @@ GROUP BY ALL
 def basket_size_distribution(t: Tables) -> DataFrame:
     """How many orders hold 0, 1, 2, ... different menu items."""
     sizes = (
-        t.order_has_menu_item.where(F.col("menu_item_id").isNotNull())
+        by_order(t, t.order_has_menu_item.where("order_id is not null and menu_item_id is not null")
+                 .select("order_id", "menu_item_id"))
         .groupBy("order_id")
         .agg(F.countDistinct("menu_item_id").alias("items"))
     )
     return (
-        t.food_order.select("order_id").distinct()
+        distinct_orders(t)
         .join(sizes, "order_id", "left")
         .groupBy(F.coalesce("items", F.lit(0)).cast("int").alias("items_per_order"))
         .agg(F.count(F.lit(1)).alias("order_count"))
