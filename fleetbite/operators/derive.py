@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetbite.functions.exprs import line_value, name_key, to_points
 from fleetbite.functions.ranking import weight_before
+from fleetbite.operators.sales import by_order, distinct_orders
 from fleetbite.schema import Tables
 
 
@@ -33,10 +34,10 @@ GROUP BY l.order_id
 
 def points_audit(t: Tables) -> DataFrame:
     """Orders whose stored points are null or differ from 10 x the total of their lines."""
-    totals = order_points(t.order_has_menu_item, t.menu_item).select("order_id", "order_total")
+    lines = by_order(t, t.order_has_menu_item.where("order_id is not null"))
+    totals = order_points(lines, t.menu_item).select("order_id", "order_total")
     return (
-        t.food_order.select("order_id", F.col("points").alias("stored_points"))
-        .dropDuplicates(["order_id"])
+        distinct_orders(t, "points").withColumnRenamed("points", "stored_points")
         .join(totals, "order_id", "left")
         .withColumn("computed_points",
                     to_points(F.coalesce("order_total", F.lit(0).cast("decimal(27,2)"))))
