@@ -31,7 +31,7 @@ from fleetbite.session import scratch_path
 
 DISCOUNT = 0.75
 CHUNK_TOKENS = 500_000
-COUNTED_TOKENS = 2_000_000
+COUNTED_TOKENS = 1_000_000
 PART_TOKENS = 4_000_000
 HELD = 2_000_000
 HELD_BYTES = 300_000_000
