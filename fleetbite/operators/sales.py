@@ -271,14 +271,24 @@ def item_pairs(t: Tables, min_orders: int = 5) -> DataFrame:
     )
 
 
+def full_baskets(t: Tables, min_items: int) -> DataFrame:
+    """The dishes of each order that holds at least `min_items` of them, dealt by order."""
+    return (by_order(t, t.order_has_menu_item.where("order_id is not null and menu_item_id is not null")
+                     .select("order_id", "menu_item_id"))
+            .groupBy("order_id").agg(F.collect_set("menu_item_id").alias("items"))
+            .where(F.size("items") >= min_items).select("items"))
+
+
 def frequent_baskets(t: Tables, min_orders: int = 5, min_items: int = 3) -> DataFrame:
     """Sets of at least `min_items` dishes found together in at least `min_orders` orders: the
     dishes by id, and the number of orders. Orders with fewer dishes cannot hold such a set, so
-    only the others are mined."""
+    only the others are mined.
+
+    Each partition of baskets is mined as trees that a task holds in memory, and there are as many
+    groups of dishes as partitions. A bounded number of orders to a partition bounds both.
+    """
     ensure_checkpoint_dir(t.order_has_menu_item.sparkSession)
-    baskets = (t.order_has_menu_item.where("order_id is not null and menu_item_id is not null")
-               .groupBy("order_id").agg(F.collect_set("menu_item_id").alias("items"))
-               .where(F.size("items") >= min_items).select("items").checkpoint())
+    baskets = full_baskets(t, min_items).checkpoint()
     # The share is set between two whole numbers of orders, so rounding cannot move the limit.
     share = min(1.0, (min_orders - 0.5) / max(1, baskets.count()))
     found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets

@@ -19,3 +19,13 @@ def test_no_partition_of_orders_or_lines_grows_with_the_table(spark, monkeypatch
     for rows in (sales.distinct_lines(t), sales.distinct_orders(t, "points")):
         assert rows.count() == 40_000
         assert largest(rows) < 1_000
+
+
+def test_no_partition_of_baskets_grows_with_the_orders(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_A_TASK", 500)
+    orders = spark.range(40_000).select(F.col("id").alias("order_id"))
+    lines = orders.select("order_id", F.explode(F.array(*[F.lit(i) for i in (1, 2, 3)])).alias("menu_item_id"))
+    t = Tables(*[None] * 4, food_order=orders, order_has_menu_item=lines, inventory=None)
+    baskets = sales.full_baskets(t, 3)
+    assert baskets.count() == 40_000
+    assert largest(baskets) < 1_000
