@@ -19,6 +19,8 @@ from fleetbite.schema import FOREIGN_KEYS, TABLES, TableSpec
 from fleetbite.session import ensure_checkpoint_dir
 
 KEPT, OWN_FAULT, DEPENDENT = "kept", "own_fault", "dependent"
+# Up to so many broken references are sent to every task; a row needs about 50 bytes there.
+FEW_REFERENCES = 1_000_000
 
 
 def load_order() -> list[list[str]]:
@@ -38,16 +40,45 @@ def one_row_per_key(df: DataFrame, spec: TableSpec) -> DataFrame:
             .select(*[c if c in spec.key else F.col("_row")[c].alias(c) for c in spec.column_names]))
 
 
-def _judged(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add column verdict, given which keys of the parents are kept so far."""
+def _with_broken(rows: DataFrame, given: DataFrame, parent: DataFrame, column: str, missing: str) -> DataFrame:
+    """Add column `missing`: true if the reference in `column` leads to no row of the parent, false
+    if it leads to a rejected one, null if nothing is wrong with it.
+
+    Only broken references are joined with the rows. They are few as a rule, and the rows then stay
+    where they are."""
+    broken = (given.select(column).where(F.col(column).isNotNull()).distinct().join(parent, column, "left")
+              .where(~F.coalesce("kept", F.lit(False))).select(column, F.col("kept").isNull().alias(missing)).checkpoint())
+    if broken.count() <= FEW_REFERENCES:
+        return rows.join(F.broadcast(broken), column, "left")
+    return left_join_keyed(rows, broken, column)
+
+
+def _judged(given: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per key with column verdict, given which keys of the parents are kept so far.
+
+    Rows with a key of several columns are dealt by its first, so they meet that column's parent
+    without another shuffle. Those without a value there are grouped apart, not in one task."""
+    if len(spec.key) == 1:
+        return _verdicts(one_row_per_key(given, spec), given, spec, parents)
+    first = F.col(spec.key[0])
+    parts = given.where(first.isNotNull()).repartition(first), given.where(first.isNull())
+    present, absent = (_verdicts(one_row_per_key(part, spec), given, spec, parents) for part in parts)
+    return present.unionByName(absent)
+
+
+def _verdicts(rows: DataFrame, given: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     own, dependent = F.lit(False), F.lit(False)
     for column in {*spec.key, *spec.required}:
         own = own | F.col(column).isNull()
     for i, fk in enumerate(fk for fk in FOREIGN_KEYS if fk.table == spec.name):
-        parent = parents[fk.parent].select(F.col(fk.parent_key).alias(fk.column), F.col("kept").alias(f"_kept{i}"))
-        rows = left_join_keyed(rows, parent, fk.column)
-        own = own | (F.col(fk.column).isNotNull() & F.col(f"_kept{i}").isNull())
-        dependent = dependent | ~F.coalesce(f"_kept{i}", F.lit(True))
+        parent, missing = parents[fk.parent].select(F.col(fk.parent_key).alias(fk.column), "kept"), f"_missing{i}"
+        if fk.column == spec.key[0]:
+            wrong = F.when(F.col(fk.column).isNotNull() & ~F.coalesce("kept", F.lit(False)), F.col("kept").isNull())
+            rows = rows.join(parent, fk.column, "left").withColumn(missing, wrong).drop("kept")
+        else:
+            rows = _with_broken(rows, given, parent, fk.column, missing)
+        own = own | F.coalesce(missing, F.lit(False))
+        dependent = dependent | F.col(missing).isNotNull()
     verdict = F.when(own, OWN_FAULT).when(dependent, DEPENDENT).otherwise(KEPT)
     return rows.select(*spec.column_names, verdict.alias("verdict"))
 
@@ -99,10 +130,10 @@ def clean_load(spark: SparkSession, tables: Mapping[str, DataFrame], target: str
     ensure_checkpoint_dir(spark)
     settled: dict[str, DataFrame] = {}
     for group in load_order():
-        rows = {name: one_row_per_key(tables[name], TABLES[name]) for name in group}
         circle = any(fk.table in group and fk.parent in group for fk in FOREIGN_KEYS)
-        parents = settled | {name: df.withColumn("kept", F.lit(True)) for name, df in rows.items()}
-        rows = {name: _judged(df, TABLES[name], parents) for name, df in rows.items()}
+        parents = settled | {name: tables[name].select(*TABLES[name].key).distinct().withColumn("kept", F.lit(True))
+                             for name in group}
+        rows = {name: _judged(tables[name], TABLES[name], parents) for name in group}
         if circle:
             rows = {name: df.checkpoint() for name, df in rows.items()}
             fallen = _fallen(rows)

@@ -8,7 +8,9 @@ import os
 import pytest
 
 from fleetbite import jobs
-from tests.conftest import data_dir
+from fleetbite.plans import clean_load
+from fleetbite.schema import TABLES
+from tests.conftest import bundle, data_dir
 
 REPORTS = [
     "revenue_by_truck", "head_of_truck", "non_loyalty_orders", "item_popularity",
@@ -89,3 +91,11 @@ def test_the_window_check_sees_a_global_window(spark):
     from pyspark.sql import functions as F
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert len(_single_partition_windows(df)) == 1
+
+
+def test_clean_load_leaves_orders_where_they_are_to_check_their_customers(spark):
+    t = bundle(spark, food_order=[(1, None, "12:00:00", None, 5, 7)])
+    patrons = t.patron.selectExpr("customer_id", "true as kept")
+    text = plan(clean_load._judged(t.food_order, TABLES["food_order"], {"patron": patrons}))
+    assert "hashpartitioning(order_id#" in text
+    assert "hashpartitioning(customer_id#" not in text
