@@ -55,13 +55,20 @@ def csv_load(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return reduce(DataFrame.unionByName, frames)
 
 
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file, header): the first line of each file under `path`."""
+    lines = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("file"), "value",
+                     F.monotonically_increasing_id().alias("line")))
+    # Only numbers are compared: to find the least line with its text, Spark would sort all lines.
+    starts = lines.groupBy("file").agg(F.min("line").alias("line"))
+    return lines.join(F.broadcast(starts), ["file", "line"]).select("file", F.col("value").alias("header"))
+
+
 def files_by_header(spark: SparkSession, path: str) -> list[tuple[str, str | list[str]]]:
     """The distinct first lines of the files under `path`, each with its files. If all files
     agree, as exports of one job do, that is `path` itself."""
-    first = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-             .select(F.col("_metadata.file_path").alias("file"), "value",
-                     F.monotonically_increasing_id().alias("line"))
-             .groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    first = first_lines(spark, path)
     headers = [r["header"] for r in first.select("header").distinct().collect()]
     if len(headers) == 1:
         return [(headers[0], path)]

@@ -119,3 +119,12 @@ def test_conform_table_checks_types_lengths_and_default(spark):
     present = spark.createDataFrame([("1", "2", "")], "order_id string, menu_item_id string, quantity string")
     ok, _ = conform_table(present, ORDER_LINE)
     assert ok.collect()[0]["quantity"] is None
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, scratch):
+    spark.range(3000).selectExpr("id a", "id b").repartition(3).write.option("header", True).csv(f"{scratch}/in")
+    spark.range(10).selectExpr("id b", "id a").coalesce(1).write.mode("append").option("header", True).csv(f"{scratch}/in")
+    first = csv_files.first_lines(spark, f"{scratch}/in")
+    assert sorted(r["header"] for r in first.collect()) == ["a,b"] * 3 + ["b,a"]
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
