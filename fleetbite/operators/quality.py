@@ -1,9 +1,9 @@
 """Data-quality rules that work on any DataFrames and report rows of one shape:
 check_type, table_name, target, total_rows, violations, violation_rate, status, message.
 
-Each table is profiled by one aggregate (row count, null counts, distinct keys), so a rule
-set over seven tables costs one scan per table plus one anti-join per foreign key. The gate
-runs every rule, reports all results, then passes or fails as a whole.
+The gate counts rows and nulls in one scan per table, and deals the keys of large tables to tasks
+of bounded size, where repeats and references without a parent are counted. It runs every rule,
+reports all results, then passes or fails as a whole.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetbite.functions import partitions
 from fleetbite.functions.exprs import TIME_PATTERN
 from fleetbite.schema import FOREIGN_KEYS, TABLES, ForeignKey
 from fleetbite.session import ensure_checkpoint_dir
@@ -167,43 +168,71 @@ def dq_composite_keys(tables: Mapping[str, DataFrame],
 
 
 def table_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table from one scan of it: rows, nulls per required column, distinct keys
-    (a key of one column counts without nulls, a composite key with them)."""
+    """One row per table from one scan of it: rows, and nulls per required column."""
     frames = []
     for name, df in tables.items():
-        spec = TABLES[name]
         nulls = [F.struct(F.lit(c).alias("target"), F.count_if(F.col(c).isNull()).alias("violations"))
-                 for c in spec.required]
-        keys = F.countDistinct(*spec.key) if len(spec.key) == 1 else F.countDistinct(F.struct(*spec.key))
+                 for c in TABLES[name].required]
         empty = F.array().cast("array<struct<target:string,violations:bigint>>")
-        frames.append(df.agg(F.count(F.lit(1)).alias("total_rows"), keys.alias("distinct_keys"),
-                             (F.array(*nulls) if nulls else empty).alias("nulls"))
-                      .select(F.lit(name).alias("table_name"), F.lit(",".join(spec.key)).alias("key"),
-                              F.lit(len(spec.key) > 1).alias("composite"), "total_rows", "distinct_keys", "nulls"))
+        frames.append(df.agg(F.count(F.lit(1)).alias("total_rows"), (F.array(*nulls) if nulls else empty).alias("nulls"))
+                      .select(F.lit(name).alias("table_name"), "total_rows", "nulls"))
+    return _union(frames)
+
+
+def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(check_type, table_name, target, total_rows, violations) of all primary, composite and
+    foreign keys.
+
+    Keys of large tables are dealt by value, a bounded number to a task, and the references to them
+    likewise. A composite key is dealt once, for itself and for the reference in its first column."""
+    counts = {name: df.count() for name, df in tables.items()}
+    large = {name for name, n in counts.items() if n > partitions.ROWS_A_TASK}
+
+    def held(name: str, *columns: str, dealt: bool) -> DataFrame:
+        rows = tables[name].select(*columns).where(F.col(columns[0]).isNotNull())
+        return partitions.deal(rows, max(counts.values()), columns[0]) if dealt else rows
+
+    def parents(fk: ForeignKey) -> DataFrame:
+        return held(fk.parent, fk.parent_key, dealt=fk.parent in large).select(F.col(fk.parent_key).alias(fk.column))
+
+    def figure(check_type: str, table: str, target: str, violations: Column) -> Column:
+        return F.struct(F.lit(check_type).alias("check_type"), F.lit(table).alias("table_name"),
+                        F.lit(target).alias("target"), F.lit(counts[table]).cast("bigint").alias("total_rows"),
+                        violations.cast("bigint").alias("violations"))
+
+    frames = []
+    for name in tables:
+        key, rows = TABLES[name].key, F.count(F.lit(1)).alias("rows")
+        keys = held(name, *key, dealt=name in large).groupBy(*key).agg(rows)
+        rule, found = "composite_key" if len(key) > 1 else "primary_key", []
+        if len(key) > 1:
+            for fk in (fk for fk in FOREIGN_KEYS if fk.table == name and fk.column == key[0]):
+                keys = keys.join(parents(fk).distinct().withColumn("known", F.lit(True)), fk.column, "left")
+                orphans = F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0))
+                found.append(figure("foreign_key", name, fk.label, orphans))
+            without = tables[name].where(F.col(key[0]).isNull()).groupBy(*key).agg(rows)
+            keys = keys.unionByName(without.withColumn("known", F.lit(True)), allowMissingColumns=True)
+        found.append(figure(rule, name, ",".join(key), F.lit(counts[name]) - F.count(F.lit(1))))
+        frames.append(keys.agg(F.array(*found).alias("found")).select(F.inline("found")))
+    for fk in FOREIGN_KEYS:
+        if len(TABLES[fk.table].key) == 1 or fk.column != TABLES[fk.table].key[0]:
+            orphans = held(fk.table, fk.column, dealt=fk.parent in large).join(parents(fk), fk.column, "left_anti")
+            frames.append(orphans.agg(F.array(figure("foreign_key", fk.table, fk.label, F.count(F.lit(1)))).alias("found"))
+                          .select(F.inline("found")))
     return _union(frames)
 
 
 def quality_report(tables: Mapping[str, DataFrame],
                    bounds: Mapping[str, tuple[int, int]] | None = None) -> DataFrame:
-    """All 38 rules: row counts, null rates, foreign keys, primary and composite keys. Each
-    table is profiled once; foreign keys add one anti-join each."""
+    """All 38 rules: row counts, null rates, foreign keys, primary and composite keys."""
     ensure_checkpoint_dir(next(iter(tables.values())).sparkSession)
-    profiles = table_profiles(tables).checkpoint()
+    profiles, keys = table_profiles(tables).checkpoint(), key_violations(tables).checkpoint()
     nulls = profiles.select("table_name", "total_rows", F.inline("nulls")).withColumn(
         "violations", F.when(F.col("total_rows") > 0, F.col("violations")))
-    keys = profiles.select("table_name", F.col("key").alias("target"), "total_rows", "composite",
-                           (F.col("total_rows") - F.col("distinct_keys")).alias("violations"))
-    orphans = _union([
-        orphan_rows(tables[fk.table].select(fk.column), fk.column, tables[fk.parent], fk.parent_key)
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .select(F.lit(fk.table).alias("table_name"), F.lit(fk.label).alias("target"), "violations")
-        for fk in FOREIGN_KEYS])
     return _union([
         _judge_row_counts(profiles.select("table_name", "total_rows"), bounds),
         _finish(nulls, "null_rate"),
-        _finish(orphans.join(profiles.select("table_name", "total_rows"), "table_name"), "foreign_key"),
-        _finish(keys.where(~F.col("composite")), "primary_key"),
-        _finish(keys.where("composite"), "composite_key"),
+        *[_finish(keys.where(F.col("check_type") == rule), rule) for rule in ("foreign_key", "primary_key", "composite_key")],
     ]).select(*REPORT_COLUMNS)
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from fleetbite.functions import partitions
-from fleetbite.operators import sales
+from fleetbite.operators import quality, sales
 from fleetbite.schema import Tables
+from tests.conftest import bundle
 
 
 def largest(df) -> int:
@@ -29,3 +30,22 @@ def test_no_partition_of_baskets_grows_with_the_orders(spark, monkeypatch):
     baskets = sales.full_baskets(t, 3)
     assert baskets.count() == 40_000
     assert largest(baskets) < 1_000
+
+
+def test_no_partition_of_checked_keys_grows_with_the_tables(spark, monkeypatch):
+    dealt, deal = [], partitions.deal
+    monkeypatch.setattr(partitions, "ROWS_A_TASK", 500)
+    monkeypatch.setattr(partitions, "deal", lambda *args: dealt.append(deal(*args)) or dealt[-1])
+    empty = bundle(spark)
+    orders = spark.range(10_000).selectExpr("id order_id", "current_date() order_date", "'' order_time", "'' order_type",
+                                            "1 points", "id customer_id")
+    lines = spark.range(10_010).selectExpr("nullif(id, 7) order_id", "1L menu_item_id", "2 quantity")
+    again = lines.where("order_id < 5 or order_id is null")
+    t = empty.replace(food_order=orders, order_has_menu_item=lines.unionByName(again))
+    found = {(r["check_type"], r["target"]): r["violations"] for r in quality.key_violations(t.by_name()).collect()}
+    assert found["composite_key", "order_id,menu_item_id"] == 6
+    assert found["primary_key", "order_id"] == 0
+    assert found["foreign_key", "order_id->food_order.order_id"] == 10
+    assert found["foreign_key", "customer_id->patron.customer_id"] == 10_000
+    assert {rows.columns[0] for rows in dealt} == {"order_id"}
+    assert max(map(largest, dealt)) < 1_000
