@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetbite.functions.exprs import as_date
 from fleetbite.operators.sales import distinct_lines, distinct_orders
-from fleetbite.operators.stock import _lots
+from fleetbite.operators.stock import _lots, counts_by_lot
 from fleetbite.schema import Tables
 from fleetbite.session import ensure_checkpoint_dir
 
@@ -79,13 +79,14 @@ def stock_lots(t: Tables, stock_count: DataFrame, as_of=None) -> DataFrame:
     """Lots on their dish's own truck that were counted by `as_of`: item_id, menu_item_id,
     expiration_date, and the day and servings of the first count (of counts on one day, the one
     entered last). Counts without servings, or with fewer than none, are left out."""
-    first = (stock_count.where((F.col("servings") >= 0) & (F.col("count_date") <= as_date(as_of)))
+    rows = max(stock_count.count(), t.inventory.count())
+    first = (counts_by_lot(stock_count.where((F.col("servings") >= 0) & (F.col("count_date") <= as_date(as_of))), rows)
              .groupBy("item_id").agg(F.min(F.struct("count_date", -F.col("count_id"), "servings")).alias("first"))
              .select("item_id", F.col("first.count_date").alias("first_day"),
                      F.col("first.servings").cast("bigint").alias("start_servings")))
     homes = t.menu_item.select("menu_item_id", "truck_id").dropDuplicates(["menu_item_id"])
-    return (_lots(t, "expiration_date", "truck_id", "menu_item_id").join(homes, ["menu_item_id", "truck_id"])
-            .join(first, "item_id").drop("truck_id"))
+    return (_lots(t, "expiration_date", "truck_id", "menu_item_id", rows=rows).join(first, "item_id")
+            .join(homes, ["menu_item_id", "truck_id"]).drop("truck_id"))
 
 
 def servings_taken(t: Tables, lots: DataFrame, as_of=None) -> DataFrame:

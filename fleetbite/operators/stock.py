@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetbite.functions.exprs import as_date, trimmed_lower
+from fleetbite.functions.partitions import deal
 from fleetbite.operators.sales import distinct_lines, distinct_orders
 from fleetbite.schema import Tables
 
 
-def _lots(t: Tables, *columns: str) -> DataFrame:
-    return t.inventory.select("item_id", *columns).dropDuplicates(["item_id"])
+def _lots(t: Tables, *columns: str, rows: int | None = None) -> DataFrame:
+    """One row per lot, dealt by item_id to as many partitions as `rows` rows need, by default those
+    of the table."""
+    rows = t.inventory.count() if rows is None else rows
+    return deal(t.inventory.select("item_id", *columns), rows, "item_id").dropDuplicates(["item_id"])
+
+
+def counts_by_lot(stock_count: DataFrame, rows: int) -> DataFrame:
+    """The counts that name a lot, dealt like the lots."""
+    return deal(stock_count.where(F.col("item_id").isNotNull()), rows, "item_id")
 
 
 def expired_stock(t: Tables, as_of=None) -> DataFrame:
@@ -87,11 +96,11 @@ def lots_on_hand(t: Tables, stock_count: DataFrame, as_of=None) -> DataFrame:
     """Lots that have not expired on `as_of`, with the servings of their latest count by then (of
     counts on one day, the one entered last). Lots without a count are left out."""
     day = as_date(as_of)
-    counted = (stock_count.where(F.col("servings").isNotNull() & F.col("item_id").isNotNull()
-                                 & (F.col("count_date") <= day))
+    rows = max(stock_count.count(), t.inventory.count())
+    counted = (counts_by_lot(stock_count.where(F.col("servings").isNotNull() & (F.col("count_date") <= day)), rows)
                .groupBy("item_id").agg(F.max(F.struct("count_date", "count_id", "servings")).alias("last"))
                .select("item_id", "last.servings"))
-    return (_lots(t, "expiration_date", "truck_id", "menu_item_id")
+    return (_lots(t, "expiration_date", "truck_id", "menu_item_id", rows=rows)
             .where(F.col("expiration_date").isNull() | (F.col("expiration_date") >= day))
             .join(counted, "item_id"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from fleetbite.functions import partitions
-from fleetbite.operators import quality, sales
+from fleetbite.operators import quality, sales, stock
 from fleetbite.schema import Tables
 from tests.conftest import bundle
 
@@ -49,3 +49,13 @@ def test_no_partition_of_checked_keys_grows_with_the_tables(spark, monkeypatch):
     assert found["foreign_key", "customer_id->patron.customer_id"] == 10_000
     assert {rows.columns[0] for rows in dealt} == {"order_id"}
     assert max(map(largest, dealt)) < 1_000
+
+
+def test_no_partition_of_lots_grows_with_the_stock(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_A_TASK", 500)
+    lots = spark.range(10_000).selectExpr("id item_id", "'rice' item_name", "current_date() date_purchased",
+                                          "null::date expiration_date", "1L truck_id", "1L menu_item_id")
+    counts = lots.selectExpr("item_id count_id", "item_id", "current_date() count_date", "3 servings")
+    on_hand = stock.lots_on_hand(bundle(spark).replace(inventory=lots), counts)
+    assert on_hand.count() == 10_000
+    assert largest(on_hand) < 1_000
