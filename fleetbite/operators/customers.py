@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbite.functions.exprs import LOYALTY_PATTERN, as_date, month_start, name_key
+from fleetbite.functions.partitions import deal
 from fleetbite.functions.ranking import weight_before
-from fleetbite.operators.sales import (distinct_order_values, distinct_orders, distinct_patrons,
-                                       item_pairs)
+from fleetbite.operators.sales import (by_order, distinct_order_values, distinct_orders,
+                                       distinct_patrons, item_pairs)
 from fleetbite.schema import Tables
 from fleetbite.session import ensure_checkpoint_dir
 
@@ -249,29 +250,53 @@ def customer_retention(t: Tables) -> DataFrame:
                     (F.col("active") / F.col("customers")).alias("retention")))
 
 
+# Customers of one truck are scored in groups of about this many, so that a large truck takes several tasks.
+CUSTOMERS_A_GROUP = 50_000
+
+
 def dish_recommendations(t: Tables, k: int = 3) -> DataFrame:
     """The `k` dishes of each customer's home truck that the customer has not bought and that
     are most often in one order with the dishes the customer has.
 
     A dish scores, over all dishes the customer has bought, the number of orders that hold
-    both; ties go to the lower id. Bought dishes are joined only with their partners on the
-    home truck.
+    both; ties go to the lower id. Customers and the dishes of their home truck are dealt to the
+    same partitions, so that scores are summed and ranked where they arise: they are many times
+    the rows of what was bought, and are never shuffled.
     """
     menu = t.menu_item.where("menu_item_id is not null").groupBy("menu_item_id").agg(
         F.min("truck_id").alias("truck_id"))
-    lines = (t.order_has_menu_item.select("order_id", "menu_item_id").distinct()
-             .join(menu, "menu_item_id", "left_semi")
-             .join(t.food_order.select("order_id"), "order_id", "left_semi"))
-    pairs = item_pairs(t.replace(order_has_menu_item=lines), min_orders=1)
-    partners = pairs.select(F.col("item_a").alias("menu_item_id"), F.col("item_b").alias("dish"), "order_count").unionByName(
-        pairs.select(F.col("item_b").alias("menu_item_id"), F.col("item_a").alias("dish"), "order_count"))
-    partners = partners.join(menu.select(F.col("menu_item_id").alias("dish"), "truck_id"), "dish")
-    bought = (lines.join(t.food_order.where("customer_id is not null").select("order_id", "customer_id").distinct(), "order_id")
-              .select("customer_id", "menu_item_id").distinct())
+    lines = by_order(t, t.order_has_menu_item.where("order_id is not null and menu_item_id is not null")
+                     .select("order_id", "menu_item_id"))
+    pairs = item_pairs(t.replace(order_has_menu_item=lines.join(distinct_orders(t), "order_id")), min_orders=1)
+    for item in ("item_a", "item_b"):
+        pairs = pairs.join(menu.select(F.col("menu_item_id").alias(item), F.col("truck_id").alias(f"{item}_truck")), item)
+    # A dish is its own partner, without a count: that tells which dishes a customer has.
+    partners = pairs.select("order_count", F.inline(F.array(*[
+        F.struct(F.col(item).alias("menu_item_id"), F.col(dish).alias("dish"), F.col(f"{dish}_truck").alias("truck_id"))
+        for item, dish in (("item_a", "item_b"), ("item_b", "item_a"))]))).unionByName(
+            menu.select("menu_item_id", F.col("menu_item_id").alias("dish"), "truck_id", F.lit(None).cast("bigint").alias("order_count")))
+
     homes = distinct_patrons(t, "truck_id").where("truck_id is not null")
-    scores = (bought.join(homes, "customer_id").join(partners, ["menu_item_id", "truck_id"])
-              .groupBy("customer_id", "dish").agg(F.sum("order_count").alias("score"))
-              .join(bought.withColumnRenamed("menu_item_id", "dish"), ["customer_id", "dish"], "left_anti"))
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "dish")
+    groups = F.broadcast(t.patron.where("truck_id is not null").groupBy("truck_id").agg(
+        F.ceil(F.count(F.lit(1)) / CUSTOMERS_A_GROUP).alias("groups")))
+    orders = by_order(t, t.food_order.where("customer_id is not null").select("order_id", "customer_id")).distinct()
+    bought = lines.join(orders, "order_id").groupBy("customer_id").agg(F.collect_set("menu_item_id").alias("items"))
+    bought = bought.join(homes, "customer_id").join(groups, "truck_id").select(
+        "truck_id", F.pmod(F.xxhash64("customer_id"), "groups").alias("group"), "items", "customer_id")
+    partners = partners.join(groups, "truck_id").select(
+        "truck_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("group"),
+        F.array("menu_item_id").alias("items"), F.struct("dish", "order_count").alias("partner"))
+
+    place = ["truck_id", "group"]
+    scores = (deal(bought.unionByName(partners, allowMissingColumns=True), t.order_rows, *place)
+              .select(*place, F.explode("items").alias("item"), "customer_id", "partner")
+              .groupBy(*place, "item")
+              .agg(F.collect_list("customer_id").alias("customers"), F.collect_list("partner").alias("partners"))
+              .select(*place, "partners", F.explode("customers").alias("customer_id"))
+              .select(*place, "customer_id", F.inline("partners"))
+              .groupBy(*place, "customer_id", "dish")
+              .agg(F.sum("order_count").alias("score"), F.count_if(F.col("order_count").isNull()).alias("had"))
+              .where("had = 0"))
+    best = Window.partitionBy(*place, "customer_id").orderBy(F.desc("score"), "dish")
     return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "customer_id", "rank", F.col("dish").alias("menu_item_id"), "score")

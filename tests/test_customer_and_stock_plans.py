@@ -9,6 +9,7 @@ from fleetbite.plans.typed_exports import load_typed_exports
 from fleetbite.schema import TABLES
 from fleetbite.sources import csv_files
 from tests.conftest import bundle, frame
+from tests.test_plan_shapes import plan
 
 
 def order(i, day, customer, points=1):
@@ -40,6 +41,19 @@ def test_recommendations_score_partners_of_bought_dishes(spark):
     # Customer 1 has dishes 1 and 5. Dish 3 was bought with both, dish 2 with dish 1 alone.
     assert rows(customers.dish_recommendations(t)) == [(1, 1, 3, 2), (1, 2, 2, 1)]
     assert rows(customers.dish_recommendations(t, k=1)) == [(1, 1, 3, 2)]
+    # Scores are summed and ranked after the last shuffle.
+    after_last_shuffle = plan(customers.dish_recommendations(t)).split("Exchange")[0]
+    assert "Window" in after_last_shuffle and "HashAggregate" in after_last_shuffle
+
+
+def test_customers_of_a_large_truck_are_scored_in_several_groups(spark, monkeypatch):
+    menu = [(i, "x", M("1.00"), 1, 1) for i in (1, 2, 3)]
+    t = bundle(spark, patron=[(c, "a", "b", None, 1) for c in range(1, 31)], menu_item=menu,
+               food_order=[order(c, D(2024, 1, 1), c) for c in range(1, 31)] + [order(31, D(2024, 1, 1), None)],
+               order_has_menu_item=[(c, 1, 1) for c in range(1, 31)] + [(31, i, 1) for i in (1, 2, 3)])
+    monkeypatch.setattr(customers, "CUSTOMERS_A_GROUP", 4)
+    assert rows(customers.dish_recommendations(t)) == [
+        (c, rank, dish, 1) for c in range(1, 31) for rank, dish in ((1, 2), (2, 3))]
 
 
 def test_stock_cover_takes_the_latest_count_of_lots_on_hand(spark):
